@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year, month and day with one separator used twice.
-DATE_SHAPE = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}$"
+DATE_SHAPE = r"^[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}$"
 
 
 def _date_part(text: Column) -> Column:
@@ -28,5 +28,8 @@ def visit_date_parses(text: Column) -> Column:
 def parse_visit_date(text: Column) -> Column:
     """Parse a visit-date text column into a DateType column, null when unreadable."""
     part = _date_part(text)
-    parsed = F.try_to_date(F.regexp_replace(part, "/", "-"), "y-M-d")
+    # Once the shape is checked, Spark's own date cast reads one- or two-digit
+    # months and days and gives null for impossible dates; it is much cheaper
+    # than a pattern-based parse.
+    parsed = F.try_to_date(F.translate(part, "/", "-"))
     return F.when(part.rlike(DATE_SHAPE), parsed)

@@ -14,9 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
+
+    The answer is remembered per query plan (``semanticHash``), so a panel read
+    by many queries in one application is counted once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

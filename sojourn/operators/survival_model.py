@@ -4,10 +4,12 @@ Daily survival is ``s = 1 / (1 + exp(-x b))``; an interval of ``t`` days
 survives with probability ``s**t`` and fails with ``1 - s**t``. The data are
 first compressed to counts per distinct (covariates, t, failed) pattern; with
 0/1 covariates and integer exposure that grid is bounded by the calendar, not
-by the log. Each Newton step is then one Spark aggregation over the grid that
-returns the log-likelihood, gradient and Hessian (a handful of numbers), and
-the driver solves the small linear system. The grid is checkpointed so the
-iterations neither recompute the interval plan nor depend on executor memory.
+by the log: at most 2^k covariate patterns x the days of the study span x 2.
+
+When the grid has at most ``max_local_rows`` rows it is collected (it is a
+sufficient statistic of bounded size) and Newton's method runs on it in numpy.
+Larger grids stay distributed: the grid is checkpointed and each Newton step is
+one Spark aggregation returning the log-likelihood, gradient and Hessian.
 """
 
 from __future__ import annotations
@@ -21,13 +23,6 @@ from pyspark.sql import functions as F
 from sojourn.sources.store import ensure_checkpoint_dir
 
 
-def exposure_grid(intervals: DataFrame, covariates: Sequence[str], failed: F.Column) -> DataFrame:
-    """Counts of intervals per (covariates, exposure, failed), for exposure above 0."""
-    return (intervals.where(F.col("exposure") > 0)
-            .groupBy(*covariates, F.col("exposure").alias("t"), failed.cast("int").alias("y"))
-            .agg(F.count("*").cast("double").alias("n")))
-
-
 def _terms(grid: DataFrame, beta: np.ndarray, covariates: Sequence[str]):
     """Log-likelihood, gradient and Hessian at ``beta`` as Spark aggregate columns."""
     eta = F.lit(float(beta[0]))
@@ -59,35 +54,32 @@ def _terms(grid: DataFrame, beta: np.ndarray, covariates: Sequence[str]):
     return float(row["ll"]), grad, hess
 
 
-def fit_logistic_exposure(intervals: DataFrame, covariates: Sequence[str], failed: F.Column,
-                          max_iter: int = 50, tol: float = 1e-10) -> dict[str, float | None]:
-    """Maximum-likelihood coefficients: ``intercept`` and one per covariate.
+def _local_terms(x: np.ndarray, t: np.ndarray, y: np.ndarray, n: np.ndarray, beta: np.ndarray):
+    """Log-likelihood, gradient and Hessian over a collected grid."""
+    eta = x @ beta
+    log_s = -np.logaddexp(0.0, -eta)
+    one_minus_s = np.exp(-np.logaddexp(0.0, eta))
+    s = 1.0 - one_minus_s
+    log_q = t * log_s
+    one_minus_q = -np.expm1(log_q)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        q_ratio = np.exp(log_q) / one_minus_q
+        ll = np.where(y == 1, np.log(one_minus_q), t * log_s)
+        g = np.where(y == 1, -t * one_minus_s * q_ratio, t * one_minus_s)
+        h = np.where(y == 1, t * one_minus_s * q_ratio * (s - t * one_minus_s / one_minus_q),
+                     -t * s * one_minus_s)
+    return float(np.sum(n * ll)), x.T @ (n * g), (x * (n * h)[:, None]).T @ x
 
-    A covariate that is constant over the data cannot be estimated; it gets
-    ``None`` and is left out of the fit. Returns an empty mapping when there is
-    no interval with positive exposure.
-    """
-    spark = intervals.sparkSession
-    ensure_checkpoint_dir(spark)
-    grid = exposure_grid(intervals, covariates, failed).checkpoint()
-    spread = grid.agg(*[(F.min(c) != F.max(c)).alias(c) for c in covariates],
-                      F.sum("n").alias("_n"),
-                      F.sum(F.col("n") * F.col("y")).alias("_fail"),
-                      F.sum(F.col("n") * F.col("t")).alias("_days")).collect()[0]
-    if not spread["_n"]:
-        return {}
-    used = [c for c in covariates if spread[c]]
-    days, fails = float(spread["_days"]), float(spread["_fail"])
-    survival = min(max(1.0 - fails / days, 1e-6), 1 - 1e-9)
-    beta = np.zeros(len(used) + 1)
-    beta[0] = np.log(survival / (1 - survival))
-    ll, grad, hess = _terms(grid, beta, used)
+
+def _newton(evaluate, beta: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
+    """Newton's method with step halving; ``evaluate`` returns (ll, gradient, Hessian)."""
+    ll, grad, hess = evaluate(beta)
     for _ in range(max_iter):
         step = np.linalg.lstsq(hess, grad, rcond=None)[0]
         scale = 1.0
         while True:
             candidate = beta - scale * step
-            new_ll, new_grad, new_hess = _terms(grid, candidate, used)
+            new_ll, new_grad, new_hess = evaluate(candidate)
             if np.isfinite(new_ll) and new_ll >= ll - 1e-12 or scale < 1e-6:
                 break
             scale /= 2
@@ -95,7 +87,75 @@ def fit_logistic_exposure(intervals: DataFrame, covariates: Sequence[str], faile
         beta, ll, grad, hess = candidate, new_ll, new_grad, new_hess
         if converged:
             break
-    estimates: dict[str, float | None] = {"intercept": float(beta[0])}
+    return beta
+
+
+def fit_logistic_exposure(intervals: DataFrame, covariates: Sequence[str], failed: F.Column,
+                          by: str | None = None, max_iter: int = 100, tol: float = 1e-12,
+                          max_local_rows: int = 500_000) -> dict:
+    """Maximum-likelihood coefficients: ``intercept`` and one per covariate.
+
+    With ``by``, one fit per value of that column, from a single pass over
+    ``intervals``; the result maps each value to its coefficients. A covariate
+    that is constant over a fit's data gets ``None`` and is left out of it.
+    A fit with no interval of positive exposure is an empty mapping.
+    """
+    covariates = list(covariates)
+    keys = [by] if by else []
+    grid = (intervals.where(F.col("exposure") > 0)
+            .groupBy(*keys, *covariates, F.col("exposure").alias("t"), failed.cast("int").alias("y"))
+            .agg(F.count("*").cast("double").alias("n")))
+    rows = grid.limit(max_local_rows + 1).collect()
+    groups = sorted({r[by] for r in rows}, key=str) if by else [None]
+    fits = {}
+    if len(rows) <= max_local_rows:
+        for g in groups:
+            part = [r for r in rows if not by or r[by] == g]
+            fits[g] = _fit_local(part, covariates, max_iter, tol) if part else {}
+    else:
+        ensure_checkpoint_dir(intervals.sparkSession)
+        grid = grid.checkpoint()
+        values = [r[0] for r in grid.select(by).distinct().collect()] if by else [None]
+        for g in values:
+            part = grid.where(F.col(by) == g) if by else grid
+            fits[g] = _fit_distributed(part, covariates, max_iter, tol)
+    return fits if by else fits[None]
+
+
+def _estimates(beta: np.ndarray, covariates: list[str], used: list[str]) -> dict:
+    out: dict[str, float | None] = {"intercept": float(beta[0])}
     for c in covariates:
-        estimates[c] = float(beta[1 + used.index(c)]) if c in used else None
-    return estimates
+        out[c] = float(beta[1 + used.index(c)]) if c in used else None
+    return out
+
+
+def _fit_local(rows, covariates: list[str], max_iter: int, tol: float) -> dict:
+    data = np.array([[r[c] for c in covariates] + [r["t"], r["y"], r["n"]] for r in rows],
+                    dtype=float)
+    cov, t, y, n = data[:, :len(covariates)], data[:, -3], data[:, -2], data[:, -1]
+    used = [c for i, c in enumerate(covariates) if np.ptp(cov[:, i]) > 0]
+    x = np.column_stack([np.ones(len(data))] + [cov[:, covariates.index(c)] for c in used])
+    beta = _newton(lambda b: _local_terms(x, t, y, n, b),
+                   _start(float(np.sum(n * t)), float(np.sum(n * y)), len(used)), max_iter, tol)
+    return _estimates(beta, covariates, used)
+
+
+def _fit_distributed(grid: DataFrame, covariates: list[str], max_iter: int, tol: float) -> dict:
+    spread = grid.agg(*[(F.min(c) != F.max(c)).alias(c) for c in covariates],
+                      F.sum("n").alias("_n"),
+                      F.sum(F.col("n") * F.col("y")).alias("_fail"),
+                      F.sum(F.col("n") * F.col("t")).alias("_days")).collect()[0]
+    if not spread["_n"]:
+        return {}
+    used = [c for c in covariates if spread[c]]
+    beta = _newton(lambda b: _terms(grid, b, used),
+                   _start(float(spread["_days"]), float(spread["_fail"]), len(used)), max_iter, tol)
+    return _estimates(beta, covariates, used)
+
+
+def _start(days: float, fails: float, k: int) -> np.ndarray:
+    """Starting point: the intercept of the constant (Mayfield) daily survival."""
+    survival = min(max(1.0 - fails / days, 1e-6), 1 - 1e-9)
+    beta = np.zeros(k + 1)
+    beta[0] = np.log(survival / (1 - survival))
+    return beta

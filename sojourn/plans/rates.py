@@ -58,12 +58,9 @@ def logistic_exposure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = StudyInputs.load(spark, data_dir)
     intervals = inputs.all_intervals()
     covariates = list(inputs.spec.treatments)
-    rows = []
-    for stage in ("nest", "chick"):
-        estimates = fit_logistic_exposure(intervals.where(F.col("stage") == stage),
-                                          covariates, rt.failures() == 1)
-        for term in ["intercept", *covariates]:
-            rows.append((stage, term, estimates.get(term)))
+    fits = fit_logistic_exposure(intervals, covariates, rt.failures() == 1, by="stage")
+    rows = [(stage, term, fits.get(stage, {}).get(term))
+            for stage in ("nest", "chick") for term in ["intercept", *covariates]]
     return spark.createDataFrame(rows, LOGISTIC_SCHEMA)
 
 

@@ -5,6 +5,12 @@ does a one-line record in ``<root>/_commits`` name it as the table's current
 version. A job stopped half-way therefore leaves the previous version current:
 readers never see a partial or doubled table, and a rerun simply commits a new
 version. Old versions are left in place for the operator's retention policy.
+
+Tables can also grow by appended parts. A part may carry a batch number; when
+a batch is replayed after a failure, readers keep only the first committed part
+of each batch, so a replay never doubles rows. Whole versions can carry a batch
+number too, and ``read(..., before_batch=b)`` returns the state a replayed
+batch ``b`` started from.
 """
 
 from __future__ import annotations
@@ -24,6 +30,8 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("format", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 
@@ -85,47 +93,109 @@ class TableStore:
     def default(cls, spark: SparkSession, name: str = "store") -> "TableStore":
         return cls(spark, f"{work_root(spark)}/{name}")
 
-    def write(self, df: DataFrame, table: str, fmt: str = "parquet",
-              options: dict | None = None, version: str | None = None) -> str:
-        """Write ``df`` as a new version of ``table`` and make it current; return its path."""
-        version = version or _new_version()
-        path = f"{self.root}/{table}/{version}"
+    def _save(self, df: DataFrame, path: str, fmt: str, options: dict | None,
+              partition_by: tuple[str, ...] = ()) -> None:
         writer = df.write.format(fmt).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         if fmt == "csv":
             writer = writer.option("header", True).option("nullValue", "NA")
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         writer.save(path)
-        self._commit(table, version, path, fmt)
+
+    def write(self, df: DataFrame, table: str, fmt: str = "parquet",
+              options: dict | None = None, batch: int | None = None) -> str:
+        """Write ``df`` as a new version of ``table`` and make it current; return its path."""
+        version = _new_version()
+        path = f"{self.root}/{table}/{version}"
+        self._save(df, path, fmt, options)
+        self._commit([(table, version, path, fmt, "table", batch)])
+        return path
+
+    def write_split(self, df: DataFrame, column: str, tables: dict[str, str],
+                    fmt: str = "parquet") -> dict[str, str]:
+        """Write several tables in one pass: rows go to ``tables[value of column]``.
+
+        The frame is computed once and written partitioned by ``column``; each
+        partition folder is then committed as the new version of its table, all
+        in one commit record file, so the tables change together.
+        """
+        version = _new_version()
+        base = f"{self.root}/_split/{version}"
+        self._save(df, base, fmt, None, (column,))
+        paths = {table: f"{base}/{column}={value}" for value, table in tables.items()}
+        self._commit([(table, version, path, fmt, "table", None) for table, path in paths.items()])
+        return paths
+
+    def append(self, df: DataFrame, table: str, batch: int | None = None,
+               fmt: str = "parquet") -> str:
+        """Add ``df`` as a part of ``table``; with ``batch``, a replayed batch adds nothing."""
+        version = _new_version()
+        path = f"{self.root}/{table}/part-{version}"
+        self._save(df, path, fmt, None)
+        self._commit([(table, version, path, fmt, "part", batch)])
         return path
 
-    def _commit(self, table: str, version: str, path: str, fmt: str) -> None:
-        record = self.spark.createDataFrame([(table, version, path, fmt)], _COMMIT_SCHEMA)
+    def _commit(self, records: list[tuple]) -> None:
+        record = self.spark.createDataFrame(records, _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
 
     def _commits(self) -> DataFrame:
         return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
 
-    def current(self, table: str) -> tuple[str, str] | None:
-        """Path and format of the current version of ``table``, or None."""
+    def _records(self, table: str, kind: str) -> DataFrame | None:
         try:
-            latest = (self._commits().where(F.col("table") == table)
-                      .agg(F.max_by(F.struct("path", "format"), "version").alias("v"))
-                      .collect())
+            commits = self._commits()
+            commits.limit(1).collect()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
             raise
+        return commits.where((F.col("table") == table) & (F.col("kind") == kind))
+
+    def current(self, table: str, before_batch: int | None = None) -> tuple[str, str] | None:
+        """Path and format of the current version of ``table``, or None.
+
+        With ``before_batch``, the latest version written by an earlier batch.
+        """
+        records = self._records(table, "table")
+        if records is None:
+            return None
+        if before_batch is not None:
+            records = records.where(F.col("batch") < before_batch)
+        latest = (records.agg(F.max_by(F.struct("path", "format"),
+                                       F.struct(F.coalesce("batch", F.lit(-1)), "version")).alias("v"))
+                  .collect())
         if not latest or latest[0]["v"] is None:
             return None
         return latest[0]["v"]["path"], latest[0]["v"]["format"]
 
+    def part_paths(self, table: str, before_batch: int | None = None) -> list[str]:
+        """Committed parts of ``table``: every unbatched part and the first part of each batch."""
+        records = self._records(table, "part")
+        if records is None:
+            return []
+        if before_batch is not None:
+            records = records.where(F.col("batch") < before_batch)
+        unbatched = records.where(F.col("batch").isNull()).select("path")
+        first = (records.where(F.col("batch").isNotNull()).groupBy("batch")
+                 .agg(F.min_by("path", "version").alias("path")).select("path"))
+        return sorted(r["path"] for r in unbatched.unionByName(first).collect())
+
+    def read_parts(self, table: str, schema, before_batch: int | None = None) -> DataFrame:
+        """All committed parts of ``table`` as one frame; empty with ``schema`` if none."""
+        paths = self.part_paths(table, before_batch)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
-    def read(self, table: str, schema=None) -> DataFrame:
+    def read(self, table: str, schema=None, before_batch: int | None = None) -> DataFrame:
         """Read the current version of ``table`` with an optional declared schema."""
-        found = self.current(table)
+        found = self.current(table, before_batch)
         if found is None:
             raise FileNotFoundError(f"table {table!r} has no committed version in {self.root}")
         path, fmt = found

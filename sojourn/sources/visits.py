@@ -12,7 +12,7 @@ from sojourn.sources.schemas import RAW_TEXT_COLUMNS, RAW_VISIT_SCHEMA
 ROW_ID = "_row_id"
 
 
-def read_visit_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_visit_log(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Read a visit-log export with the declared raw schema (no inference).
 
     Adds ``_row_id``, a per-row id that tells exact copies of a record apart.
@@ -20,7 +20,10 @@ def read_visit_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     is the same in every scan of the table and in every retry of a task.
     Column pruning and filter pushdown still reach the scan.
     """
-    df = spark.read.schema(RAW_VISIT_SCHEMA).format(fmt).load(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    if not paths:
+        return with_row_id(spark.createDataFrame([], RAW_VISIT_SCHEMA))
+    df = spark.read.schema(RAW_VISIT_SCHEMA).format(fmt).load(paths)
     if fmt == "parquet":
         return df.withColumn(ROW_ID, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     return with_row_id(df)
