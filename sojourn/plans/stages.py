@@ -69,8 +69,7 @@ SELECT visit_seq, entity_id, visit_date, stage, ever_chick FROM timed
 """
 STAGE_EXPOSURE_RUNNING_SQL = STUDY_CTES + """
 SELECT visit_seq, entity_id, stage, visit_date, CAST(exposure AS INTEGER) AS exposure,
-       CAST(sum(exposure) OVER (PARTITION BY entity_id, stage ORDER BY visit_date, visit_seq
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_exposure,
+       CAST(visit_date - min(visit_date) OVER (PARTITION BY entity_id, stage) AS BIGINT) AS cumulative_exposure,
        is_last
 FROM timed
 """
