@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.ordering import visit_order_key
 from sojourn.functions.outcomes import fate_sum
 
 ENTITY = "entity_id"
@@ -50,12 +51,12 @@ def audit_terminal_events(clean: DataFrame, entity: str = ENTITY) -> DataFrame:
     one with the largest flag sum counts as last.
     """
     fate = fate_sum()
+    key = visit_order_key(F.col("visit_date"), F.col("visit_seq"), F.least(fate, F.lit(9)))
     return (clean.groupBy(entity)
-            .agg(F.max(F.struct("visit_date", "visit_seq", fate.alias("fate"))).alias("_last"),
-                 F.sum(fate).alias("_total"))
+            .agg(F.max_by(fate, key).alias("_last"), F.sum(fate).alias("_total"))
             .select(entity,
-                    F.col("_last.fate").cast("int").alias("last_fate"),
-                    (F.col("_total") - F.col("_last.fate")).cast("bigint").alias("prev_fate_sum")))
+                    F.col("_last").cast("int").alias("last_fate"),
+                    (F.col("_total") - F.col("_last")).cast("bigint").alias("prev_fate_sum")))
 
 
 def audit_failures(audit: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.ordering import visit_order_key
 from sojourn.functions.outcomes import fate_sum
 from sojourn.operators.cleaning import fully_censored
 from sojourn.operators.intervals import CHICK, NEST, chick_flag, raw_chick_flag
@@ -59,7 +60,7 @@ def chick_outcomes(staged: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFra
 
 def stage_reversions(staged: DataFrame) -> DataFrame:
     """Entities with nest-stage rows after their first chick-stage row, by (date, record) order."""
-    order = F.struct("visit_date", "visit_seq")
+    order = visit_order_key(F.col("visit_date"), F.col("visit_seq"))
     first_chick = (staged.where(F.col("stage") == CHICK).groupBy(ENTITY)
                    .agg(F.min(order).alias("_first_chick"), F.count("*").alias("chick_rows")))
     after = (staged.where(F.col("stage") == NEST).select(ENTITY, order.alias("_order"))
@@ -91,7 +92,7 @@ def censored_by_stage(intervals: DataFrame) -> DataFrame:
 def misplaced_flags(intervals: DataFrame) -> DataFrame:
     """Stage-entities with a multi-flag row, several flagged rows, or a flag before the last row."""
     fate = fate_sum()
-    order = F.struct("visit_date", "visit_seq")
+    order = visit_order_key(F.col("visit_date"), F.col("visit_seq"))
     grouped = (intervals.groupBy("stage", ENTITY)
                .agg(F.max(fate).alias("_max_fate"),
                     F.sum((fate == 1).cast("int")).alias("_ones"),

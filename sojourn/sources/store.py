@@ -88,6 +88,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this store object committed itself, so a job reads its own
+        # writes without a scan of the commit log.
+        self._written: dict[str, tuple[str, str]] = {}
 
     @classmethod
     def default(cls, spark: SparkSession, name: str = "store") -> "TableStore":
@@ -111,6 +114,8 @@ class TableStore:
         path = f"{self.root}/{table}/{version}"
         self._save(df, path, fmt, options)
         self._commit([(table, version, path, fmt, "table", batch)])
+        if batch is None:
+            self._written[table] = (path, fmt)
         return path
 
     def write_split(self, df: DataFrame, column: str, tables: dict[str, str],
@@ -126,6 +131,8 @@ class TableStore:
         self._save(df, base, fmt, None, (column,))
         paths = {table: f"{base}/{column}={value}" for value, table in tables.items()}
         self._commit([(table, version, path, fmt, "table", None) for table, path in paths.items()])
+        for table, path in paths.items():
+            self._written[table] = (path, fmt)
         return paths
 
     def append(self, df: DataFrame, table: str, batch: int | None = None,
@@ -159,6 +166,8 @@ class TableStore:
 
         With ``before_batch``, the latest version written by an earlier batch.
         """
+        if before_batch is None and table in self._written:
+            return self._written[table]
         records = self._records(table, "table")
         if records is None:
             return None
