@@ -11,6 +11,10 @@ a batch is replayed after a failure, readers keep only the first committed part
 of each batch, so a replay never doubles rows. Whole versions can carry a batch
 number too, and ``read(..., before_batch=b)`` returns the state a replayed
 batch ``b`` started from.
+
+Both kinds can be split into buckets of a key (``bucket_col``). A bucketed
+table is the latest version of each bucket, so a writer that touches a few
+buckets commits only those and readers of a few buckets read only those.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("format", T.StringType()),
     T.StructField("kind", T.StringType()),
     T.StructField("batch", T.LongType()),
+    T.StructField("bucket", T.IntegerType()),
 ])
 
 
@@ -78,6 +83,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_root(spark) + "/_checkpoints")
 
 
+def _buckets_of(df: DataFrame, bucket_col: str) -> list[int]:
+    """Distinct bucket numbers in ``df``; at most the number of buckets, a small bound."""
+    return sorted(r[0] for r in df.select(bucket_col).distinct().collect())
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
@@ -113,7 +123,7 @@ class TableStore:
         version = _new_version()
         path = f"{self.root}/{table}/{version}"
         self._save(df, path, fmt, options)
-        self._commit([(table, version, path, fmt, "table", batch)])
+        self._commit([(table, version, path, fmt, "table", batch, None)])
         if batch is None:
             self._written[table] = (path, fmt)
         return path
@@ -130,20 +140,68 @@ class TableStore:
         base = f"{self.root}/_split/{version}"
         self._save(df, base, fmt, None, (column,))
         paths = {table: f"{base}/{column}={value}" for value, table in tables.items()}
-        self._commit([(table, version, path, fmt, "table", None) for table, path in paths.items()])
+        self._commit([(table, version, path, fmt, "table", None, None)
+                      for table, path in paths.items()])
         for table, path in paths.items():
             self._written[table] = (path, fmt)
         return paths
 
     def append(self, df: DataFrame, table: str, batch: int | None = None,
-               fmt: str = "parquet") -> str:
-        """Add ``df`` as a part of ``table``; with ``batch``, a replayed batch adds nothing."""
+               fmt: str = "parquet", bucket_col: str | None = None) -> str:
+        """Add ``df`` as a part of ``table``; with ``batch``, a replayed batch adds nothing.
+
+        With ``bucket_col`` the part is written by bucket and each bucket folder
+        is committed on its own, so readers can pick buckets.
+        """
         version = _new_version()
         path = f"{self.root}/{table}/part-{version}"
-        self._save(df, path, fmt, None)
-        self._commit([(table, version, path, fmt, "part", batch)])
+        if bucket_col is None:
+            self._save(df, path, fmt, None)
+            self._commit([(table, version, path, fmt, "part", batch, None)])
+            return path
+        present = _buckets_of(df, bucket_col)
+        self._save(df, path, fmt, None, (bucket_col,))
+        self._commit([(table, version, f"{path}/{bucket_col}={b}", fmt, "part", batch, b)
+                      for b in present] or [(table, version, "", fmt, "part", batch, None)])
         return path
 
+    def write_buckets(self, df: DataFrame, table: str, bucket_col: str, buckets: list[int],
+                      batch: int | None = None, fmt: str = "parquet") -> None:
+        """Replace buckets ``buckets`` of ``table`` with the rows of ``df`` (which hold no others).
+
+        A listed bucket with no rows in ``df`` becomes empty; unlisted buckets keep
+        their current version.
+        """
+        version = _new_version()
+        path = f"{self.root}/{table}/{version}"
+        present = set(_buckets_of(df, bucket_col))
+        self._save(df, path, fmt, None, (bucket_col,))
+        self._commit([(table, version, f"{path}/{bucket_col}={b}" if b in present else "", fmt,
+                       "bucket", batch, b) for b in buckets])
+
+    def bucket_paths(self, table: str, before_batch: int | None = None,
+                     buckets: list[int] | None = None) -> list[str]:
+        """Paths of the current version of each (selected) bucket of a bucketed table."""
+        records = self._records(table, "bucket")
+        if records is None:
+            return []
+        if before_batch is not None:
+            records = records.where(F.col("batch") < before_batch)
+        if buckets is not None:
+            records = records.where(F.col("bucket").isin(list(buckets)))
+        latest = (records.groupBy("bucket")
+                  .agg(F.max_by("path", F.struct(F.coalesce("batch", F.lit(-1)), "version"))
+                       .alias("path")))
+        return sorted(r["path"] for r in latest.collect() if r["path"])
+
+    def read_buckets(self, table: str, schema, before_batch: int | None = None,
+                     buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the current version of each (selected) bucket; empty with ``schema`` if none."""
+        paths = self.bucket_paths(table, before_batch, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _commit(self, records: list[tuple]) -> None:
         record = self.spark.createDataFrame(records, _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
@@ -180,21 +238,27 @@ class TableStore:
             return None
         return latest[0]["v"]["path"], latest[0]["v"]["format"]
 
-    def part_paths(self, table: str, before_batch: int | None = None) -> list[str]:
-        """Committed parts of ``table``: every unbatched part and the first part of each batch."""
+    def part_paths(self, table: str, before_batch: int | None = None,
+                   buckets: list[int] | None = None) -> list[str]:
+        """Committed parts of ``table``: every unbatched part and the first attempt of each batch."""
         records = self._records(table, "part")
         if records is None:
             return []
         if before_batch is not None:
             records = records.where(F.col("batch") < before_batch)
-        unbatched = records.where(F.col("batch").isNull()).select("path")
         first = (records.where(F.col("batch").isNotNull()).groupBy("batch")
-                 .agg(F.min_by("path", "version").alias("path")).select("path"))
-        return sorted(r["path"] for r in unbatched.unionByName(first).collect())
-
-    def read_parts(self, table: str, schema, before_batch: int | None = None) -> DataFrame:
+                 .agg(F.min("version").alias("_first")))
+        batched = (records.join(first, "batch", "inner")
+                   .where(F.col("version") == F.col("_first")).select(*records.columns))
+        chosen = records.where(F.col("batch").isNull()).unionByName(batched)
+        if buckets is not None:
+            chosen = chosen.where(F.col("bucket").isin(list(buckets)))
+        return sorted(r["path"] for r in chosen.select("path").collect() if r["path"])
+
+    def read_parts(self, table: str, schema, before_batch: int | None = None,
+                   buckets: list[int] | None = None) -> DataFrame:
         """All committed parts of ``table`` as one frame; empty with ``schema`` if none."""
-        paths = self.part_paths(table, before_batch)
+        paths = self.part_paths(table, before_batch, buckets)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

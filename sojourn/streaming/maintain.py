@@ -20,6 +20,13 @@ from sojourn.spec import DEFAULT_SPEC, StudySpec
 
 LOG = "log"
 RAW_COLUMNS = RAW_VISIT_SCHEMA.fieldNames()
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 64
+
+
+def entity_bucket(column: str, buckets: int) -> F.Column:
+    """Bucket of an entity code; the log and the maintained tables use the same one."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
 def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
@@ -30,10 +37,18 @@ def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _log_through(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Append the batch to the raw log and return the log up to and including it."""
-    store.append(batch, LOG, batch=batch_id)
-    return read_visit_log(batch.sparkSession, store.part_paths(LOG, before_batch=batch_id + 1))
+def _touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
+    """Buckets the batch touches: at most ``buckets`` numbers."""
+    return sorted(r[0] for r in batch.select(entity_bucket("nest_id", buckets)).distinct().collect())
+
+
+def _log_through(store: TableStore, batch: DataFrame, batch_id: int, buckets: int,
+                 touched: list[int]) -> DataFrame:
+    """Append the batch to the bucketed raw log; return the log of the touched buckets so far."""
+    store.append(batch.withColumn(BUCKET, entity_bucket("nest_id", buckets)), LOG,
+                 batch=batch_id, bucket_col=BUCKET)
+    paths = store.part_paths(LOG, before_batch=batch_id + 1, buckets=touched)
+    return read_visit_log(batch.sparkSession, paths)
 
 
 def _touched(batch: DataFrame) -> DataFrame:
@@ -41,43 +56,66 @@ def _touched(batch: DataFrame) -> DataFrame:
 
 
 def _previous(store: TableStore, table: str, schema, batch_id: int) -> DataFrame:
+    """The version of an unbucketed table that batch ``batch_id`` starts from."""
     if store.current(table, before_batch=batch_id) is None:
         return store.spark.createDataFrame([], schema)
     return store.read(table, schema, before_batch=batch_id)
 
 
+def _replace_entities(store: TableStore, table: str, schema, batch_id: int, buckets: int,
+                      touched_buckets: list[int], touched: DataFrame, rebuilt: DataFrame) -> None:
+    """New version of the touched buckets: their old rows minus touched entities, plus rebuilt rows."""
+    kept = (store.read_buckets(table, schema, before_batch=batch_id, buckets=touched_buckets)
+            .join(touched, "entity_id", "left_anti"))
+    fresh = kept.unionByName(rebuilt.select(*schema.fieldNames()))
+    store.write_buckets(fresh.withColumn(BUCKET, entity_bucket("entity_id", buckets)), table,
+                        BUCKET, touched_buckets, batch=batch_id)
+
+
 def maintain_intervals(stream: DataFrame, treatments: DataFrame, climate: DataFrame,
                        store: TableStore, checkpoint: str, stage: str,
                        spec: StudySpec = DEFAULT_SPEC, available_now: bool = True,
-                       table: str | None = None) -> StreamingQuery:
-    """Keep one stage's interval table current in ``store`` as records stream in."""
+                       table: str | None = None, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Keep one stage's interval table current in ``store`` as records stream in.
+
+    The table is bucketed by entity; read it with ``store.read_buckets``.
+    """
     table = table or f"{stage}_intervals"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log = _log_through(store, batch, batch_id)
+        touched_buckets = _touched_buckets(batch, buckets)
+        if not touched_buckets:
+            return
+        log = _log_through(store, batch, batch_id, buckets, touched_buckets)
         touched = _touched(batch)
         rows = log.join(touched.withColumnRenamed("entity_id", "nest_id"), "nest_id", "left_semi")
         cohort = prepare_cohort(typed_visits(rows), treatments, spec)
         rebuilt = (all_intervals(cohort, treatments, climate, spec)
                    .where(F.col("stage") == stage).drop("stage"))
-        kept = _previous(store, table, INTERVAL_SCHEMA, batch_id).join(touched, "entity_id", "left_anti")
-        store.write(kept.unionByName(rebuilt), table, batch=batch_id)
+        _replace_entities(store, table, INTERVAL_SCHEMA, batch_id, buckets, touched_buckets,
+                          touched, rebuilt)
 
     return _start(stream, process, checkpoint, available_now)
 
 
 def maintain_broods(stream: DataFrame, treatments: DataFrame, store: TableStore, checkpoint: str,
                     spec: StudySpec = DEFAULT_SPEC, available_now: bool = True,
-                    table: str = "broods") -> StreamingQuery:
-    """Keep the brood table current; broods enter or leave as their status and exposure change."""
+                    table: str = "broods", buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Keep the brood table current; broods enter or leave as their status and exposure change.
+
+    The table is bucketed by entity; read it with ``store.read_buckets``.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log = _log_through(store, batch, batch_id)
+        touched_buckets = _touched_buckets(batch, buckets)
+        if not touched_buckets:
+            return
+        log = _log_through(store, batch, batch_id, buckets, touched_buckets)
         touched = _touched(batch)
         rows = log.join(touched.withColumnRenamed("entity_id", "nest_id"), "nest_id", "left_semi")
         rebuilt = brood_table(prepare_cohort(typed_visits(rows), treatments, spec), treatments, spec)
-        kept = _previous(store, table, BROOD_SCHEMA, batch_id).join(touched, "entity_id", "left_anti")
-        store.write(kept.unionByName(rebuilt), table, batch=batch_id)
+        _replace_entities(store, table, BROOD_SCHEMA, batch_id, buckets, touched_buckets,
+                          touched, rebuilt)
 
     return _start(stream, process, checkpoint, available_now)
 

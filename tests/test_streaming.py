@@ -67,7 +67,7 @@ def test_nest_intervals_survive_a_restart(spark, setup):
     run(maintain_intervals(stream_of(spark, source), treatments, climate, store, checkpoint, "nest"))
     write_arrivals(spark, source, ARRIVALS)
     run(maintain_intervals(stream_of(spark, source), treatments, climate, store, checkpoint, "nest"))
-    assert rows_of(store.read("nest_intervals", INTERVAL_SCHEMA)) == rows_of(batch_inputs.nest_intervals())
+    assert rows_of(store.read_buckets("nest_intervals", INTERVAL_SCHEMA)) == rows_of(batch_inputs.nest_intervals())
 
 
 def test_chick_intervals_and_broods(spark, setup):
@@ -77,9 +77,9 @@ def test_chick_intervals_and_broods(spark, setup):
     store = TableStore(spark, os.path.join(root, "store"))
     run(maintain_intervals(stream_of(spark, source), treatments, climate, store,
                            os.path.join(root, "c1"), "chick"))
-    assert rows_of(store.read("chick_intervals", INTERVAL_SCHEMA)) == rows_of(batch_inputs.chick_intervals())
+    assert rows_of(store.read_buckets("chick_intervals", INTERVAL_SCHEMA)) == rows_of(batch_inputs.chick_intervals())
     run(maintain_broods(stream_of(spark, source), treatments, store, os.path.join(root, "c2")))
-    assert rows_of(store.read("broods", BROOD_SCHEMA)) == rows_of(batch_inputs.broods())
+    assert rows_of(store.read_buckets("broods", BROOD_SCHEMA)) == rows_of(batch_inputs.broods())
 
 
 def test_dedupe_and_counts(spark, setup):
