@@ -121,3 +121,32 @@ def baci_contrast(nest: DataFrame, treatments: DataFrame, treatment: str = "ligh
                 - (F.col("control_after") - F.col("control_before")))
     return out.select("treated_before", "treated_after", "control_before", "control_after",
                       contrast.alias("contrast"))
+
+
+def apparent_and_mayfield(intervals: DataFrame) -> DataFrame:
+    """Apparent success of entities with a known fate next to Mayfield daily survival.
+
+    Per stage and species (of the entity's last row): entities, entities with a
+    terminal event, the share of those that succeeded, exposure days, failures
+    and daily survival. Apparent success overstates success when histories
+    start late, which the exposure-based rate corrects.
+    """
+    order = F.struct("visit_date", "visit_seq")
+    per_entity = (intervals.groupBy("stage", "entity_id")
+                  .agg(F.max_by(F.struct("species"), order).alias("_last"),
+                       F.max("s").alias("success"),
+                       F.max(failures()).alias("failed"),
+                       F.sum("exposure").alias("exposure"),
+                       F.sum(failures()).alias("failures"))
+                  .withColumn("species", F.col("_last.species")))
+    known = (F.col("success") == 1) | (F.col("failed") >= 1)
+    return (per_entity.groupBy("stage", "species")
+            .agg(F.count("*").alias("entities"),
+                 F.sum(known.cast("int")).cast("bigint").alias("known_fate"),
+                 F.sum((F.col("success") == 1).cast("int")).cast("bigint").alias("successes"),
+                 F.sum("exposure").cast("bigint").alias("exposure_days"),
+                 F.sum("failures").cast("bigint").alias("failures"))
+            .select("stage", "species", "entities", "known_fate",
+                    safe_rate(F.col("successes"), F.col("known_fate")).alias("apparent_success"),
+                    "exposure_days", "failures",
+                    (1 - safe_rate(F.col("failures"), F.col("exposure_days"))).alias("daily_survival")))

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from sojourn.operators.cohort import drop_accounting, quarantine_bad_dates
 from sojourn.plans.inputs import StudyInputs
 from sojourn.plans.sqlbase import STUDY_CTES
+from sojourn.sources.schemas import BROOD_SCHEMA, INTERVAL_SCHEMA
+from sojourn.sources.store import TableStore
+
+
+def written(spark: SparkSession, data_dir: str, df: DataFrame, table: str, schema=None) -> DataFrame:
+    """Write ``df`` as the new version of ``table`` and return what was written."""
+    store = TableStore.for_input(spark, data_dir, "tables")
+    store.write(df, table)
+    return store.read(table, schema)
 
 TYPED_COLUMNS = ("visit_seq", "entity_id", "site", "species", "visit_date", "nest_status",
                  "chick_status", "young_count", "fledged_count", "entered_at")
@@ -30,23 +39,27 @@ def cohort_drop_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparseable_visit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows whose visit date cannot be read, for correction at the source."""
-    return quarantine_bad_dates(StudyInputs.load(spark, data_dir).raw)
+    """Log rows whose visit date cannot be read, written to a side table for correction at the source."""
+    return written(spark, data_dir, quarantine_bad_dates(StudyInputs.load(spark, data_dir).raw),
+                   "unparseable_visit_dates")
 
 
 def nest_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nest-stage intervals: days at risk, terminal flag and covariates per nest visit."""
-    return StudyInputs.load(spark, data_dir).nest_intervals()
+    """Nest-stage intervals: days at risk, terminal flag and covariates per nest visit; written."""
+    return written(spark, data_dir, StudyInputs.load(spark, data_dir).nest_intervals(),
+                   "nest_intervals", INTERVAL_SCHEMA)
 
 
 def chick_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chick-stage intervals, with the species rule that rescues long unknown outcomes."""
-    return StudyInputs.load(spark, data_dir).chick_intervals()
+    """Chick-stage intervals, with the species rule that rescues long unknown outcomes; written."""
+    return written(spark, data_dir, StudyInputs.load(spark, data_dir).chick_intervals(),
+                   "chick_intervals", INTERVAL_SCHEMA)
 
 
 def brood_success_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per successful brood with its fledging proportion and treatment flags."""
-    return StudyInputs.load(spark, data_dir).broods()
+    """One row per successful brood with its fledging proportion and treatment flags; written."""
+    return written(spark, data_dir, StudyInputs.load(spark, data_dir).broods(), "broods",
+                   BROOD_SCHEMA)
 
 
 def brood_table_blank_as_missing(spark: SparkSession, data_dir: str) -> DataFrame:

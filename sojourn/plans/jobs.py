@@ -7,7 +7,6 @@ previous tables in place and a rerun replaces them without doubling anything.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -33,12 +32,6 @@ NEST_CLEAN, CHICK_CLEAN = "nest_intervals_clean", "chick_intervals_clean"
 BROODS = "broods"
 
 
-def store_for(spark: SparkSession, data_dir: str, purpose: str) -> TableStore:
-    """The store that holds one purpose's outputs for one input folder."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore.default(spark, f"{purpose}-{tag}")
-
-
 def write_interval_tables(inputs: StudyInputs, store: TableStore) -> None:
     """Build both interval tables in one pass over the input and write them together."""
     store.write_split(inputs.all_intervals(), "stage", {"nest": NEST_TABLE, "chick": CHICK_TABLE})
@@ -59,7 +52,7 @@ def multinomial_prep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per stage: intervals, entities, events and exposure days of the
     written table.
     """
-    store = store_for(spark, data_dir, "prep")
+    store = TableStore.for_input(spark, data_dir, "prep")
     write_interval_tables(StudyInputs.load(spark, data_dir), store)
     nest = store.read(NEST_TABLE, INTERVAL_SCHEMA)
     chick = store.read(CHICK_TABLE, INTERVAL_SCHEMA)
@@ -97,7 +90,7 @@ def clean_and_audit(store: TableStore) -> DataFrame:
 
 def clean_and_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the interval preparation, then clean and audit what it wrote."""
-    store = store_for(spark, data_dir, "prep")
+    store = TableStore.for_input(spark, data_dir, "prep")
     write_interval_tables(StudyInputs.load(spark, data_dir), store)
     return clean_and_audit(store)
 
@@ -109,7 +102,7 @@ OUTPUT_NAMES = (("nest_intervals", NEST_TABLE), ("chick_intervals", CHICK_TABLE)
 
 def prep_outputs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five model-ready tables from one reading of the input; report their row counts."""
-    store = store_for(spark, data_dir, "prep")
+    store = TableStore.for_input(spark, data_dir, "prep")
     inputs = StudyInputs.load(spark, data_dir)
     write_interval_tables(inputs, store)
     for source, target in ((NEST_TABLE, NEST_CLEAN), (CHICK_TABLE, CHICK_CLEAN)):

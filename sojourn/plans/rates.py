@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sojourn.operators import rates as rt
@@ -46,6 +45,11 @@ def before_after_lights_contrast(spark: SparkSession, data_dir: str) -> DataFram
                             (2010, 2015), (2020, 2025), inputs.spec)
 
 
+def apparent_vs_mayfield_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apparent success of known-fate entities beside Mayfield daily survival, per stage and species."""
+    return rt.apparent_and_mayfield(StudyInputs.load(spark, data_dir).all_intervals())
+
+
 LOGISTIC_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()),
     T.StructField("term", T.StringType()),
@@ -129,3 +133,19 @@ BEFORE_AFTER_LIGHTS_CONTRAST_SQL = STUDY_CTES + """
 )
 SELECT *, (treated_after - treated_before) - (control_after - control_before) AS contrast FROM r
 """
+APPARENT_VS_MAYFIELD_SUCCESS_SQL = STUDY_CTES + """
+, per_entity AS (
+    SELECT stage, entity_id, arg_max_null(species, (visit_date, visit_seq)) AS species,
+           max(s) AS success, max(p + a + w + f + u) AS failed,
+           sum(exposure) AS exposure, sum(p + a + w + f + u) AS failures
+    FROM intervals GROUP BY stage, entity_id
+)
+SELECT stage, species, CAST(count(*) AS BIGINT) AS entities,
+       CAST(sum(CASE WHEN success = 1 OR failed >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS known_fate,
+       CASE WHEN sum(CASE WHEN success = 1 OR failed >= 1 THEN 1 ELSE 0 END) > 0
+            THEN sum(success)::DOUBLE / sum(CASE WHEN success = 1 OR failed >= 1 THEN 1 ELSE 0 END) END
+            AS apparent_success,
+       CAST(sum(exposure) AS BIGINT) AS exposure_days, CAST(sum(failures) AS BIGINT) AS failures,
+       CASE WHEN sum(exposure) > 0 THEN 1 - sum(failures)::DOUBLE / sum(exposure) END AS daily_survival
+FROM per_entity GROUP BY stage, species
+"""

@@ -19,6 +19,7 @@ buckets commits only those and readers of a few buckets read only those.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -106,6 +107,12 @@ class TableStore:
     def default(cls, spark: SparkSession, name: str = "store") -> "TableStore":
         return cls(spark, f"{work_root(spark)}/{name}")
 
+    @classmethod
+    def for_input(cls, spark: SparkSession, data_dir: str, purpose: str) -> "TableStore":
+        """The store for one purpose's outputs built from one input folder."""
+        tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        return cls.default(spark, f"{purpose}-{tag}")
+
     def _save(self, df: DataFrame, path: str, fmt: str, options: dict | None,
               partition_by: tuple[str, ...] = ()) -> None:
         writer = df.write.format(fmt).mode("errorifexists")

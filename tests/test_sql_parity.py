@@ -54,6 +54,7 @@ PAIRS = [
     (rates.technique_daily_survival, rates.TECHNIQUE_DAILY_SURVIVAL_SQL),
     (rates.seasonal_daily_failure, rates.SEASONAL_DAILY_FAILURE_SQL),
     (rates.before_after_lights_contrast, rates.BEFORE_AFTER_LIGHTS_CONTRAST_SQL),
+    (rates.apparent_vs_mayfield_success, rates.APPARENT_VS_MAYFIELD_SUCCESS_SQL),
     (broods.brood_status_overrides, broods.BROOD_STATUS_OVERRIDES_SQL),
     (broods.threshold_rule_disagreement, broods.THRESHOLD_RULE_DISAGREEMENT_SQL),
     (broods.brood_chick_exposure_gap, broods.BROOD_CHICK_EXPOSURE_GAP_SQL),
