@@ -28,6 +28,7 @@ from sojourn.operators.panels import attach_panel
 from sojourn.sources.schemas import INTERVAL_COLUMNS
 from sojourn.sources.visits import ROW_ID, with_row_id
 from sojourn.spec import DEFAULT_SPEC, StudySpec
+
 NEST, CHICK = "nest", "chick"
 
 

@@ -31,7 +31,21 @@ def entity_bucket(column: str, buckets: int) -> F.Column:
 
 def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool) -> StreamingQuery:
-    writer = stream.select(*RAW_COLUMNS).writeStream.foreachBatch(process)
+    """Run ``process`` on each micro-batch, which is cached while the batch is processed.
+
+    A batch is used several times (touched keys, log append, rebuild); the
+    cache avoids re-reading the source for each use. A lost cached block is
+    recomputed from the source, which replays the same batch.
+    """
+
+    def cached(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.select(*RAW_COLUMNS).writeStream.foreachBatch(cached)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
