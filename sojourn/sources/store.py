@@ -45,7 +45,20 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
         return value
-    return spark.sparkContext.getConf().get(key, None)
+    try:
+        return spark.sparkContext.getConf().get(key, None)
+    except Exception:   # sessions without a SparkContext handle (Spark Connect)
+        return None
+
+
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    configured = _conf(spark, "spark.checkpoint.dir")
+    if configured:
+        return configured
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
 
 
 def work_root(spark: SparkSession) -> str:
@@ -58,9 +71,9 @@ def work_root(spark: SparkSession) -> str:
     explicit = _conf(spark, WORK_DIR_CONF)
     if explicit:
         return explicit.rstrip("/")
-    checkpoint = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    checkpoint = _checkpoint_dir(spark)
     if not checkpoint:
-        master = spark.sparkContext.master or ""
+        master = _conf(spark, "spark.master") or ""
         if not master.startswith("local"):
             raise ValueError(
                 "set spark.checkpoint.dir (or spark.sojourn.workDir) to a shared folder")

@@ -48,6 +48,9 @@ def read_visit_csv(spark: SparkSession, path: str, na_text: str = "NA") -> DataF
     as text with no null marker at all. In text columns a null (which can only
     be a blank) becomes ``""`` and the missing marker becomes null; the other
     columns map the marker and blanks to null and cast to the declared type.
+
+    CSV has no stable row index, so ``_row_id`` comes from row positions; for
+    large logs write the result to Parquet once and build from that copy.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_VISIT_SCHEMA.fields])
     raw = (spark.read.schema(as_text)
