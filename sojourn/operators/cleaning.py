@@ -2,13 +2,16 @@
 
 Cleaning drops entities with no terminal event, which discards their time at
 risk; the audit checks that the event sits on each history's last interval.
-Both are aggregations by entity (partial aggregation absorbs hot entities)
-followed, for cleaning, by a semi-join that adaptive execution can split.
+The audit is an aggregation by entity (partial aggregation absorbs hot
+entities). Cleaning must keep or drop every row of an entity, so it works on
+(entity, day) rows: whether the entity has an event is spread to its days by a
+window over day rows (bounded by the calendar), and the rows are kept by a
+semi-join on (entity, day), which spreads a hot entity over its days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.ordering import visit_order_key
@@ -31,7 +34,12 @@ def entities_with_event(intervals: DataFrame, entity: str = ENTITY) -> DataFrame
 
 def drop_fully_censored(intervals: DataFrame, entity: str = ENTITY) -> DataFrame:
     """Keep every row of each entity that has a terminal event; drop the other entities whole."""
-    return intervals.join(entities_with_event(intervals, entity), entity, "left_semi")
+    days = (intervals.groupBy(entity, "visit_date")
+            .agg(F.max((fate_sum() == 1).cast("int")).alias("_event")))
+    kept_days = (days.withColumn("_keep", F.max("_event").over(Window.partitionBy(entity)))
+                 .where(F.col("_keep") == 1)
+                 .select(entity, "visit_date"))
+    return intervals.join(kept_days, [entity, "visit_date"], "left_semi").select(*intervals.columns)
 
 
 def fully_censored(intervals: DataFrame, entity: str = ENTITY) -> DataFrame:
