@@ -59,15 +59,32 @@ def chick_outcomes(staged: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFra
 
 
 def stage_reversions(staged: DataFrame) -> DataFrame:
-    """Entities with nest-stage rows after their first chick-stage row, by (date, record) order."""
+    """Entities with nest-stage rows after their first chick-stage row, by (date, record) order.
+
+    Counted in two parts so that no join is keyed by the entity alone: nest rows
+    on days after the first chick day come from day-level counts (bounded per
+    entity by the calendar); nest rows on the first chick day itself are joined
+    on (entity, day) and compared by record order.
+    """
     order = visit_order_key(F.col("visit_date"), F.col("visit_seq"))
-    first_chick = (staged.where(F.col("stage") == CHICK).groupBy(ENTITY)
-                   .agg(F.min(order).alias("_first_chick"), F.count("*").alias("chick_rows")))
-    after = (staged.where(F.col("stage") == NEST).select(ENTITY, order.alias("_order"))
-             .join(first_chick.select(ENTITY, "_first_chick"), ENTITY, "inner")
-             .where(F.col("_order") > F.col("_first_chick"))
-             .groupBy(ENTITY).agg(F.count("*").alias("reverted_rows")))
-    return first_chick.join(after, ENTITY, "inner").select(ENTITY, "chick_rows", "reverted_rows")
+    first = (staged.where(F.col("stage") == CHICK).groupBy(ENTITY)
+             .agg(F.min(order).alias("_first_key"), F.min("visit_date").alias("_first_day"),
+                  F.count("*").alias("chick_rows")))
+    nest = staged.where(F.col("stage") == NEST)
+    later_days = (nest.groupBy(ENTITY, "visit_date").agg(F.count("*").alias("_n"))
+                  .join(first.select(ENTITY, "_first_day"), ENTITY, "inner")
+                  .where(F.col("visit_date") > F.col("_first_day"))
+                  .groupBy(ENTITY).agg(F.sum("_n").alias("_later")))
+    same_day = (nest.withColumn("_key", order)
+                .join(first.select(ENTITY, F.col("_first_day").alias("visit_date"), "_first_key"),
+                      [ENTITY, "visit_date"], "inner")
+                .where(F.col("_key") > F.col("_first_key"))
+                .groupBy(ENTITY).agg(F.count("*").alias("_same")))
+    reverted = (later_days.join(same_day, ENTITY, "full_outer")
+                .select(ENTITY, (F.coalesce("_later", F.lit(0)) + F.coalesce("_same", F.lit(0)))
+                        .cast("bigint").alias("reverted_rows")))
+    return (first.join(reverted, ENTITY, "inner").where(F.col("reverted_rows") > 0)
+            .select(ENTITY, "chick_rows", "reverted_rows"))
 
 
 def chick_only(staged: DataFrame) -> DataFrame:

@@ -127,19 +127,28 @@ def visit_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_CUT = datetime(2020, 1, 1, tzinfo=timezone.utc)
 
 
-def refresh_intervals(inputs: StudyInputs, new_raw: DataFrame, store: TableStore) -> None:
-    """Rebuild the entities touched by ``new_raw`` in the stored tables; keep all other rows.
+REFRESH_BUCKETS = 256
 
-    ``inputs.raw`` must already hold the new rows. Each entity's interval rows
-    depend only on its own visits, so rebuilding whole touched entities gives
-    the same tables as a full rebuild.
+
+def refresh_intervals(inputs: StudyInputs, new_raw: DataFrame, store: TableStore,
+                      buckets: int = REFRESH_BUCKETS) -> None:
+    """Rebuild the entities of every bucket touched by ``new_raw``; keep the other buckets' rows.
+
+    ``inputs.raw`` must already hold the new rows. Entities are split into
+    ``buckets`` by a hash of their code and each entity's rows depend only on its
+    own visits, so rebuilding whole touched buckets gives the same tables as a
+    full rebuild. Buckets are selected by a filter (their list is at most
+    ``buckets`` numbers), so no join meets a hot entity in one task.
     """
-    touched = new_raw.select(F.col("nest_id").alias("entity_id")).distinct()
-    rows = inputs.raw.join(touched.withColumnRenamed("entity_id", "nest_id"), "nest_id", "left_semi")
+    def bucket(column: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets))
+
+    touched = [r[0] for r in new_raw.select(bucket("nest_id")).distinct().collect()]
+    rows = inputs.raw.where(bucket("nest_id").isin(touched))
     rebuilt = inputs.with_raw(rows).all_intervals()
     parts = {}
     for stage, table in (("nest", NEST_TABLE), ("chick", CHICK_TABLE)):
-        kept = store.read(table, INTERVAL_SCHEMA).join(touched, "entity_id", "left_anti")
+        kept = store.read(table, INTERVAL_SCHEMA).where(~bucket("entity_id").isin(touched))
         fresh = rebuilt.where(F.col("stage") == stage).drop("stage")
         parts[stage] = kept.unionByName(fresh).withColumn("stage", F.lit(stage))
     store.write_split(parts["nest"].unionByName(parts["chick"]), "stage",

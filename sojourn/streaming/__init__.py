@@ -6,8 +6,9 @@ micro-batch with ``foreachBatch`` against the versioned store:
 
 * the raw batch is appended to a log as a part tagged with the batch id, so a
   replayed batch (after a restart from the checkpoint) adds nothing twice;
-* only the entities the batch touches are rebuilt from the log, because an
-  entity's rows depend on its own visits alone;
+* the log and the maintained tables are split into buckets by a hash of the
+  entity code; the buckets the batch touches are rebuilt from their log and
+  replaced whole, because an entity's rows depend on its own visits alone;
 * the maintained table is committed as a new version tagged with the batch id,
   built from the version the batch started from, so a replay reproduces it.
 

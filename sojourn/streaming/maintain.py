@@ -58,17 +58,13 @@ def _touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
 
 def _log_through(store: TableStore, batch: DataFrame, batch_id: int, buckets: int,
                  touched: list[int]) -> DataFrame:
-    """Append the batch to the bucketed raw log; return the log of the touched buckets so far."""
+    """Append the batch to the bucketed raw log; return the whole log of the touched buckets."""
     store.append(batch.withColumn(BUCKET, entity_bucket("nest_id", buckets)), LOG,
                  batch=batch_id, bucket_col=BUCKET)
     paths = store.part_paths(LOG, before_batch=batch_id + 1, buckets=touched)
     return read_visit_log(batch.sparkSession, paths)
 
 
-def _touched(batch: DataFrame) -> DataFrame:
-    return batch.select(F.col("nest_id").alias("entity_id")).distinct()
-
-
 def _previous(store: TableStore, table: str, schema, batch_id: int) -> DataFrame:
     """The version of an unbucketed table that batch ``batch_id`` starts from."""
     if store.current(table, before_batch=batch_id) is None:
@@ -76,14 +72,16 @@ def _previous(store: TableStore, table: str, schema, batch_id: int) -> DataFrame
     return store.read(table, schema, before_batch=batch_id)
 
 
-def _replace_entities(store: TableStore, table: str, schema, batch_id: int, buckets: int,
-                      touched_buckets: list[int], touched: DataFrame, rebuilt: DataFrame) -> None:
-    """New version of the touched buckets: their old rows minus touched entities, plus rebuilt rows."""
-    kept = (store.read_buckets(table, schema, before_batch=batch_id, buckets=touched_buckets)
-            .join(touched, "entity_id", "left_anti"))
-    fresh = kept.unionByName(rebuilt.select(*schema.fieldNames()))
-    store.write_buckets(fresh.withColumn(BUCKET, entity_bucket("entity_id", buckets)), table,
-                        BUCKET, touched_buckets, batch=batch_id)
+def _replace_buckets(store: TableStore, table: str, schema, batch_id: int, buckets: int,
+                     touched_buckets: list[int], rebuilt: DataFrame) -> None:
+    """Commit ``rebuilt`` (every entity of the touched buckets) as their new version.
+
+    Rebuilding whole buckets needs no join against the touched entities, so a
+    hot entity never has to meet a lookup table in one task.
+    """
+    store.write_buckets(rebuilt.select(*schema.fieldNames())
+                        .withColumn(BUCKET, entity_bucket("entity_id", buckets)),
+                        table, BUCKET, touched_buckets, batch=batch_id)
 
 
 def maintain_intervals(stream: DataFrame, treatments: DataFrame, climate: DataFrame,
@@ -101,13 +99,10 @@ def maintain_intervals(stream: DataFrame, treatments: DataFrame, climate: DataFr
         if not touched_buckets:
             return
         log = _log_through(store, batch, batch_id, buckets, touched_buckets)
-        touched = _touched(batch)
-        rows = log.join(touched.withColumnRenamed("entity_id", "nest_id"), "nest_id", "left_semi")
-        cohort = prepare_cohort(typed_visits(rows), treatments, spec)
+        cohort = prepare_cohort(typed_visits(log), treatments, spec)
         rebuilt = (all_intervals(cohort, treatments, climate, spec)
                    .where(F.col("stage") == stage).drop("stage"))
-        _replace_entities(store, table, INTERVAL_SCHEMA, batch_id, buckets, touched_buckets,
-                          touched, rebuilt)
+        _replace_buckets(store, table, INTERVAL_SCHEMA, batch_id, buckets, touched_buckets, rebuilt)
 
     return _start(stream, process, checkpoint, available_now)
 
@@ -125,11 +120,8 @@ def maintain_broods(stream: DataFrame, treatments: DataFrame, store: TableStore,
         if not touched_buckets:
             return
         log = _log_through(store, batch, batch_id, buckets, touched_buckets)
-        touched = _touched(batch)
-        rows = log.join(touched.withColumnRenamed("entity_id", "nest_id"), "nest_id", "left_semi")
-        rebuilt = brood_table(prepare_cohort(typed_visits(rows), treatments, spec), treatments, spec)
-        _replace_entities(store, table, BROOD_SCHEMA, batch_id, buckets, touched_buckets,
-                          touched, rebuilt)
+        rebuilt = brood_table(prepare_cohort(typed_visits(log), treatments, spec), treatments, spec)
+        _replace_buckets(store, table, BROOD_SCHEMA, batch_id, buckets, touched_buckets, rebuilt)
 
     return _start(stream, process, checkpoint, available_now)
 
