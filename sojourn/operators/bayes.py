@@ -112,11 +112,12 @@ def sample_posterior(logpost: Callable[[np.ndarray], float], grad: Callable[[np.
     chain = np.zeros((draws, dim))
     for i in range(warmup + draws):
         momentum = rng.standard_normal(dim)
+        n_steps = int(rng.integers(max(1, steps // 2), 2 * steps))   # jitter breaks periodic orbits
         z_new, p_new, g_new = z.copy(), momentum + 0.5 * eps * gradient, gradient
-        for step in range(steps):
+        for step in range(n_steps):
             z_new = z_new + eps * p_new
             g_new = g(z_new)
-            if step < steps - 1:
+            if step < n_steps - 1:
                 p_new = p_new + eps * g_new
         p_new = p_new + 0.5 * eps * g_new
         new_value = f(z_new)
