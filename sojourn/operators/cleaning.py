@@ -20,18 +20,6 @@ from sojourn.functions.outcomes import fate_sum
 ENTITY = "entity_id"
 
 
-def with_fate(df: DataFrame) -> DataFrame:
-    return df.withColumn("fate", fate_sum())
-
-
-def entities_with_event(intervals: DataFrame, entity: str = ENTITY) -> DataFrame:
-    """Entities with at least one row whose flags sum to exactly 1."""
-    return (intervals.groupBy(entity)
-            .agg(F.max((fate_sum() == 1).cast("int")).alias("_event"))
-            .where(F.col("_event") == 1)
-            .select(entity))
-
-
 def drop_fully_censored(intervals: DataFrame, entity: str = ENTITY) -> DataFrame:
     """Keep every row of each entity that has a terminal event; drop the other entities whole."""
     days = (intervals.groupBy(entity, "visit_date")

@@ -59,9 +59,6 @@ def multinomial_prep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_stats(nest, "nest").unionByName(interval_stats(chick, "chick"))
 
 
-AUDIT_TABLES = ("nest_audit", "nest_audit_summary", "nest_audit_failures")
-
-
 def clean_and_audit(store: TableStore) -> DataFrame:
     """Re-read both interval tables, write the clean tables and the nest audit; report counts.
 

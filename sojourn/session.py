@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins from real sizes, coalesces small shuffle
-# partitions and splits skewed join partitions; the interval join relies on
-# that for hot (entity, day) keys. Dates and timestamps are read in UTC.
+# partitions towards the advisory size and splits skewed join partitions; the
+# interval join relies on that for hot (entity, day) keys. On a cluster, set
+# spark.sql.shuffle.partitions high (a few per core) and let coalescing shrink
+# it. Dates and timestamps are read in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
