@@ -183,3 +183,15 @@ def entity_spans(cohort: DataFrame, entity: str = "entity_id") -> DataFrame:
             .select(entity, "visits", "first_date", "last_date",
                     F.datediff("last_date", "first_date").alias("span_days"),
                     F.col("_first.species").alias("species"), F.col("_first.site").alias("site")))
+
+
+def observer_effort(typed: DataFrame) -> DataFrame:
+    """Per observer and visit year: visit rows, distinct records and distinct nests.
+
+    Rows with an unreadable date have no visit year and are counted under a
+    null year, so every row of the log is counted once.
+    """
+    return (typed.groupBy("observer", F.year("visit_date").alias("year"))
+            .agg(F.count("*").alias("visits"),
+                 F.count_distinct("visit_seq").alias("records"),
+                 F.count_distinct("entity_id").alias("nests")))

@@ -79,6 +79,11 @@ def entity_span_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dx.entity_spans(StudyInputs.load(spark, data_dir).cohort)
 
 
+def observer_effort_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit rows, distinct records and nests per observer and visit year, over the whole log."""
+    return dx.observer_effort(StudyInputs.load(spark, data_dir).typed)
+
+
 def approx_distinct_nests_by_site_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and an approximate distinct-nest count (about 1% standard error) per site and year."""
     cohort = StudyInputs.load(spark, data_dir).cohort
@@ -188,3 +193,8 @@ SELECT entity_id, CAST(count(*) AS BIGINT) AS visits, min(visit_date) AS first_d
        arg_min_null(species, (visit_date, visit_seq)) AS species, arg_min_null(site, (visit_date, visit_seq)) AS site
 FROM cohort GROUP BY entity_id
 """
+OBSERVER_EFFORT_BY_YEAR_SQL = STUDY_CTES + """
+SELECT observer, CAST(year(vdate) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS visits,
+       CAST(count(DISTINCT visit_seq) AS BIGINT) AS records, CAST(count(DISTINCT nest_id) AS BIGINT) AS nests
+FROM parsed GROUP BY observer, year(vdate)
+"""

@@ -45,6 +45,12 @@ def before_after_lights_contrast(spark: SparkSession, data_dir: str) -> DataFram
                             (2010, 2015), (2020, 2025), inputs.spec)
 
 
+def site_year_daily_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily survival per stage, site and year with the site-year's treatment flags: the BACI panel."""
+    inputs = StudyInputs.load(spark, data_dir)
+    return rt.survival_by(inputs.all_intervals(), ["stage", "site", "year", *inputs.spec.treatments])
+
+
 def apparent_vs_mayfield_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apparent success of known-fate entities beside Mayfield daily survival, per stage and species."""
     return rt.apparent_and_mayfield(StudyInputs.load(spark, data_dir).all_intervals())
@@ -149,3 +155,10 @@ SELECT stage, species, CAST(count(*) AS BIGINT) AS entities,
        CASE WHEN sum(exposure) > 0 THEN 1 - sum(failures)::DOUBLE / sum(exposure) END AS daily_survival
 FROM per_entity GROUP BY stage, species
 """
+SITE_YEAR_DAILY_SURVIVAL_SQL = STUDY_CTES + """
+SELECT stage, site, year, exterior_fence, entry_fence, interior_fence, lights,
+       CAST(sum(exposure) AS BIGINT) AS exposure_days, CAST(sum(p + a + w + f + u) AS BIGINT) AS failures,
+       CAST(sum(s) AS BIGINT) AS successes,
+       CASE WHEN sum(exposure) > 0 THEN 1 - sum(p + a + w + f + u)::DOUBLE / sum(exposure) END AS daily_survival
+FROM intervals GROUP BY stage, site, year, exterior_fence, entry_fence, interior_fence, lights
+"""

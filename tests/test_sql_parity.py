@@ -55,6 +55,8 @@ PAIRS = [
     (rates.seasonal_daily_failure, rates.SEASONAL_DAILY_FAILURE_SQL),
     (rates.before_after_lights_contrast, rates.BEFORE_AFTER_LIGHTS_CONTRAST_SQL),
     (rates.apparent_vs_mayfield_success, rates.APPARENT_VS_MAYFIELD_SUCCESS_SQL),
+    (rates.site_year_daily_survival, rates.SITE_YEAR_DAILY_SURVIVAL_SQL),
+    (diagnostics.observer_effort_by_year, diagnostics.OBSERVER_EFFORT_BY_YEAR_SQL),
     (broods.brood_status_overrides, broods.BROOD_STATUS_OVERRIDES_SQL),
     (broods.threshold_rule_disagreement, broods.THRESHOLD_RULE_DISAGREEMENT_SQL),
     (broods.brood_chick_exposure_gap, broods.BROOD_CHICK_EXPOSURE_GAP_SQL),
