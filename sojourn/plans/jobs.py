@@ -38,6 +38,7 @@ def write_interval_tables(inputs: StudyInputs, store: TableStore) -> None:
 
 
 def interval_stats(table: DataFrame, stage: str) -> DataFrame:
+    """One row: the stage, its intervals, entities, events and days at risk."""
     return table.agg(
         F.lit(stage).alias("stage"),
         F.count("*").alias("intervals"),
@@ -75,14 +76,21 @@ def clean_and_audit(store: TableStore) -> DataFrame:
             audit = store.read("nest_audit")
             store.write(summarize_columns(audit, ["last_fate", "prev_fate_sum"]), "nest_audit_summary")
             store.write(audit_failures(audit), "nest_audit_failures")
-        b = before.agg(F.count("*").alias("rows_before"),
-                       F.count_distinct("entity_id").alias("_eb"))
-        a = after.agg(F.count("*").alias("rows_after"),
-                      F.count_distinct("entity_id").alias("_ea"))
-        results.append(b.crossJoin(a).select(
-            F.lit(stage).alias("stage"), "rows_before", "rows_after",
-            (F.col("_eb") - F.col("_ea")).cast("bigint").alias("entities_dropped")))
-    return results[0].unionByName(results[1])
+        counts = []
+        for frame in (before, after):
+            row = frame.agg(F.count("*").alias("rows"),
+                            F.count_distinct("entity_id").alias("entities")).collect()[0]
+            counts.append((row["rows"], row["entities"]))
+        results.append((stage, counts[0][0], counts[1][0], counts[0][1] - counts[1][1]))
+    return store.spark.createDataFrame(results, CLEAN_STATS_SCHEMA)
+
+
+CLEAN_STATS_SCHEMA = T.StructType([
+    T.StructField("stage", T.StringType()),
+    T.StructField("rows_before", T.LongType()),
+    T.StructField("rows_after", T.LongType()),
+    T.StructField("entities_dropped", T.LongType()),
+])
 
 
 def clean_and_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
