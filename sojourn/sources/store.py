@@ -179,8 +179,12 @@ class TableStore:
             self._save(df, path, fmt, None)
             self._commit([(table, version, path, fmt, "part", batch, None)])
             return path
-        present = _buckets_of(df, bucket_col)
-        self._save(df, path, fmt, None, (bucket_col,))
+        df = df.persist()
+        try:
+            present = _buckets_of(df, bucket_col)
+            self._save(df, path, fmt, None, (bucket_col,))
+        finally:
+            df.unpersist()
         self._commit([(table, version, f"{path}/{bucket_col}={b}", fmt, "part", batch, b)
                       for b in present] or [(table, version, "", fmt, "part", batch, None)])
         return path
@@ -194,8 +198,12 @@ class TableStore:
         """
         version = _new_version()
         path = f"{self.root}/{table}/{version}"
-        present = set(_buckets_of(df, bucket_col))
-        self._save(df, path, fmt, None, (bucket_col,))
+        df = df.persist()   # computed once for the bucket list and once for the write
+        try:
+            present = set(_buckets_of(df, bucket_col))
+            self._save(df, path, fmt, None, (bucket_col,))
+        finally:
+            df.unpersist()
         self._commit([(table, version, f"{path}/{bucket_col}={b}" if b in present else "", fmt,
                        "bucket", batch, b) for b in buckets])
 
