@@ -144,6 +144,7 @@ def history_lengths(cohort: DataFrame, entity: str = "entity_id") -> DataFrame:
 def largest_histories(cohort: DataFrame, n: int = 20, entity: str = "entity_id") -> DataFrame:
     """The ``n`` entities with most rows, ties by code; a top-k, not a full sort."""
     top = history_lengths(cohort, entity).orderBy(F.desc("rows"), F.asc(entity)).limit(n)
+    # The ranking window has no partition, but it only ever sees the n rows of the top-k.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("rows"), F.asc(entity))))
     return ranked.select(F.col("rank").cast("int"), entity, "rows")

@@ -39,3 +39,11 @@ def test_cohort_scan_reads_only_needed_columns(spark, small_dir):
     plan = plan_text(cohort)
     assert "notes" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "PushedFilters: [IsNotNull(site)" in plan
+
+
+def test_every_interval_window_is_partitioned_by_entity(spark, small_dir):
+    df = StudyInputs.load(spark, small_dir).all_intervals()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    specs = plan.split("windowspecdefinition(")[1:]
+    assert specs
+    assert all(spec.startswith("entity_id") for spec in specs)
