@@ -8,7 +8,7 @@ from sojourn.sources.schemas import (
     BROOD_SCHEMA,
 )
 from sojourn.sources.visits import read_visit_log, read_visit_csv, typed_visits
-from sojourn.sources.panels import read_panel, read_treatments, read_climate
+from sojourn.sources.panels import panel_from_rows, read_panel, read_treatments, read_climate
 from sojourn.sources.store import TableStore, work_root
 
 __all__ = [
@@ -21,6 +21,7 @@ __all__ = [
     "read_visit_csv",
     "typed_visits",
     "read_panel",
+    "panel_from_rows",
     "read_treatments",
     "read_climate",
     "TableStore",

@@ -84,3 +84,15 @@ def test_csv_visit_log_reads_blank_as_text_and_na_as_missing(spark, tmp_path):
                     + "1,I-1,S1,PIPL,2020/05/01,Active,,NA,NA,NA,NA,NA,AB,NA,2021-01-01 00:00:00\n")
     row = read_visit_csv(spark, str(path)).collect()[0]
     assert row["chick_status"] == "" and row["notes"] is None and row["visit_date"] == "2020/05/01"
+
+
+def test_panel_from_rows_checks_its_rows(spark):
+    import pytest
+
+    from sojourn.sources.panels import panel_from_rows
+    panel = panel_from_rows(spark, [("S1", 2020, 0, 1, 0, 1)])
+    assert panel.collect()[0]["lights"] == 1
+    with pytest.raises(ValueError):
+        panel_from_rows(spark, [("S1", None, 0, 1, 0, 1)])
+    with pytest.raises(ValueError):
+        panel_from_rows(spark, [("S1", 2020, 0, 2, 0, 1)])
