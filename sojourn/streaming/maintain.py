@@ -127,11 +127,16 @@ def maintain_broods(stream: DataFrame, treatments: DataFrame, store: TableStore,
 
 
 def pass_first_copies(stream: DataFrame, store: TableStore, checkpoint: str,
-                      available_now: bool = True, table: str = "visits_once") -> StreamingQuery:
-    """Append each record to ``table`` once, however many copies arrive and however far apart."""
+                      available_now: bool = True, table: str = "visits_once",
+                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Append each record to ``table`` once, however many copies arrive and however far apart.
+
+    The output is stored by a hash bucket of the record id, so each batch reads
+    only the buckets of its own records to find those already passed on.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_new_records(store, table, batch, RAW_VISIT_SCHEMA, batch=batch_id)
+        merge_new_records(store, table, batch, RAW_VISIT_SCHEMA, batch=batch_id, buckets=buckets)
 
     return _start(stream, process, checkpoint, available_now)
 
@@ -147,7 +152,8 @@ COUNT_SCHEMA = T.StructType([
 def maintain_site_year_counts(stream: DataFrame, treatments: DataFrame, store: TableStore,
                               checkpoint: str, spec: StudySpec = DEFAULT_SPEC,
                               available_now: bool = True, table: str = "site_year_counts",
-                              records_table: str = "records") -> StreamingQuery:
+                              records_table: str = "records",
+                              buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Running cohort visit rows and distinct records per site and visit year.
 
     A late record adds to the counts of its visit year whenever it arrives; a
@@ -159,7 +165,8 @@ def maintain_site_year_counts(stream: DataFrame, treatments: DataFrame, store: T
         return cohort.groupBy("site", "year").agg(F.count("*").alias(name))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = merge_new_records(store, records_table, batch, RAW_VISIT_SCHEMA, batch=batch_id)
+        fresh = merge_new_records(store, records_table, batch, RAW_VISIT_SCHEMA, batch=batch_id,
+                                  buckets=buckets)
         delta = (cohort_counts(batch, "dv")
                  .join(cohort_counts(fresh, "dr"), ["site", "year"], "full_outer"))
         before = _previous(store, table, COUNT_SCHEMA, batch_id)
