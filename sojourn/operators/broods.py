@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.outcomes import clamp_unit, ieee_ratio, over_threshold, range_flag
 from sojourn.operators.panels import attach_panel
 from sojourn.sources.schemas import BROOD_COLUMNS
-from sojourn.spec import DEFAULT_SPEC, StudySpec
+from sojourn.spec import DEFAULT_SPEC, ENTITY, StudySpec
 
 
 def brood_rows(cohort: DataFrame, blank_as_missing: bool = False) -> DataFrame:
@@ -35,7 +35,7 @@ def brood_groups(cohort: DataFrame, spec: StudySpec = DEFAULT_SPEC,
     ``status`` and the peak counts ``max_young`` and ``max_fledged``.
     """
     order = F.struct("visit_date", "visit_seq")
-    grouped = brood_rows(cohort, blank_as_missing).groupBy(spec.entity).agg(
+    grouped = brood_rows(cohort, blank_as_missing).groupBy(ENTITY).agg(
         F.min_by(F.struct("species", "site", "technique"), order).alias("_first"),
         F.min("visit_date").alias("first_date"),
         F.max("visit_date").alias("last_date"),
@@ -45,7 +45,7 @@ def brood_groups(cohort: DataFrame, spec: StudySpec = DEFAULT_SPEC,
     )
     exposure = F.datediff("last_date", "first_date")
     shaped = grouped.select(
-        spec.entity,
+        ENTITY,
         F.col("_first.species").alias("species"),
         F.col("_first.site").alias("site"),
         F.col("_first.technique").alias("technique"),

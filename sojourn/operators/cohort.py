@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.operators.panels import bounded_broadcast
-from sojourn.spec import DEFAULT_SPEC, StudySpec
+from sojourn.spec import DEFAULT_SPEC, ENTITY, StudySpec
 
 
 def study_sites(treatments: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def prepare_cohort(typed: DataFrame, treatments: DataFrame,
     kept = dated.join(sites, "site", "left_semi")
     return kept.withColumns({
         "year": F.year("visit_date"),
-        "technique": technique(F.col(spec.entity), spec),
+        "technique": technique(F.col(ENTITY), spec),
     })
 
 

@@ -27,7 +27,7 @@ from sojourn.functions.outcomes import failure_flag, one_hot_flags, over_thresho
 from sojourn.operators.panels import attach_panel
 from sojourn.sources.schemas import INTERVAL_COLUMNS
 from sojourn.sources.visits import ROW_ID, with_row_id
-from sojourn.spec import DEFAULT_SPEC, StudySpec
+from sojourn.spec import DEFAULT_SPEC, ENTITY, StudySpec
 
 NEST, CHICK = "nest", "chick"
 
@@ -92,7 +92,7 @@ def stage_timeline(rows: DataFrame, entity: str = "entity_id", stage: str = "sta
 
 def staged_visits(cohort: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """Cohort rows with ``stage``, a row id and the position facts of ``stage_timeline``."""
-    return stage_timeline(with_row_id(assign_stage(cohort, spec)), entity=spec.entity)
+    return stage_timeline(with_row_id(assign_stage(cohort, spec)), entity=ENTITY)
 
 
 def nest_flag(spec: StudySpec = DEFAULT_SPEC) -> F.Column:

@@ -40,6 +40,9 @@ FAILURE_FLAG_LETTERS: tuple[str, ...] = ("p", "a", "w", "f", "u")
 # Predator-management columns of the treatment panel.
 TREATMENTS: tuple[str, ...] = ("exterior_fence", "entry_fence", "interior_fence", "lights")
 
+# The history key of every engine table; the reader fills it from the nest code.
+ENTITY = "entity_id"
+
 # Season climate columns of the climate panel.
 CLIMATE: tuple[str, ...] = ("ppt", "tmin", "tmean", "tmax", "dew", "vpdmin", "vpdmax")
 
@@ -48,12 +51,11 @@ CLIMATE: tuple[str, ...] = ("ppt", "tmin", "tmean", "tmax", "dew", "vpdmin", "vp
 class StudySpec:
     """Everything that configures a preparation run.
 
-    ``entity`` is the history key, ``first_year`` the first calendar year kept,
+    ``first_year`` is the first calendar year kept,
     ``fill_value`` the value given to covariates with no panel row, and
     ``max_broadcast_rows`` the largest panel the joins broadcast to every task.
     """
 
-    entity: str = "entity_id"
     first_year: int = 2010
     inside_prefix: str = "I-"
     chick_statuses: tuple[str, ...] = CHICK_STATUSES
