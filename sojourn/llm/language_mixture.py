@@ -109,8 +109,9 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFra
     """``docs`` with lang_pred, score (its share) and lang_shares (language -> share).
 
     Null texts, and texts without a letter, are ``und`` with score 0, as is every
-    text if the model has no language.
+    text if the model has no language. Columns of these names are replaced.
     """
+    docs = docs.drop("lang_pred", "score", "lang_shares")
     names = sorted(model)
     table = np.array([model[k] for k in names])
     kind = "lang_pred string, score double, lang_shares map<string,double>"

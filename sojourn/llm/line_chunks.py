@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sojourn.llm.scratch import saved
 from sojourn.llm.text import let, words
 
-SKETCH_SIZE = 8
+SKETCH_SIZE = 32
 MAX_CHUNK_LINES = 16
 
 
@@ -118,6 +118,7 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 160) -> DataFrame
     Adds n_removed_lines. Documents without such a passage, null and empty texts
     included, are returned as they are; n_chars, if present, follows the text.
     """
+    docs = docs.drop("n_removed_lines")
     taken = saved(repeated_lines(docs, min_chars)).select("doc_id", F.col("lines").alias("_gone"))
     left = F.array_join(F.filter(F.split("text", "\n"),
                                  lambda x, i: ~F.array_contains(F.col("_gone"), i)), "\n")

@@ -70,9 +70,10 @@ def repeated_window_words(word_list: Column, size: int = REPEAT_WINDOW) -> Colum
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with its word, symbol, duplicate-line and repetition counts and rates.
+    """doc_id, lang and source of ``docs`` with the counts and rates of each text.
 
-    Null or blank text has 0 for every count and null rates.
+    Null or blank text has 0 for every count and null rates, and fails the base
+    rules. Other columns of ``docs`` are not carried along.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"),
@@ -90,7 +91,7 @@ def measure(docs: DataFrame) -> DataFrame:
         return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
 
     # A generator computes the counts once; plain columns would repeat them per use.
-    return (docs.select("*", F.inline(F.array(counts)))
+    return (docs.select("doc_id", "lang", "source", F.inline(F.array(counts)))
             .withColumns({
                 "word_length": rate("word_chars", "n_words"),
                 "symbol_rate": rate("n_symbols", "word_chars"),

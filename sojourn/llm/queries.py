@@ -32,7 +32,7 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of each document and whether it passes the rules of its language and source."""
-    measured = saved(measure(table(spark, data_dir, "documents")).drop("text", "n_chars"))
+    measured = saved(measure(table(spark, data_dir, "documents")))
     return judge(measured, fit_ranges(measured))
 
 

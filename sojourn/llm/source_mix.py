@@ -54,10 +54,12 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_docs: int =
     sources without it, get their number of documents to the power of
     ``temperature``. No document is dropped or repeated: once a source is used
     up, the others go on in their proportions. Positions are unique and rise, but
-    leave gaps where a source is used up. Null is a source of its own.
+    leave gaps where a source is used up. Null is a source of its own, and equal
+    rows share a position.
     """
+    docs = docs.drop("mix_position")
     # Numbering by hash bucket spreads a source with many documents over tasks.
-    keyed = saved(docs.select("doc_id", "source").withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(4096))))
+    keyed = saved(docs.select("doc_id", "source").distinct().withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(4096))))
     sizes = keyed.groupBy("source", "bucket").agg(F.count("*").alias("n"))
     before = sizes.select("source", "bucket", (F.sum("n").over(
         Window.partitionBy("source").orderBy("bucket")) - F.col("n")).alias("before"))
@@ -75,11 +77,13 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_docs: int =
     placed = (keyed.withColumn("rank", F.row_number().over(in_bucket) - 1)
               .join(before.withColumnRenamed("source", "_s").withColumnRenamed("bucket", "_b"),
                     F.col("source").eqNullSafe(F.col("_s")) & (F.col("bucket") == F.col("_b")))
-              .withColumn("rank", F.col("rank") + F.col("before"))
+              .drop("_s", "_b").withColumn("rank", F.col("rank") + F.col("before"))
               .withColumn("block", F.floor(F.col("rank") / block_docs))
               .join(table.withColumnRenamed("source", "_t"), F.col("source").eqNullSafe(F.col("_t")))
               .withColumn("slot", F.floor(F.col("block") / per_period) * length
                           + F.get("slots", F.pmod("block", per_period).cast("int")))
-              .select("doc_id", (F.col("slot") * block_docs + F.pmod("rank", F.lit(block_docs)))
+              .select(F.col("doc_id").alias("_d"), F.col("source").alias("_s"),
+                      (F.col("slot") * block_docs + F.pmod("rank", F.lit(block_docs)))
                       .alias("mix_position")))
-    return docs.join(placed, "doc_id").orderBy("mix_position")
+    return (docs.join(placed, (F.col("doc_id") == F.col("_d")) & F.col("source").eqNullSafe(F.col("_s")))
+            .drop("_d", "_s").orderBy("mix_position"))
