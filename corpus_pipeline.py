@@ -21,7 +21,7 @@ from sojourn.llm.source_mix import mix_sources
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    measured = saved(measure(docs).drop("text"))
+    measured = saved(measure(docs))
     verdict = saved(judge(measured, fit_ranges(measured)).where("kept").select("doc_id"))
     return docs.join(verdict, "doc_id", "left_semi").select(*docs.columns)
 
