@@ -81,6 +81,5 @@ def brood_table(cohort: DataFrame, treatments: DataFrame, spec: StudySpec = DEFA
     groups = brood_groups(cohort, spec, blank_as_missing)
     successful = groups.where(F.col("status") == spec.success_status)
     scored = score_broods(successful).withColumn("year", F.year("first_date"))
-    joined = attach_panel(scored, treatments, spec.treatments, fill=spec.fill_value,
-                          max_rows=spec.max_broadcast_rows)
+    joined = attach_panel(scored, treatments, spec.treatments, fill=spec.fill_value)
     return joined.select(*BROOD_COLUMNS)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators.panels import bounded_broadcast
 from sojourn.spec import DEFAULT_SPEC, ENTITY, StudySpec
 
 
@@ -27,7 +26,7 @@ def prepare_cohort(typed: DataFrame, treatments: DataFrame,
     can reach the scan; the site test is a semi-join against the panel's sites,
     broadcast when the panel is small (it is bounded by sites x years).
     """
-    sites = bounded_broadcast(study_sites(treatments), spec.max_broadcast_rows)
+    sites = study_sites(treatments)
     dated = typed.where(F.col("visit_date") >= F.make_date(F.lit(spec.first_year), F.lit(1), F.lit(1)))
     kept = dated.join(sites, "site", "left_semi")
     return kept.withColumns({
@@ -48,8 +47,7 @@ def drop_reasons(typed: DataFrame, treatments: DataFrame,
     ``other_site`` (not exactly a study site). The site lookup is a broadcast
     left join against the bounded list of study sites.
     """
-    sites = bounded_broadcast(study_sites(treatments).withColumn("_study", F.lit(True)),
-                              spec.max_broadcast_rows)
+    sites = study_sites(treatments).withColumn("_study", F.lit(True))
     labelled = typed.join(sites, "site", "left")
     reason = (F.when(F.col("visit_date").isNull(), "bad_date")
               .when(F.year("visit_date") < spec.first_year, f"before_{spec.first_year}")

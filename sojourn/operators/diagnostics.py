@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.text import squash, trim_white
-from sojourn.operators.panels import bounded_broadcast
 from sojourn.spec import DEFAULT_SPEC, StudySpec
 
 
@@ -69,10 +68,8 @@ def near_miss_sites(raw: DataFrame, treatments: DataFrame,
                     spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """Site names that are not exact study sites, with the study site each one resembles."""
     sites = treatments.select("site").distinct()
-    exact = bounded_broadcast(sites, spec.max_broadcast_rows)
-    by_key = bounded_broadcast(sites.select(squash(F.col("site")).alias("_key"),
-                                            F.col("site").alias("matches")),
-                               spec.max_broadcast_rows)
+    exact = sites
+    by_key = sites.select(squash(F.col("site")).alias("_key"), F.col("site").alias("matches"))
     counted = (raw.groupBy("site").agg(F.count("*").alias("rows"))
                .join(exact, "site", "left_anti"))
     return (counted.withColumn("_key", squash(F.col("site")))
@@ -117,10 +114,8 @@ def uncovered_site_years(cohort: DataFrame, treatments: DataFrame, climate: Data
                          spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """Cohort site-years missing from a panel, whose covariates are filled in the model tables."""
     counts = cohort.groupBy("site", "year").agg(F.count("*").alias("visits"))
-    t = bounded_broadcast(treatments.select("site", "year").distinct()
-                          .withColumn("_t", F.lit(True)), spec.max_broadcast_rows)
-    c = bounded_broadcast(climate.select("site", "year").distinct()
-                          .withColumn("_c", F.lit(True)), spec.max_broadcast_rows)
+    t = treatments.select("site", "year").distinct().withColumn("_t", F.lit(True))
+    c = climate.select("site", "year").distinct().withColumn("_c", F.lit(True))
     joined = counts.join(t, ["site", "year"], "left").join(c, ["site", "year"], "left")
     return (joined.select("site", "year", "visits",
                           F.col("_t").isNull().alias("no_treatment"),

@@ -126,9 +126,9 @@ def encode_intervals(timed: DataFrame, flag: F.Column, treatments: DataFrame,
         *one_hot_flags(flag, spec.flags),
     )
     with_treatment = attach_panel(encoded, treatments, spec.treatments,
-                                  fill=spec.fill_value, max_rows=spec.max_broadcast_rows)
+                                  fill=spec.fill_value)
     with_climate = attach_panel(with_treatment, climate, spec.climate,
-                                fill=spec.fill_value, max_rows=spec.max_broadcast_rows)
+                                fill=spec.fill_value)
     return with_climate.select(*keep, *INTERVAL_COLUMNS)
 
 

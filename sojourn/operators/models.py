@@ -49,14 +49,6 @@ POSTERIOR_FIELDS = [
 ]
 
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a summary whose size the design bounds; refuse if it is larger than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; raise max_rows or coarsen it")
-    return rows
-
-
 def _design(rows, names: Sequence[str], weights: np.ndarray, standardize: Sequence[str]):
     """Intercept plus the non-constant columns; ``standardize`` columns are centred and scaled."""
     cols, used = [np.ones(len(rows))], []
@@ -76,17 +68,24 @@ def _design(rows, names: Sequence[str], weights: np.ndarray, standardize: Sequen
 # --- competing-risk survival -------------------------------------------------------------
 
 def competing_risk_grid(intervals: DataFrame, covariates: Sequence[str]) -> DataFrame:
-    """Counts per (stage, site, year, covariates, days at risk, outcome) for exposure above 0.
+    """The likelihood's data per (stage, site, year, covariates): failures and survived days.
 
-    ``outcome`` is the failure cause letter, or ``none`` for an interval survived.
+    ``outcome`` is the failure cause letter or ``none``. Failures are counted per
+    number ``t`` of days at risk; intervals survived are one row with their days
+    summed, which gives the same likelihood. ``intervals`` counts the intervals of
+    a row, with exposure above 0.
     """
     outcome = F.lit("none")
     for letter in reversed(FAILURE_FLAG_LETTERS):
         outcome = F.when(F.col(letter) == 1, F.lit(letter)).otherwise(outcome)
     return (intervals.where(F.col("exposure") > 0)
             .groupBy("stage", "site", "year", *covariates,
-                     F.col("exposure").alias("t"), outcome.alias("outcome"))
-            .agg(F.count("*").cast("double").alias("n")))
+                     outcome.alias("outcome"),
+                     F.when(outcome != "none", F.col("exposure")).alias("_days"))
+            .agg(F.count("*").cast("double").alias("intervals"), F.sum("exposure").alias("_all"))
+            .withColumn("t", F.coalesce("_days", "_all"))
+            .withColumn("n", F.when(F.col("outcome") == "none", 1.0).otherwise(F.col("intervals")))
+            .drop("_days", "_all"))
 
 
 def _competing_risk_fit(rows, covariates, standardize, prior_sd, seed):
@@ -95,7 +94,7 @@ def _competing_risk_fit(rows, covariates, standardize, prior_sd, seed):
     causes = [c for c in FAILURE_FLAG_LETTERS if any(r["outcome"] == c for r in rows)]
     if not causes:
         return [], [], 0.0
-    x, terms = _design(rows, covariates, n, standardize)
+    x, terms = _design(rows, covariates, np.array([r["intervals"] for r in rows]), standardize)
     k, p = len(causes), x.shape[1]
     idx = np.array([causes.index(r["outcome"]) if r["outcome"] in causes else -1 for r in rows])
     failed = idx >= 0
@@ -136,26 +135,30 @@ COMPETING_RISK_SCHEMA = T.StructType([
     T.StructField("cause", T.StringType()),
     T.StructField("term", T.StringType()),
     *POSTERIOR_FIELDS,
+    T.StructField("intervals_left_out", T.LongType()),
 ])
 
 
 def fit_competing_risks(intervals: DataFrame, treatments: Sequence[str], climate: Sequence[str],
-                        prior_sd: float = 5.0, seed: int = 7,
-                        max_rows: int = 2_000_000) -> DataFrame:
+                        prior_sd: float = 5.0, seed: int = 7) -> DataFrame:
     """Posterior of the multinomial logistic-exposure model, per stage and failure cause.
 
     Daily cause-specific failure odds are ``exp(x b_cause)`` against survival;
     an interval of ``t`` days is survived with probability ``S**t`` or lost to
     cause ``k`` with ``(1 - S**t) * share_k``. Climate terms are standardised.
+    Intervals with a missing covariate are left out and counted per stage.
     """
     covariates = [*treatments, *climate]
-    rows = collect_bounded(competing_risk_grid(intervals, covariates), max_rows,
-                           "the competing-risk grid")
+    everything = competing_risk_grid(intervals, covariates).collect()
+    rows = [r for r in everything if all(r[c] is not None for c in covariates)]
     out = []
     for stage in sorted({r["stage"] for r in rows}):
         part = [r for r in rows if r["stage"] == stage]
+        left_out = int(sum(r["intervals"] for r in everything if r["stage"] == stage)
+                       - sum(r["intervals"] for r in part))
         labels, stats, ess = _competing_risk_fit(part, covariates, set(climate), prior_sd, seed)
-        out += [(stage, cause, term, *s, ess) for (cause, term), s in zip(labels, stats)]
+        out += [(stage, cause, term, *s, ess, left_out)
+                for (cause, term), s in zip(labels, stats)]
     return intervals.sparkSession.createDataFrame(out, COMPETING_RISK_SCHEMA)
 
 
@@ -181,14 +184,13 @@ ZOIB_SCHEMA = T.StructType([
 
 
 def fit_zero_one_beta(broods: DataFrame, covariates: Sequence[str], prior_sd: float = 5.0,
-                      seed: int = 7, max_rows: int = 100_000) -> DataFrame:
+                      seed: int = 7) -> DataFrame:
     """Posterior of the zero-one-inflated beta regression of brood proportion.
 
     Components: ``zero`` (logit of P(y = 0)), ``one`` (logit of P(y = 1 | y > 0)),
     ``mean`` (logit of the beta mean) and ``precision`` (log of the beta precision).
     """
-    rows = collect_bounded(zero_one_statistics(broods, covariates), max_rows,
-                           "the zero-one statistics")
+    rows = zero_one_statistics(broods, covariates).collect()
     spark = broods.sparkSession
     if not rows:
         return spark.createDataFrame([], ZOIB_SCHEMA)
@@ -250,8 +252,7 @@ ABUNDANCE_SCHEMA = T.StructType([T.StructField("term", T.StringType()), *POSTERI
 
 
 def fit_dynamic_abundance(cohort: DataFrame, panel: DataFrame, covariates: Sequence[str],
-                          prior_sd: float = 5.0, seed: int = 7,
-                          max_rows: int = 1_000_000) -> DataFrame:
+                          prior_sd: float = 5.0, seed: int = 7) -> DataFrame:
     """Posterior of a Gompertz-type Poisson model of nests per site and year.
 
     ``nests[s, y] ~ Poisson(exp(a_s + r log(nests[s, y-1] + 1) + x b))``: a
@@ -260,7 +261,7 @@ def fit_dynamic_abundance(cohort: DataFrame, panel: DataFrame, covariates: Seque
     """
     series = abundance_series(cohort, panel, covariates)
     usable = series.where(F.col("prev_year") == F.col("year") - 1)
-    rows = collect_bounded(usable, max_rows, "the abundance series")
+    rows = usable.collect()
     spark = cohort.sparkSession
     if not rows:
         return spark.createDataFrame([], ABUNDANCE_SCHEMA)

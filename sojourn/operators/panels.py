@@ -1,9 +1,7 @@
 """Joins against site-by-year panels.
 
 A panel has one row per site and year, so its size is bounded by the study
-design, not by the visit log. It is broadcast when a bounded count confirms it
-is small; otherwise the join falls back to a shuffle join that adaptive query
-execution can still convert or split at run time.
+design, not by the visit log. Spark picks the join from the panel's real size.
 """
 
 from __future__ import annotations
@@ -14,31 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
-
-    The answer is remembered per query plan (``semanticHash``), so a panel read
-    by many queries in one application is counted once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_in(df, max_rows) else df
-
-
 def attach_panel(df: DataFrame, panel: DataFrame, columns: Sequence[str],
-                 keys: Sequence[str] = ("site", "year"), fill=0,
-                 max_rows: int = 1_000_000) -> DataFrame:
+                 keys: Sequence[str] = ("site", "year"), fill=0) -> DataFrame:
     """Left-join panel ``columns`` by ``keys``; missing or null values become ``fill``."""
-    side = bounded_broadcast(panel.select(*keys, *columns), max_rows)
-    joined = df.join(side, list(keys), "left")
+    joined = df.join(panel.select(*keys, *columns), list(keys), "left")
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(fill).cast(panel.schema[c].dataType))
                                for c in columns})

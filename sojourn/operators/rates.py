@@ -96,7 +96,6 @@ def baci_contrast(nest: DataFrame, treatments: DataFrame, treatment: str = "ligh
     Treated sites have the treatment on in some year of the after period;
     control sites are the other study sites. Returns one row.
     """
-    from sojourn.operators.panels import bounded_broadcast
     in_after = F.col("year").between(*after)
     sites = (treatments.groupBy("site")
              .agg(F.max(F.when(in_after, F.col(treatment))).alias("_on"))
@@ -104,7 +103,7 @@ def baci_contrast(nest: DataFrame, treatments: DataFrame, treatment: str = "ligh
     grid = (nest.groupBy("site", "year")
             .agg(F.sum("exposure").cast("bigint").alias("exposure"),
                  F.sum(failures()).cast("bigint").alias("events"))
-            .join(bounded_broadcast(sites, spec.max_broadcast_rows), "site", "inner"))
+            .join(sites, "site", "inner"))
     period = (F.when(F.col("year").between(*before), "before")
               .when(F.col("year").between(*after), "after"))
     cells = {}

@@ -1,15 +1,11 @@
 """Logistic-exposure survival model fitted by maximum likelihood (Newton's method).
 
 Daily survival is ``s = 1 / (1 + exp(-x b))``; an interval of ``t`` days
-survives with probability ``s**t`` and fails with ``1 - s**t``. The data are
-first compressed to counts per distinct (covariates, t, failed) pattern; with
-0/1 covariates and integer exposure that grid is bounded by the calendar, not
-by the log: at most 2^k covariate patterns x the days of the study span x 2.
-
-When the grid has at most ``max_local_rows`` rows it is collected (it is a
-sufficient statistic of bounded size) and Newton's method runs on it in numpy.
-Larger grids stay distributed: the grid is checkpointed and each Newton step is
-one Spark aggregation returning the log-likelihood, gradient and Hessian.
+survives with probability ``s**t`` and fails with ``1 - s**t``. Spark first
+reduces the data to the days survived per covariate pattern and the failures per
+pattern and number of days, which give the same likelihood. With 0/1 covariates
+that is at most 2^k patterns x (days of the study span + 1) rows, whatever the
+size of the log. Newton's method runs on them in numpy.
 """
 
 from __future__ import annotations
@@ -20,39 +16,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.sources.store import ensure_checkpoint_dir
-
-
-def _terms(grid: DataFrame, beta: np.ndarray, covariates: Sequence[str]):
-    """Log-likelihood, gradient and Hessian at ``beta`` as Spark aggregate columns."""
-    eta = F.lit(float(beta[0]))
-    for b, c in zip(beta[1:], covariates):
-        eta = eta + F.lit(float(b)) * F.col(c)
-    t = F.col("t").cast("double")
-    log_s = -F.log1p(F.exp(-eta))
-    one_minus_s = F.exp(-F.log1p(F.exp(eta)))  # 1 - s, computed without cancellation
-    s = 1 - one_minus_s
-    log_q = t * log_s
-    one_minus_q = -F.expm1(log_q)
-    q_ratio = F.exp(log_q) / one_minus_q
-    ll = F.when(F.col("y") == 1, F.log(one_minus_q)).otherwise(t * log_s)
-    g = F.when(F.col("y") == 1, -t * one_minus_s * q_ratio).otherwise(t * one_minus_s)
-    h = F.when(F.col("y") == 1, t * one_minus_s * q_ratio * (s - t * one_minus_s / one_minus_q)
-               ).otherwise(-t * s * one_minus_s)
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in covariates]
-    k = len(xs)
-    aggs = [F.sum(F.col("n") * ll).alias("ll")]
-    aggs += [F.sum(F.col("n") * g * xs[i]).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(F.col("n") * h * xs[i] * xs[j]).alias(f"h{i}_{j}")
-             for i in range(k) for j in range(i, k)]
-    row = grid.agg(*aggs).collect()[0]
-    grad = np.array([row[f"g{i}"] for i in range(k)], dtype=float)
-    hess = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
-    return float(row["ll"]), grad, hess
-
 
 def _local_terms(x: np.ndarray, t: np.ndarray, y: np.ndarray, n: np.ndarray, beta: np.ndarray):
     """Log-likelihood, gradient and Hessian over a collected grid."""
@@ -91,8 +54,7 @@ def _newton(evaluate, beta: np.ndarray, max_iter: int, tol: float) -> np.ndarray
 
 
 def fit_logistic_exposure(intervals: DataFrame, covariates: Sequence[str], failed: F.Column,
-                          by: str | None = None, max_iter: int = 100, tol: float = 1e-12,
-                          max_local_rows: int = 500_000) -> dict:
+                          by: str | None = None, max_iter: int = 100, tol: float = 1e-12) -> dict:
     """Maximum-likelihood coefficients: ``intercept`` and one per covariate.
 
     With ``by``, one fit per value of that column, from a single pass over
@@ -102,23 +64,18 @@ def fit_logistic_exposure(intervals: DataFrame, covariates: Sequence[str], faile
     """
     covariates = list(covariates)
     keys = [by] if by else []
+    y = failed.cast("int")
     grid = (intervals.where(F.col("exposure") > 0)
-            .groupBy(*keys, *covariates, F.col("exposure").alias("t"), failed.cast("int").alias("y"))
-            .agg(F.count("*").cast("double").alias("n")))
-    rows = grid.limit(max_local_rows + 1).collect()
+            .groupBy(*keys, *covariates, y.alias("y"), F.when(y == 1, F.col("exposure")).alias("_days"))
+            .agg(F.count("*").cast("double").alias("_count"), F.sum("exposure").alias("_all"))
+            .select(*keys, *covariates, "y", F.coalesce("_days", "_all").alias("t"),
+                    F.when(F.col("y") == 1, F.col("_count")).otherwise(1.0).alias("n")))
+    rows = grid.collect()
     groups = sorted({r[by] for r in rows}, key=str) if by else [None]
     fits = {}
-    if len(rows) <= max_local_rows:
-        for g in groups:
-            part = [r for r in rows if not by or r[by] == g]
-            fits[g] = _fit_local(part, covariates, max_iter, tol) if part else {}
-    else:
-        ensure_checkpoint_dir(intervals.sparkSession)
-        grid = grid.checkpoint()
-        values = [r[0] for r in grid.select(by).distinct().collect()] if by else [None]
-        for g in values:
-            part = grid.where(F.col(by) == g) if by else grid
-            fits[g] = _fit_distributed(part, covariates, max_iter, tol)
+    for g in groups:
+        part = [r for r in rows if not by or r[by] == g]
+        fits[g] = _fit_local(part, covariates, max_iter, tol) if part else {}
     return fits if by else fits[None]
 
 
@@ -140,19 +97,6 @@ def _fit_local(rows, covariates: list[str], max_iter: int, tol: float) -> dict:
     return _estimates(beta, covariates, used)
 
 
-def _fit_distributed(grid: DataFrame, covariates: list[str], max_iter: int, tol: float) -> dict:
-    spread = grid.agg(*[(F.min(c) != F.max(c)).alias(c) for c in covariates],
-                      F.sum("n").alias("_n"),
-                      F.sum(F.col("n") * F.col("y")).alias("_fail"),
-                      F.sum(F.col("n") * F.col("t")).alias("_days")).collect()[0]
-    if not spread["_n"]:
-        return {}
-    used = [c for c in covariates if spread[c]]
-    beta = _newton(lambda b: _terms(grid, b, used),
-                   _start(float(spread["_days"]), float(spread["_fail"]), len(used)), max_iter, tol)
-    return _estimates(beta, covariates, used)
-
-
 def _start(days: float, fails: float, k: int) -> np.ndarray:
     """Starting point: the intercept of the constant (Mayfield) daily survival."""
     survival = min(max(1.0 - fails / days, 1e-6), 1 - 1e-9)

@@ -9,9 +9,14 @@ from sojourn.plans.inputs import StudyInputs
 
 
 def multinomial_survival_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Competing-risk survival of nest and chick fates on treatments and climate, per cause."""
+    """Competing-risk survival of nest and chick fates on treatments and climate, per cause.
+
+    The interval tables hold 0 for missing climate, so measurements come from the panel.
+    """
     inputs = StudyInputs.load(spark, data_dir)
-    return fit_competing_risks(inputs.all_intervals(), inputs.spec.treatments, inputs.spec.climate)
+    climate = inputs.climate.select("site", "year", *inputs.spec.climate)
+    intervals = inputs.all_intervals().drop(*inputs.spec.climate).join(climate, ["site", "year"], "left")
+    return fit_competing_risks(intervals, inputs.spec.treatments, inputs.spec.climate)
 
 
 def zoib_brood_fit(spark: SparkSession, data_dir: str) -> DataFrame:

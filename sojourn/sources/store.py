@@ -159,7 +159,12 @@ class TableStore:
         version = _new_version()
         base = f"{self.root}/_split/{version}"
         self._save(df, base, fmt, None, (column,))
+        written = {str(r[0]) for r in self.spark.read.schema(df.schema).format(fmt).load(base)
+                   .select(column).distinct().collect()}
         paths = {table: f"{base}/{column}={value}" for value, table in tables.items()}
+        for value, table in tables.items():
+            if str(value) not in written:   # no row of this table: write it empty
+                self._save(df.drop(column).limit(0), paths[table], fmt, None)
         self._commit([(table, version, path, fmt, "table", None, None)
                       for table, path in paths.items()])
         for table, path in paths.items():

@@ -51,9 +51,8 @@ CLIMATE: tuple[str, ...] = ("ppt", "tmin", "tmean", "tmax", "dew", "vpdmin", "vp
 class StudySpec:
     """Everything that configures a preparation run.
 
-    ``first_year`` is the first calendar year kept,
-    ``fill_value`` the value given to covariates with no panel row, and
-    ``max_broadcast_rows`` the largest panel the joins broadcast to every task.
+    ``first_year`` is the first calendar year kept
+    and ``fill_value`` the value given to covariates with no panel row.
     """
 
     first_year: int = 2010
@@ -65,7 +64,6 @@ class StudySpec:
     treatments: tuple[str, ...] = TREATMENTS
     climate: tuple[str, ...] = CLIMATE
     fill_value: int = 0
-    max_broadcast_rows: int = 1_000_000
     flags: tuple[str, ...] = field(default=FLAGS)
 
 

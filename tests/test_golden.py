@@ -123,3 +123,9 @@ def test_audit_catches_a_misplaced_flag(inputs):
     failures = {r["entity_id"]: (r["last_fate"], r["prev_fate_sum"])
                 for r in audit_failures(audit_terminal_events(moved)).collect()}
     assert failures == {"N4": (0, 1)}
+
+
+def test_date_with_a_trailing_line_feed_is_unreadable(spark):
+    from sojourn.functions.dates import visit_date_parses
+    texts = spark.createDataFrame([("2020-01-01\n",), ("2020-01-01",)], "t string")
+    assert [r[0] for r in texts.select(visit_date_parses(texts.t)).collect()] == [False, True]

@@ -8,7 +8,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sojourn.operators.bayes import effective_sample_size
-from sojourn.operators.models import digamma, fit_dynamic_abundance, fit_zero_one_beta
+from sojourn.operators.models import (
+    digamma,
+    fit_competing_risks,
+    fit_dynamic_abundance,
+    fit_zero_one_beta,
+)
 
 
 def test_digamma_matches_known_values():
@@ -53,3 +58,20 @@ def test_models_run_on_the_small_tables(spark, small_dir):
     fit = models.multinomial_survival_fit(spark, small_dir)
     assert fit.where(F.col("sd").isNull()).count() == 0
     assert {r["stage"] for r in fit.collect()} <= {"nest", "chick"}
+
+
+def test_competing_risks_recover_known_odds_despite_missing_climate(spark):
+    # Made-up one-day intervals: daily odds of predation are 0.1, and 0.3 with lights.
+    rows = []
+    for site, lights, lost in (("A", 0, 100), ("B", 1, 300)):
+        rows += [("nest", site, 2020, lights, None if i % 10 == 0 else 1.0 * (i % 10), 1,
+                  int(i // 10 < lost // 10)) for i in range(1000 + lost)]
+    flags = ["p", "a", "w", "f", "u"]
+    intervals = spark.createDataFrame(
+        rows, "stage string, site string, year int, lights int, tmean double, exposure int, p int")
+    intervals = intervals.withColumns({f: F.lit(0) for f in flags[1:]})
+    fit = {r["term"]: r for r in fit_competing_risks(intervals, ["lights"], ["tmean"]).collect()}
+    assert abs(fit["intercept"]["mean"] - math.log(0.1)) < 3 * fit["intercept"]["sd"]
+    assert abs(fit["lights"]["mean"] - math.log(3)) < 3 * fit["lights"]["sd"]
+    assert abs(fit["tmean"]["mean"]) < 3 * fit["tmean"]["sd"]
+    assert fit["lights"]["intervals_left_out"] == 240
