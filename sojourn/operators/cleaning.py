@@ -40,16 +40,21 @@ def fully_censored(intervals: DataFrame, entity: str = ENTITY) -> DataFrame:
             .select(entity, "rows", "exposure_days"))
 
 
-def audit_terminal_events(clean: DataFrame, entity: str = ENTITY) -> DataFrame:
+def audit_terminal_events(intervals: DataFrame, entity: str = ENTITY) -> DataFrame:
     """Per entity: flags on its last row (``last_fate``) and on all other rows (``prev_fate_sum``).
 
+    Entities without a terminal event, which cleaning drops, are not audited, so
+    the result is the same for a cleaned table and the one it was made from.
+
     The last row is the largest (visit_date, visit_seq); among tied copies the
     one with the largest flag sum counts as last.
     """
     fate = fate_sum()
     key = visit_order_key(F.col("visit_date"), F.col("visit_seq"), F.least(fate, F.lit(9)))
-    return (clean.groupBy(entity)
-            .agg(F.max_by(fate, key).alias("_last"), F.sum(fate).alias("_total"))
+    return (intervals.groupBy(entity)
+            .agg(F.max_by(fate, key).alias("_last"), F.sum(fate).alias("_total"),
+                 F.max(fate == 1).alias("_event"))
+            .where("_event")
             .select(entity,
                     F.col("_last").cast("int").alias("last_fate"),
                     (F.col("_total") - F.col("_last")).cast("bigint").alias("prev_fate_sum")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sojourn.operators.cleaning import (
     audit_failures,
@@ -71,15 +72,9 @@ def clean_chick_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_intervals(spark, data_dir, "chick")
 
 
-def _clean_in_memory(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
-    inputs = StudyInputs.load(spark, data_dir)
-    built = inputs.nest_intervals() if stage == "nest" else inputs.chick_intervals()
-    return drop_fully_censored(built)
-
-
 def nest_terminal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned nest: flags on the last interval and on all earlier intervals."""
-    return audit_terminal_events(_clean_in_memory(spark, data_dir, "nest"))
+    return audit_terminal_events(StudyInputs.load(spark, data_dir).nest_intervals())
 
 
 def nest_audit_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +89,15 @@ def nest_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chick_terminal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal-event audit over the cleaned chick table."""
-    return audit_terminal_events(_clean_in_memory(spark, data_dir, "chick"))
+    return audit_terminal_events(StudyInputs.load(spark, data_dir).chick_intervals())
 
 
 def nest_entity_history(spark: SparkSession, data_dir: str,
                         entity_id: str = DEFAULT_INSPECTED_ENTITY) -> DataFrame:
-    """One nest's cleaned nest-stage intervals in visit order."""
-    return entity_history(_clean_in_memory(spark, data_dir, "nest"), entity_id)
+    """One nest's cleaned nest-stage intervals in visit order.
+
+    Every rule works within one nest, so the log is filtered before anything is built.
+    """
+    inputs = StudyInputs.load(spark, data_dir)
+    own = inputs.with_raw(inputs.raw.where(F.col("nest_id") == entity_id))
+    return entity_history(drop_fully_censored(own.nest_intervals()), entity_id)

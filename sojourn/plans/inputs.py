@@ -10,7 +10,7 @@ from sojourn.operators.cohort import COHORT_COLUMNS, prepare_cohort
 from sojourn.operators.intervals import all_intervals, chick_intervals, nest_intervals, staged_visits
 from sojourn.operators.broods import brood_table
 from sojourn.sources.panels import read_climate, read_treatments
-from sojourn.sources.visits import read_visit_log, typed_visits
+from sojourn.sources.visits import read_visit_csv, read_visit_log, typed_visits
 from sojourn.spec import DEFAULT_SPEC, StudySpec
 
 VISITS, TREATMENTS, CLIMATE = "nest_visits", "site_treatments", "site_climate"
@@ -32,6 +32,7 @@ class StudyInputs:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str,
              spec: StudySpec = DEFAULT_SPEC) -> "StudyInputs":
+        """Inputs from Parquet tables ``<name>.parquet`` in ``data_dir``."""
         return cls(
             raw=read_visit_log(spark, table_path(data_dir, VISITS)),
             treatments=read_treatments(spark, table_path(data_dir, TREATMENTS)),
@@ -39,6 +40,18 @@ class StudyInputs:
             spec=spec,
         )
 
+    @classmethod
+    def load_csv(cls, spark: SparkSession, data_dir: str,
+                 spec: StudySpec = DEFAULT_SPEC) -> "StudyInputs":
+        """Inputs from CSV exports ``<name>.csv`` in ``data_dir``, read by header."""
+        folder = data_dir.rstrip("/")
+        return cls(
+            raw=read_visit_csv(spark, f"{folder}/{VISITS}.csv"),
+            treatments=read_treatments(spark, f"{folder}/{TREATMENTS}.csv", "csv"),
+            climate=read_climate(spark, f"{folder}/{CLIMATE}.csv", "csv"),
+            spec=spec,
+        )
+
     def with_raw(self, raw: DataFrame) -> "StudyInputs":
         return StudyInputs(raw, self.treatments, self.climate, self.spec)
 

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sojourn.sources.csv_files import read_csv
 from sojourn.sources.schemas import CLIMATE_SCHEMA, TREATMENT_SCHEMA
 
 
 def read_panel(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read a panel with a declared schema; CSV panels mark missing values ``NA``."""
-    reader = spark.read.schema(schema)
+    """Read a panel with a declared schema; CSV panels are read by header."""
     if fmt == "csv":
-        reader = reader.option("header", True).option("nullValue", "NA")
-    return reader.format(fmt).load(path)
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_treatments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sojourn.functions.dates import parse_visit_date
+from sojourn.sources.csv_files import read_csv
 from sojourn.sources.schemas import RAW_VISIT_SCHEMA
 
 
@@ -42,33 +42,12 @@ def with_row_id(df: DataFrame) -> DataFrame:
 
 
 def read_visit_csv(spark: SparkSession, path: str, na_text: str = "NA") -> DataFrame:
-    """Read a CSV export where ``na_text`` marks a missing value and a blank field is text.
-
-    Spark's CSV reader turns an empty field into null, so every column is read
-    as text with no null marker at all. In text columns a null (which can only
-    be a blank) becomes ``""`` and the missing marker becomes null; the other
-    columns map the marker and blanks to null and cast to the declared type.
+    """Read a CSV export of the visit log by its headers (see ``csv_files.read_csv``).
 
     CSV has no stable row index, so ``_row_id`` comes from row positions; for
     large logs write the result to Parquet once and build from that copy.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_VISIT_SCHEMA.fields])
-    raw = (spark.read.schema(as_text)
-           .option("header", True)
-           .option("mode", "FAILFAST")
-           .option("nullValue", None)
-           .option("emptyValue", "")
-           .csv(path))
-    typed = {ROW_ID: F.monotonically_increasing_id()}
-    for field in RAW_VISIT_SCHEMA.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            typed[field.name] = (F.when(c.isNull(), F.lit("")).when(c == na_text, F.lit(None))
-                                 .otherwise(c))
-        else:
-            typed[field.name] = (F.when(c.isNull() | (c == na_text) | (c == ""), F.lit(None))
-                                 .otherwise(c).cast(field.dataType))
-    return raw.withColumns(typed)
+    return with_row_id(read_csv(spark, path, RAW_VISIT_SCHEMA, na_text=na_text))
 
 
 def typed_visits(raw: DataFrame) -> DataFrame:
