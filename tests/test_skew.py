@@ -61,7 +61,9 @@ def test_hot_keys_are_split_and_exact(spark):
         clean = drop_fully_censored(nest)
         clean.collect()
         plan = clean._jdf.queryExecution().executedPlan().toString()
-        semi = [line for line in plan.split("\n") if "LeftSemi" in line and "SortMergeJoin" in line]
+        # The join with the study sites is keyed by site; it is not the one that cleaning adds.
+        semi = [line for line in plan.split("\n")
+                if "LeftSemi" in line and "SortMergeJoin" in line and "entity_id" in line]
         assert semi and all("visit_date" in line for line in semi)   # keyed by entity and day
         assert_same_rows(clean, CLEAN_NEST_INTERVAL_TABLE_SQL, folder)
     finally:
