@@ -8,8 +8,10 @@ Documents with similarity 0.75 differ in 16 symbols on average, and in more than
 31 with a probability of about 1 in 100,000.
 
 The index is read without listing all pairs of a bucket. Members are first
-compared with one random member of each bucket, closest first; then only members
-that are still in different components. Links are confirmed on full shingle sets.
+compared with one member of each bucket, its center; then only members that are
+still in different components. The center is the first of the bucket in one of a
+few random orders of all documents, so the buckets of a large group share a few
+centers. Links are confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from sojourn.llm.word_hashes import WordHashes, shingle_set
 CHUNKS, SYMBOLS, SYMBOL_BITS = 16, 4, 16
 MOST_DIFFERENT = CHUNKS * 2 - 1
 LOW_BITS = 0x0001000100010001
+CENTER_ORDERS = 8
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -115,8 +118,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                     .agg(F.min("doc_id").alias("id"), F.first("sig").alias("sig")))
     signatures = classes.select("id", "sig")
     index = _index(signatures)
-    centers = (index.groupBy("key").agg(F.count("*").alias("n"),
-                                        F.min_by("id", F.xxhash64("id", "key")).alias("center"))
+    rank = F.xxhash64("id", F.pmod("key", F.lit(CENTER_ORDERS)))
+    centers = (index.groupBy("key").agg(F.count("*").alias("n"), F.min_by("id", rank).alias("center"))
                .where("n > 1").drop("n"))
     index = saved(index.join(centers, "key"))
     sets = saved(docs.select("doc_id", "text")
@@ -126,30 +129,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     def close(pairs: DataFrame) -> DataFrame:
         of = {c: signatures.select(F.col("id").alias(c), F.col("sig").alias("sig_" + c)) for c in "ab"}
         return (pairs.join(of["a"], "a").join(of["b"], "b")
-                .withColumn("different", _different_symbols(F.col("sig_a"), F.col("sig_b")))
-                .where(F.col("different") <= MOST_DIFFERENT).select("a", "b", "different"))
-
-    def component_of(links: DataFrame) -> DataFrame:
-        return saved(components(links))
-
-    def apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
-        """The pairs whose ends are still in different components."""
-        for c in "ab":
-            pairs = (pairs.join(found.select(F.col("node").alias(c), F.col("component").alias("c" + c)), c, "left")
-                     .withColumn("c" + c, F.coalesce("c" + c, c)))
-        return pairs.where("ca != cb").select("a", "b")
+                .where(_different_symbols(F.col("sig_a"), F.col("sig_b")) <= MOST_DIFFERENT)
+                .select("a", "b"))
 
     stars = saved(close(index.where("id != center").select(
         F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()))
-    ends = stars.select("a", "b", "different", F.explode(F.array("a", "b")).alias("end"))
-    closest = (ends.groupBy("end").agg(F.min(F.struct("different", "a", "b")).alias("p"))
-               .select("p.a", "p.b").distinct())
-    links = _confirmed(closest, sets, percent)
-    rest = apart(stars.join(closest, ["a", "b"], "left_anti"), component_of(links))
-    links = saved(links.unionByName(_confirmed(rest, sets, percent)))
+    found = saved(components(_confirmed(stars, sets, percent)))
 
     # What is left: bucket members outside the component of the bucket's center.
-    found = component_of(links)
     node = found.select(F.col("node").alias("id"), "component")
     placed = (index.join(node, "id", "left").withColumn("component", F.coalesce("component", "id"))
               .join(node.select(F.col("id").alias("center"), F.col("component").alias("main")), "center", "left")
@@ -160,8 +147,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     late = (odd.join(other, "key").where((F.col("ca") != F.col("cb")) & (~F.col("odd") | (F.col("a") < F.col("b"))))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
-    links = links.unionByName(_confirmed(close(late).select("a", "b"), sets, percent))
-    found = component_of(links)
+    late = _confirmed(close(late), sets, percent)
+    found = saved(components(
+        late.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))))
     return (features.join(classes.select("set_id", "id"), "set_id", "left")
             .join(found.select(F.col("node").alias("id"), "component"), "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
