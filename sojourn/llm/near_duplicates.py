@@ -8,10 +8,13 @@ Documents with similarity 0.75 differ in 16 symbols on average, and in more than
 31 with a probability of about 1 in 100,000.
 
 The index is read without listing all pairs of a bucket. Members are first
-compared with one member of each bucket, its center; then only members that are
-still in different components. The center is the first of the bucket in one of a
-few random orders of all documents, so the buckets of a large group share a few
-centers. Links are confirmed on full shingle sets.
+compared with one member of each bucket, its center: the one with the most
+company over all its buckets, which in a group of near copies is the text closest
+to the original. Only members in different components are left to compare. In
+small buckets they are listed. In large ones a pair must have something in common
+that its center lacks, or be so short that the center's shingles suffice, and
+is looked up by that (see ``beyond_center``). Links are confirmed on full shingle
+sets.
 """
 
 from __future__ import annotations
@@ -27,12 +30,12 @@ from pyspark.sql import functions as F
 
 from sojourn.llm.components import components
 from sojourn.llm.scratch import saved
-from sojourn.llm.word_hashes import WordHashes, shingle_set
+from sojourn.llm.word_hashes import MIX, WordHashes, mixed, shingle_set
 
 CHUNKS, SYMBOLS, SYMBOL_BITS = 16, 4, 16
 MOST_DIFFERENT = CHUNKS * 2 - 1
 LOW_BITS = 0x0001000100010001
-CENTER_ORDERS = 8
+LISTED_BUCKET = 16           # buckets up to this size are compared by listing their pairs
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -104,6 +107,45 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  .where(similar("of_a", "of_b")).select("a", "b"))
 
 
+def beyond_center(x: np.ndarray, center: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """What another set must have to be similar to ``x``, given that ``x`` is not similar to ``center``.
+
+    Two similar sets share at least ``percent`` % of either. What they share lies
+    partly outside the center: then the least of these shingles is among the first
+    of both sets' shingles outside it. Or all of it lies inside: then the other
+    set has one of a few sizes, because ``x`` has too little of the center for a
+    larger one. Returns those shingles, those sizes, and the size of ``x`` if all
+    it shares can lie inside.
+    """
+    outside = np.setdiff1d(x, center, assume_unique=True)
+    inside, least = len(x) - len(outside), -(-percent * len(x) // 100)
+    first = outside[:len(outside) - max(1, least - inside) + 1]
+    sizes = np.arange(least, inside * (100 + percent) // percent - len(x) + 1)
+    return first, sizes, np.array([len(x)] if inside >= least else [], np.int64)
+
+
+def _looked_up(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` (id, center, component, main) that their center does not rule out."""
+    @F.pandas_udf("shingles array<long>, asked array<long>, given array<long>")
+    def keys(center: pd.Series, x: pd.Series, of_center: pd.Series) -> pd.DataFrame:
+        rows = []
+        for c, one, other in zip(center, x, of_center, strict=True):
+            salt = mixed(np.array([c], np.int64).view(np.uint64) * MIX)
+            first, *sizes = beyond_center(one.view(np.uint64), other.view(np.uint64), percent)
+            rows.append([mixed(first ^ salt).view(np.int64),
+                         *[mixed(n.astype(np.uint64) * MIX + salt).view(np.int64) for n in sizes]])
+        return pd.DataFrame(rows, columns=["shingles", "asked", "given"])
+
+    of = {c: sets.select(F.col("id").alias(c), F.col("shingles").alias("of_" + c)) for c in ("id", "center")}
+    keyed = saved(members.join(of["id"], "id").join(of["center"], "center")
+                  .select("id", "component", "main", keys("center", "of_id", "of_center").alias("k")))
+    asks = keyed.where("component != main").select(
+        F.col("id").alias("a"), F.col("component").alias("ca"), F.explode(F.concat("k.shingles", "k.asked")).alias("k"))
+    gives = keyed.select(
+        F.col("id").alias("b"), F.col("component").alias("cb"), F.explode(F.concat("k.shingles", "k.given")).alias("k"))
+    return asks.join(gives, "k").where("ca != cb").select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Component of each document of ``docs`` (doc_id, text) under shingle similarity.
 
@@ -118,9 +160,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                     .agg(F.min("doc_id").alias("id"), F.first("sig").alias("sig")))
     signatures = classes.select("id", "sig")
     index = _index(signatures)
-    rank = F.xxhash64("id", F.pmod("key", F.lit(CENTER_ORDERS)))
-    centers = (index.groupBy("key").agg(F.count("*").alias("n"), F.min_by("id", rank).alias("center"))
-               .where("n > 1").drop("n"))
+    index = saved(index.join(index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+    company = index.groupBy("id").agg(F.sum("n").alias("company"))
+    centers = index.join(company, "id").groupBy("key").agg(
+        F.max(F.struct("company", "id")).alias("most")).select("key", F.col("most.id").alias("center"))
     index = saved(index.join(centers, "key"))
     sets = saved(docs.select("doc_id", "text")
                  .join(index.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -141,10 +184,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     placed = (index.join(node, "id", "left").withColumn("component", F.coalesce("component", "id"))
               .join(node.select(F.col("id").alias("center"), F.col("component").alias("main")), "center", "left")
               .withColumn("main", F.coalesce("main", "center")))
-    odd = placed.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("ca"))
-    other = placed.select("key", F.col("id").alias("b"), F.col("component").alias("cb"),
-                          (F.col("component") != F.col("main")).alias("odd"))
-    late = (odd.join(other, "key").where((F.col("ca") != F.col("cb")) & (~F.col("odd") | (F.col("a") < F.col("b"))))
+    placed = saved(placed.join(placed.where("component != main").select("key").distinct(), "key", "left_semi"))
+    listed = placed.where(F.col("n") <= LISTED_BUCKET)
+    odd = listed.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("ca"))
+    other = listed.select("key", F.col("id").alias("b"), F.col("component").alias("cb"))
+    members = (placed.where((F.col("n") > LISTED_BUCKET) & (F.col("id") != F.col("center")))
+               .select("id", "center", "component", "main").distinct())
+    late = (odd.join(other, "key").where("ca != cb").select("a", "b")
+            .unionByName(_looked_up(members, sets, percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
     late = _confirmed(close(late), sets, percent)
