@@ -8,12 +8,12 @@ Documents with similarity 0.75 differ in 16 symbols on average, and in more than
 31 with a probability of about 1 in 100,000.
 
 The index is read without listing all pairs of a bucket. Members are first
-compared with one member of each bucket, its center: the one with the most
-company over all its buckets, which in a group of near copies is the text closest
-to the original. Only members in different components are left to compare. In
-small buckets they are listed. In large ones a pair must have something in common
-that its center lacks, or be so short that the center's shingles suffice, and
-is looked up by that (see ``beyond_center``). Links are confirmed on full shingle
+compared with one document for each bucket, its center. It is chosen for the company
+it has in its buckets, so in a group of near copies it is the text closest to the
+original. Only members in different components are left to compare. In
+small buckets they are listed. In large ones a pair must share a shingle that is
+not common around the center, or be so short that common ones suffice, and is
+looked up by that (see ``beyond_common``). Links are confirmed on full shingle
 sets.
 """
 
@@ -36,6 +36,7 @@ CHUNKS, SYMBOLS, SYMBOL_BITS = 16, 4, 16
 MOST_DIFFERENT = CHUNKS * 2 - 1
 LOW_BITS = 0x0001000100010001
 LISTED_BUCKET = 16           # buckets up to this size are compared by listing their pairs
+COMMON_SHARE = 8             # a shingle is common around a center if one in so many members has it
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -107,17 +108,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  .where(similar("of_a", "of_b")).select("a", "b"))
 
 
-def beyond_center(x: np.ndarray, center: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """What another set must have to be similar to ``x``, given that ``x`` is not similar to ``center``.
+def beyond_common(x: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """What a set similar to ``x`` must have, given any set of ``common`` shingles.
 
-    Two similar sets share at least ``percent`` % of either. What they share lies
-    partly outside the center: then the least of these shingles is among the first
-    of both sets' shingles outside it. Or all of it lies inside: then the other
-    set has one of a few sizes, because ``x`` has too little of the center for a
-    larger one. Returns those shingles, those sizes, and the size of ``x`` if all
-    it shares can lie inside.
+    Two similar sets share at least ``percent`` % of either. If a part of that is
+    not common, its least shingle is among the first of both sets' uncommon ones.
+    If all of it is common, the other set has one of a few sizes, as ``x`` has too
+    few common shingles for a larger one. Returns those shingles, those sizes, and
+    the size of ``x`` if all it shares can be common.
     """
-    outside = np.setdiff1d(x, center, assume_unique=True)
+    outside = np.setdiff1d(x, common, assume_unique=True)
     inside, least = len(x) - len(outside), -(-percent * len(x) // 100)
     first = outside[:len(outside) - max(1, least - inside) + 1]
     sizes = np.arange(least, inside * (100 + percent) // percent - len(x) + 1)
@@ -125,20 +125,26 @@ def beyond_center(x: np.ndarray, center: np.ndarray, percent: int) -> tuple[np.n
 
 
 def _looked_up(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``members`` (id, center, component, main) that their center does not rule out."""
+    """Pairs (a, b) of ``members`` (id, center, component, main) that could still be similar."""
     @F.pandas_udf("shingles array<long>, asked array<long>, given array<long>")
-    def keys(center: pd.Series, x: pd.Series, of_center: pd.Series) -> pd.DataFrame:
+    def keys(center: pd.Series, x: pd.Series, common: pd.Series) -> pd.DataFrame:
         rows = []
-        for c, one, other in zip(center, x, of_center, strict=True):
+        for c, one, other in zip(center, x, common, strict=True):
             salt = mixed(np.array([c], np.int64).view(np.uint64) * MIX)
-            first, *sizes = beyond_center(one.view(np.uint64), other.view(np.uint64), percent)
+            first, *sizes = beyond_common(one.view(np.uint64), other.view(np.uint64), percent)
             rows.append([mixed(first ^ salt).view(np.int64),
                          *[mixed(n.astype(np.uint64) * MIX + salt).view(np.int64) for n in sizes]])
         return pd.DataFrame(rows, columns=["shingles", "asked", "given"])
 
-    of = {c: sets.select(F.col("id").alias(c), F.col("shingles").alias("of_" + c)) for c in ("id", "center")}
-    keyed = saved(members.join(of["id"], "id").join(of["center"], "center")
-                  .select("id", "component", "main", keys("center", "of_id", "of_center").alias("k")))
+    placed = members.join(sets, "id")
+    sizes = members.groupBy("center").agg(F.count("*").alias("members"))
+    # At most COMMON_SHARE times the mean size of the members' sets for each center.
+    common = (placed.select("center", F.explode("shingles").alias("s")).groupBy("center", "s")
+              .agg(F.count("*").alias("n")).join(sizes, "center").where(F.col("n") * COMMON_SHARE >= F.col("members"))
+              .groupBy("center").agg(F.sort_array(F.collect_list("s")).alias("common")))
+    keyed = saved(placed.join(common, "center", "left").select(
+        "id", "component", "main",
+        keys("center", "shingles", F.coalesce("common", F.array().cast("array<long>"))).alias("k")))
     asks = keyed.where("component != main").select(
         F.col("id").alias("a"), F.col("component").alias("ca"), F.explode(F.concat("k.shingles", "k.asked")).alias("k"))
     gives = keyed.select(
@@ -164,7 +170,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     company = index.groupBy("id").agg(F.sum("n").alias("company"))
     centers = index.join(company, "id").groupBy("key").agg(
         F.max(F.struct("company", "id")).alias("most")).select("key", F.col("most.id").alias("center"))
-    index = saved(index.join(centers, "key"))
+    # Members that lost the same original shingle may share a bucket without the original:
+    # each bucket takes the center that most of its members meet most often.
+    usual = index.join(centers, "key").groupBy("id").agg(F.mode("center", True).alias("usual"))
+    votes = index.join(usual, "id").groupBy("key", "usual").agg(F.count("*").alias("votes"))
+    centers = votes.groupBy("key").agg(F.max(F.struct("votes", "usual")).alias("most"))
+    index = saved(index.join(centers.select("key", F.col("most.usual").alias("center")), "key"))
     sets = saved(docs.select("doc_id", "text")
                  .join(index.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                  .mapInPandas(_sets, "id long, shingles array<long>"))
