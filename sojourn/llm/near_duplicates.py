@@ -35,8 +35,9 @@ from sojourn.llm.word_hashes import MIX, WordHashes, mixed, shingle_set
 CHUNKS, SYMBOLS, SYMBOL_BITS = 16, 4, 16
 MOST_DIFFERENT = CHUNKS * 2 - 1
 LOW_BITS = 0x0001000100010001
-LISTED_BUCKET = 16           # buckets up to this size are compared by listing their pairs
-COMMON_SHARE = 8             # a shingle is common around a center if one in so many members has it
+LISTED_BUCKET = 4            # buckets up to this size are compared by listing their pairs
+COMMON_SHARE = 32            # a shingle is common around a center if one in so many members has it,
+LEAST_COMMON = 8             # and at least so many
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -140,7 +141,8 @@ def _looked_up(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = members.groupBy("center").agg(F.count("*").alias("members"))
     # At most COMMON_SHARE times the mean size of the members' sets for each center.
     common = (placed.select("center", F.explode("shingles").alias("s")).groupBy("center", "s")
-              .agg(F.count("*").alias("n")).join(sizes, "center").where(F.col("n") * COMMON_SHARE >= F.col("members"))
+              .agg(F.count("*").alias("n")).join(sizes, "center")
+              .where((F.col("n") >= LEAST_COMMON) & (F.col("n") * COMMON_SHARE >= F.col("members")))
               .groupBy("center").agg(F.sort_array(F.collect_list("s")).alias("common")))
     keyed = saved(placed.join(common, "center", "left").select(
         "id", "component", "main",
