@@ -1,11 +1,10 @@
-"""Removal of passages that repeat across documents, by content-defined line chunks.
+"""Removal of passages that repeat across documents, by content-defined runs of lines.
 
-Lines are grouped into chunks whose boundaries a rolling hash over neighbouring
-line hashes decides, so a passage is cut alike wherever it stands. The leading
-and trailing parts of every chunk count as well, which covers the passage's
-edges. A part found in several documents is compared byte for byte; its first
-document keeps it, and other documents lose the run of lines that such parts
-cover, if the run is long enough to be a passage.
+A passage is a run of lines that is long enough. From every line on, the shortest
+such run is taken, and up to every line as well. These runs depend on nothing but
+their own lines, so two documents that share a passage share all runs inside it,
+whatever stands around it, and the runs cover the passage from its first line to
+its last. The first document with a run keeps it; the others lose its lines.
 
 Copies of a whole document also repeat its passages. They are told apart by a
 bottom-k sketch of the words: documents whose sketches agree are left whole, for
@@ -14,51 +13,48 @@ near-duplicate detection to decide on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.scratch import saved
 from sojourn.llm.text import let, words
 
 SKETCH_SIZE = 32
-MAX_CHUNK_LINES = 16
-
-
-def _chunk_parts(lines: Column) -> Column:
-    """(first, last, hash) of the leading and trailing parts of each chunk of ``lines``."""
-    def ends_chunk(h: Column, i: Column) -> Column:
-        return (F.get(h, i + 1).isNull()
-                | (F.pmod(F.get(h, i) * 31 + F.get(h, i + 1), F.lit(2)) == 0))
-
-    hashes = F.transform(lines, lambda line: F.shiftrightunsigned(F.xxhash64(line), 8))
-    natural = let(hashes, lambda h: F.transform(h, lambda _, i: ends_chunk(h, i)))
-    # A long stretch without a boundary (one line repeated) is cut into single lines.
-    bounded = let(natural, lambda b: F.transform(b, lambda x, i: x | ~F.exists(
-        F.slice(b, F.greatest(i - (MAX_CHUNK_LINES - 2), F.lit(1)), F.lit(MAX_CHUNK_LINES)),
-        lambda y: y)))
-    ends = let(bounded, lambda b: F.filter(F.transform(b, lambda x, i: F.when(x, i)),
-                                           lambda i: i.isNotNull()))
-
-    def parts(first: Column, last: Column) -> Column:
-        leading = F.transform(F.sequence(first, last),
-                              lambda k: F.struct(first.alias("first"), k.alias("last")))
-        trailing = F.transform(F.sequence(first, last),
-                               lambda k: F.struct(k.alias("first"), last.alias("last")))
-        return F.array_distinct(F.concat(leading, trailing))
-
-    spans = let(ends, lambda e: F.flatten(F.transform(
-        e, lambda last, n: parts(F.coalesce(F.get(e, n - 1) + 1, F.lit(0)), last))))
-    return F.transform(spans, lambda s: let(_lines_text(lines, s), lambda t: F.struct(
-        s["first"].alias("first"), s["last"].alias("last"), F.xxhash64(t).alias("hash"),
-        F.length(t).alias("chars"))))
 
 
 def _lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _lines_text(lines: Column, span: Column) -> Column:
-    return F.array_join(F.slice(lines, span["first"] + 1, span["last"] - span["first"] + 1), "\n")
+def _run_text(lines: Column, run: Column) -> Column:
+    """The lines from ``run.first`` to ``run.last`` without empty ones."""
+    return F.array_join(F.filter(F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1),
+                                 lambda x: x != ""), "\n")
+
+
+def _shortest_runs(lines: Column, min_chars: int) -> Column:
+    """(first, last, hash) of the shortest runs of ``min_chars`` characters from and up to each line.
+
+    Empty lines are passed over. Line feeds between lines count as characters.
+    """
+    # One match for each line that has enough text from its start on; matches overlap.
+    pattern = rf"(?<![^\n])(?=((?s:.){{{min_chars}}}[^\n]*))"
+    filled = F.filter(F.transform(lines, lambda x, i: F.when(x != "", i)), lambda i: i.isNotNull())
+    found = F.regexp_extract_all(F.array_join(F.filter(lines, lambda x: x != ""), "\n"),
+                                 F.lit(pattern), F.lit(1))
+    ends = F.transform(found, lambda t, i: i + F.length(t) - F.length(F.translate(t, "\n", "")))
+
+    def from_line(at: Column, ends: Column, i: Column) -> Column:
+        # Up to the line where the next line's own run is long enough, this start is the latest.
+        last = F.greatest(F.get(ends, i), F.coalesce(F.get(ends, i + 1), F.size(at)) - 1)
+        return F.transform(F.sequence(F.get(ends, i), last), lambda j: F.struct(
+            F.get(at, i).alias("first"), F.get(at, j).alias("last")))
+
+    runs = let(filled, lambda at: let(ends, lambda e: F.flatten(
+        F.transform(e, lambda _, i: from_line(at, e, i)))))
+    return F.transform(runs, lambda r: F.struct(
+        r["first"].alias("first"), r["last"].alias("last"),
+        F.xxhash64(_run_text(lines, r)).alias("hash")))
 
 
 def word_sketch(text: Column) -> Column:
@@ -71,45 +67,34 @@ def repeated_lines(docs: DataFrame, min_chars: int = 160) -> DataFrame:
     """Lines to take out: doc_id and the line numbers (from 0) covered by repeated passages.
 
     A passage is a run of consecutive lines with at least ``min_chars``
-    characters, all covered by chunk parts that an earlier document (by doc_id)
-    contains too.
+    characters that an earlier document (by doc_id) contains too.
     """
-    parts = saved(docs.select("doc_id", F.inline(let(_lines_of(F.col("text")), _chunk_parts)))
-                  .where("chars > 0"))
-    common = (parts.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    runs = saved(docs.select("doc_id", F.inline(let(
+        _lines_of(F.col("text")), lambda lines: _shortest_runs(lines, min_chars)))))
+    common = (runs.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a < b").select("hash"))
-    # Texts are read only for documents that repeated hashes could cover a passage of.
-    suspects = saved(parts.join(common, "hash", "left_semi").groupBy("doc_id")
-                     .agg(F.collect_list(F.struct("first", "last", "hash")).alias("spans"),
-                          F.sum("chars").alias("chars"))
-                     .where(F.col("chars") >= min_chars).drop("chars"))
+    # Texts are read again only for documents with repeated hashes, to compare by a safe digest.
+    suspects = (runs.join(common, "hash", "left_semi").groupBy("doc_id")
+                .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
 
-    def with_text(lines: Column) -> Column:
-        return F.transform("spans", lambda s: F.struct(
-            s["first"].alias("first"), s["hash"].alias("hash"),
-            _lines_text(lines, s).alias("part")))
+    def with_digest(lines: Column) -> Column:
+        return F.transform("runs", lambda r: F.struct(
+            r["first"].alias("first"), r["last"].alias("last"),
+            F.unhex(F.sha2(_run_text(lines, r), 256)).alias("digest")))
 
     found = saved(docs.select("doc_id", "text").join(suspects, "doc_id")
                   .withColumn("sketch", F.explode(F.array(word_sketch(F.col("text")))))
-                  .select("doc_id", "sketch", F.inline(let(_lines_of(F.col("text")), with_text))))
-    owners = (found.groupBy("hash", "part")
+                  .select("doc_id", "sketch", F.inline(let(_lines_of(F.col("text")), with_digest))))
+    owners = (found.groupBy("digest")
               .agg(F.min(F.struct("doc_id", "sketch")).alias("owner"),
                    F.max("doc_id").alias("latest"))
               .where("owner.doc_id < latest").drop("latest"))
     same_words = (2 * F.size(F.array_intersect("sketch", "owner.sketch"))
                   >= F.greatest(F.lit(1), F.least(F.size("sketch"), F.size("owner.sketch"))))
-    copied = (found.join(owners, ["hash", "part"])
+    copied = (found.join(owners, "digest")
               .where((F.col("doc_id") != F.col("owner.doc_id")) & ~same_words))
-    covered = (copied.select("doc_id", "first", F.posexplode(F.split("part", "\n")).alias("at", "t"))
-               .select("doc_id", (F.col("first") + F.col("at")).alias("line"),
-                       F.length("t").alias("n")).distinct())
-    # Consecutive lines share the difference between line number and rank.
-    ranked = covered.withColumn("run", F.col("line") - F.row_number().over(
-        Window.partitionBy("doc_id").orderBy("line")))
-    return (ranked.groupBy("doc_id", "run")
-            .agg(F.sum("n").alias("n"), F.collect_list("line").alias("lines"))
-            .where(F.col("n") >= min_chars)
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("lines")))
+    return (copied.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
+            .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
 def remove_repeated_passages(docs: DataFrame, min_chars: int = 160) -> DataFrame:

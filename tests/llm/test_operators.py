@@ -162,6 +162,18 @@ def test_repeated_passages_stay_in_one_document(spark):
     assert all(got[i].text == t for i, t in enumerate(texts) if i > 4)
 
 
+def test_short_passages_are_found_between_any_lines(spark):
+    # Two long lines alone and together, and five short lines that make a passage only together.
+    one, two = (prose(70 + i, 60).replace("\n", " ") for i in range(2))
+    passages = [one, f"{two}\n{one[::-1]}", prose(7, 50)]
+    around = [(prose(200 + i, 300 + i), prose(300 + i, 300)) for i in range(60)]
+    texts = [f"{a}\n{passages[i % 3]}\n{b}" for i, (a, b) in enumerate(around)]
+    got = {r.doc_id: r for r in remove_repeated_passages(frame(spark, texts)).collect()}
+    for i, (a, b) in enumerate(around):
+        assert got[i].text == (texts[i] if i < 3 else f"{a}\n{b}")
+        assert got[i].n_removed_lines == (0 if i < 3 else (1, 2, 5)[i % 3])
+
+
 def test_chats_are_read_back_from_their_windows(spark):
     # Made-up turns; some hold the template's own control strings.
     turns = [(1, 0, "system", "Be brief."), *[(1, i, "user" if i % 2 else "assistant", f"<|im_end|>{i} " * (i * 7))
