@@ -6,20 +6,23 @@ their own lines, so two documents that share a passage share all runs inside it,
 whatever stands around it, and the runs cover the passage from its first line to
 its last. The first document with a run keeps it; the others lose its lines.
 
-Copies of a whole document also repeat its passages. They are told apart by a
-bottom-k sketch of the words: documents whose sketches agree are left whole, for
-near-duplicate detection to decide on.
+Near copies of a whole document also repeat its passages. A document whose set of
+five-word shingles is at least 75 % alike to that of the passage's first document
+keeps the passage, since near-duplicate detection removes one of the two.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.scratch import saved
 from sojourn.llm.text import let, words
 
-SKETCH_SIZE = 32
+SHINGLE = 5
+NEAR_COPY_PERCENT = 75
 
 
 def _lines_of(text: Column) -> Column:
@@ -57,17 +60,42 @@ def _shortest_runs(lines: Column, min_chars: int) -> Column:
         F.xxhash64(_run_text(lines, r)).alias("hash")))
 
 
-def word_sketch(text: Column) -> Column:
-    """The smallest hashes of the distinct words of ``text``."""
-    return F.slice(F.sort_array(F.array_distinct(
-        F.transform(words(text), lambda w: F.xxhash64(w)))), 1, SKETCH_SIZE)
+def shingle_set(text: Column) -> Column:
+    """Hashes of the distinct five-word shingles of ``text``, A-Z lower-cased.
+
+    Shorter texts have one shingle of all their words; texts without words none.
+    """
+    lower = F.translate(text, ascii_uppercase, ascii_lowercase)
+    hashes = F.transform(words(lower), lambda w: F.xxhash64(w))
+    return let(hashes, lambda h: F.array_distinct(F.slice(
+        F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, SHINGLE)])),
+        F.lit(1), F.greatest(F.size(h) - (SHINGLE - 1), F.least(F.size(h), F.lit(1))))))
+
+
+def _near_copies(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (doc_id, owner) of documents whose full shingle sets are alike."""
+    involved = pairs.select(F.explode(F.array("doc_id", "owner")).alias("doc_id")).distinct()
+    sets = saved(docs.join(involved, "doc_id", "left_semi")
+                 .select("doc_id", shingle_set(F.col("text")).alias("shingles")))
+    sizes = sets.select("doc_id", F.size("shingles").alias("n"))
+    # Sets of too different size cannot be alike.
+    close = (pairs.join(sizes, "doc_id")
+             .join(sizes.select(F.col("doc_id").alias("owner"), F.col("n").alias("m")), "owner")
+             .where(100 * F.least("n", "m") >= NEAR_COPY_PERCENT * F.greatest("n", "m"))
+             .select("doc_id", "owner"))
+    both = F.size(F.array_intersect("shingles", "owned"))
+    return (close.join(sets, "doc_id")
+            .join(sets.select(F.col("doc_id").alias("owner"), F.col("shingles").alias("owned")), "owner")
+            .where(100 * both >= NEAR_COPY_PERCENT * (F.size("shingles") + F.size("owned") - both))
+            .select("doc_id", "owner"))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 160) -> DataFrame:
     """Lines to take out: doc_id and the line numbers (from 0) covered by repeated passages.
 
     A passage is a run of consecutive lines with at least ``min_chars``
-    characters that an earlier document (by doc_id) contains too.
+    characters that an earlier document (by doc_id) contains too. Near copies of
+    the first document with a passage keep it.
     """
     runs = saved(docs.select("doc_id", F.inline(let(
         _lines_of(F.col("text")), lambda lines: _shortest_runs(lines, min_chars)))))
@@ -83,16 +111,14 @@ def repeated_lines(docs: DataFrame, min_chars: int = 160) -> DataFrame:
             F.unhex(F.sha2(_run_text(lines, r), 256)).alias("digest")))
 
     found = saved(docs.select("doc_id", "text").join(suspects, "doc_id")
-                  .withColumn("sketch", F.explode(F.array(word_sketch(F.col("text")))))
-                  .select("doc_id", "sketch", F.inline(let(_lines_of(F.col("text")), with_digest))))
-    owners = (found.groupBy("digest")
-              .agg(F.min(F.struct("doc_id", "sketch")).alias("owner"),
-                   F.max("doc_id").alias("latest"))
-              .where("owner.doc_id < latest").drop("latest"))
-    same_words = (2 * F.size(F.array_intersect("sketch", "owner.sketch"))
-                  >= F.greatest(F.lit(1), F.least(F.size("sketch"), F.size("owner.sketch"))))
-    copied = (found.join(owners, "digest")
-              .where((F.col("doc_id") != F.col("owner.doc_id")) & ~same_words))
+                  .select("doc_id", F.inline(let(_lines_of(F.col("text")), with_digest))))
+    owners = (found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
+              .where("owner < latest").drop("latest"))
+    repeated = saved(found.join(owners, "digest").where("doc_id != owner")
+                     .groupBy("doc_id", "owner").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
+    copied = (repeated.join(_near_copies(docs, repeated.select("doc_id", "owner")),
+                            ["doc_id", "owner"], "left_anti")
+              .select("doc_id", F.inline("runs")))
     return (copied.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 

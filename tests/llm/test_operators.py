@@ -174,6 +174,14 @@ def test_short_passages_are_found_between_any_lines(spark):
         assert got[i].n_removed_lines == (0 if i < 3 else (1, 2, 5)[i % 3])
 
 
+def test_only_near_copies_keep_a_repeated_passage(spark):
+    passage = prose(7, 100)
+    texts = [passage + "\n" + prose(400 + i, 60) for i in range(4)]
+    texts += [texts[0] + "\nand five more words here", texts[0].replace("\n", " \n", 2)]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(frame(spark, texts)).collect()}
+    assert got == {i: prose(400 + i, 60) if 0 < i < 4 else t for i, t in enumerate(texts)}
+
+
 def test_chats_are_read_back_from_their_windows(spark):
     # Made-up turns; some hold the template's own control strings.
     turns = [(1, 0, "system", "Be brief."), *[(1, i, "user" if i % 2 else "assistant", f"<|im_end|>{i} " * (i * 7))
