@@ -4,7 +4,9 @@ A small network predicts every word from the words around it. A document's score
 is its masked pseudo-likelihood: the sum of the log-probabilities of its words,
 each given its neighbours. Fluent text scores high, and shuffled words low.
 
-Word counts over the whole corpus give the vocabulary. Every task trains a copy
+Word counts over the whole corpus give the vocabulary. Words outside it share
+places in the network; each gets its place's probability times its own share of
+the place's words in the corpus. Every task trains a copy
 of the network on its share of the documents, and the copies are averaged, a
 round at a time.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -113,8 +116,14 @@ def learn(net: dict, ids: np.ndarray, rate: float, batch: int = 256) -> None:
             net["sides"][k] -= step * (back * seen).sum(axis=0)
 
 
-def vocabulary(docs: DataFrame) -> dict[str, int]:
-    """The most frequent words of all ``docs``, numbered by frequency (at most VOCABULARY)."""
+class Vocabulary(NamedTuple):
+    numbers: dict[str, int]     # the most frequent words (at most VOCABULARY), numbered by frequency
+    rare: DataFrame             # word and n, its count, for all others
+    totals: dict[int, int]      # count of all words in each rare place
+
+
+def vocabulary(docs: DataFrame) -> Vocabulary:
+    """The words of all ``docs``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen = Counter()
@@ -122,13 +131,23 @@ def vocabulary(docs: DataFrame) -> dict[str, int]:
                 seen.update((text or "").lower().split())
             yield pd.DataFrame({"word": seen.keys(), "n": seen.values()})
 
-    counts = (docs.select("text").mapInPandas(count, "word string, n long")
-              .groupBy("word").agg(F.sum("n").alias("n")))
+    counts = saved(docs.select("text").mapInPandas(count, "word string, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n")))
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    return {r["word"]: i for i, r in enumerate(top)}
+    numbers = {r["word"]: i for i, r in enumerate(top)}
+    known = docs.sparkSession.sparkContext.broadcast(numbers)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(known.value)
+        for batch in batches:
+            yield batch.assign(place=[encoder[w] for w in batch["word"]]).query(f"place >= {VOCABULARY}")
+
+    rare = saved(counts.mapInPandas(place, "word string, n long, place int"))
+    totals = {r["place"]: r["n"] for r in rare.groupBy("place").agg(F.sum("n").alias("n")).collect()}
+    return Vocabulary(numbers, rare.select("word", "n"), totals)
 
 
-def train(docs: DataFrame, numbers: dict[str, int], rounds: int = 2, share: int = 16,
+def train(docs: DataFrame, words: Vocabulary, rounds: int = 2, share: int = 1,
           rate: float = 0.1) -> np.ndarray:
     """Network learned from every ``share``-th document by hash, as packed values.
 
@@ -137,7 +156,7 @@ def train(docs: DataFrame, numbers: dict[str, int], rounds: int = 2, share: int
     """
     spark = docs.sparkSession
     sample = saved(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text"))
-    encoder = spark.sparkContext.broadcast(numbers)
+    encoder = spark.sparkContext.broadcast(words.numbers)
     values = packed(starting_network())
     for _ in range(rounds):
         start = spark.sparkContext.broadcast(values)
@@ -169,21 +188,36 @@ def train(docs: DataFrame, numbers: dict[str, int], rounds: int = 2, share: int
     return values
 
 
-def score_documents(docs: DataFrame, numbers: dict[str, int], values: np.ndarray) -> DataFrame:
+def score_documents(docs: DataFrame, words: Vocabulary, values: np.ndarray) -> DataFrame:
     """doc_id, n_tokens, log_likelihood (the sum over all words) and mean_log_likelihood.
 
-    Texts without words have 0 tokens, a likelihood of 0 and a null mean.
+    Texts without words have 0 tokens, a likelihood of 0 and a null mean. Words
+    that the vocabulary's documents lack count as seen once.
     """
-    model = docs.sparkSession.sparkContext.broadcast((numbers, values))
+    model = docs.sparkSession.sparkContext.broadcast((words.numbers, words.totals, values))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, net = Encoder(model.value[0]).encode, unpacked(model.value[1])
+        numbers, totals, packed_values = model.value
+        encoder, net = Encoder(numbers), unpacked(packed_values)
+        of_place = np.log1p([totals.get(VOCABULARY + i, 0) for i in range(RARE)])
         for batch in batches:
-            found = [encode(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in found],
-                                "log_likelihood": [float(word_scores(net, x).sum()) for x in found]})
-
-    scored = docs.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_tokens long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood",
-                             F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+            rows = []
+            for text in batch["text"]:
+                ids = encoder.encode(text)
+                places = ids[ids >= VOCABULARY] - VOCABULARY
+                rare = Counter(w for w in (text or "").lower().split() if w not in numbers) if len(places) else {}
+                rows.append((len(ids), float(word_scores(net, ids).sum() - of_place[places].sum()),
+                             [{"word": w, "times": n} for w, n in rare.items()]))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [r[0] for r in rows],
+                                "score": [r[1] for r in rows], "rare": [r[2] for r in rows]})
+
+    scored = saved(docs.select("doc_id", "text").mapInPandas(
+        score, "doc_id long, n_tokens long, score double, rare array<struct<word string, times long>>")
+        .withColumn("row", F.monotonically_increasing_id()))
+    counts = (scored.select("row", F.inline("rare")).join(words.rare.where("n > 1"), "word")
+              .groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("counts")))
+    return (scored.join(counts, "row", "left")
+            .withColumn("log_likelihood", F.col("score") + F.coalesce("counts", F.lit(0.0)))
+            .select("doc_id", "n_tokens", "log_likelihood",
+                    F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))
+                    .alias("mean_log_likelihood")))

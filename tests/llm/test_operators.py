@@ -13,7 +13,7 @@ from sojourn.llm.chat_windows import chat_windows, read_back
 from sojourn.llm.language_mixture import identify_languages, learn_languages
 from sojourn.llm.license_scan import TEMPLATES, scan_licenses
 from sojourn.llm.line_chunks import remove_repeated_passages
-from sojourn.llm.masked_lm import score_documents, train, vocabulary
+from sojourn.llm.masked_lm import packed, score_documents, starting_network, train, vocabulary
 from sojourn.llm.near_duplicates import near_duplicates
 from sojourn.llm.page_text import content_blocks, extract_main_text
 from sojourn.llm.quality_rules import fit_ranges, judge, measure
@@ -128,6 +128,29 @@ def test_fluent_text_scores_above_shuffled_text(spark):
     assert (got[2].n_tokens, got[2].log_likelihood, got[2].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_prose_scores_above_random_strings(spark):
+    draw = random.Random(2)
+
+    def plain():
+        return " ".join(f"word{draw.randrange(300)}" for _ in range(150))
+
+    def strings():
+        return " ".join(f"z{draw.randrange(10**6, 10**7)}" for _ in range(200))
+
+    docs = spark.createDataFrame([(i, strings() if i % 2 else plain()) for i in range(80)],
+                                 "doc_id long, text string")
+    words = vocabulary(docs)
+    tests = spark.createDataFrame([(0, plain()), (1, strings())], "doc_id long, text string")
+    got = {r.doc_id: r.mean_log_likelihood for r in score_documents(tests, words, train(docs, words)).collect()}
+    assert got[0] > got[1]
+
+
+def test_network_learns_from_a_single_document(spark):
+    for i in range(3):
+        docs = spark.createDataFrame([(i, prose(i, 50))], "doc_id long, text string")
+        assert (train(docs, vocabulary(docs)) != packed(starting_network())).any()
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>x("</p>")</script></head><body>
 <header><a href=/>Home</a></header><nav><ul><li>One<li>Two</ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>Title</h1><p>First &amp; longest <b>part</b>, with a comma,
