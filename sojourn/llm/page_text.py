@@ -3,8 +3,11 @@
 Every text node belongs to the path of tags from the root to it. Main text puts
 much text and punctuation on few paths; menus and footers put little text on
 each of many nodes. Per path, text length and punctuation per node are summed,
-smoothed in page order, multiplied and held against a threshold. The best path
-marks the content element, whose blocks make up the text.
+smoothed in page order, multiplied and held against a threshold. The element
+around all text above it is the content element, whose blocks make up the text.
+
+Names such as "sidebar" in a class or id speak against an element only if the
+page has main text outside it, since wrappers of the article carry them as well.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BLOCKS = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr main nav ol p pre section table ul".split())
+LEAST_MAIN = 0.1            # share of the main text that must stand outside elements with such names
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 NAME_PARTS = re.compile(r"[A-Za-z]+")
 
@@ -46,6 +50,7 @@ class _Blocks(HTMLParser):
         self.stack: list[tuple[str, int]] = []      # open elements: tag, number
         self.left_out = 0                           # depth of the outermost left-out element, or 0
         self.count = 0
+        self.named: set[tuple[str, int]] = set()    # elements with a name from NAMES
         self.blocks: list[tuple[tuple[tuple[str, int], ...], str]] = []
         self.parts: list[str] = []
         self.around: tuple[tuple[str, int], ...] = ()
@@ -90,6 +95,10 @@ class _Blocks(HTMLParser):
         self.stack.append((tag, self.count))
         if not self.left_out and self.is_boilerplate(tag, dict(attrs)):
             self.left_out = len(self.stack)
+        names = f"{dict(attrs).get('class') or ''} {dict(attrs).get('id') or ''}"
+        if (tag not in ("html", "body", "article", "main", "header")
+                and any(part.lower() in NAMES for part in NAME_PARTS.findall(names))):
+            self.named.add(self.stack[-1])
 
     def is_boilerplate(self, tag: str, attrs: dict) -> bool:
         if tag in ("html", "body", "article", "main"):
@@ -98,10 +107,7 @@ class _Blocks(HTMLParser):
             return not any(t in ("article", "main") for t, _ in self.stack[:-1])
         if tag in HIDDEN or tag in BOILERPLATE or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
-        if (attrs.get("role") or "").lower() in ROLES:
-            return True
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return any(part.lower() in NAMES for part in NAME_PARTS.findall(names))
+        return (attrs.get("role") or "").lower() in ROLES
 
     def handle_endtag(self, tag: str) -> None:
         if at := self.open_at({tag}, set()):
@@ -115,15 +121,8 @@ class _Blocks(HTMLParser):
         self.parts.append(data)
 
 
-def content_blocks(html: str, threshold: float = 0.5) -> list[str]:
-    """The blocks of the page's main text, in page order."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    blocks = parser.blocks
-    if not blocks:
-        return []
+def _above_threshold(blocks: list, threshold: float) -> list[int]:
+    """Numbers of the blocks whose tag paths score as main text."""
     totals: dict[tuple[str, ...], list[float]] = {}
     paths = []
     for around, text in blocks:
@@ -138,8 +137,36 @@ def content_blocks(html: str, threshold: float = 0.5) -> list[str]:
               for i in range(len(ratio))]
     fused = [a * b for a, b in zip(ratio, smooth, strict=True)]
     least = threshold * sum(fused) / len(fused)
-    chosen = [i for i, x in enumerate(fused) if x >= least]
-    # The content element: the innermost one around most of the chosen text.
+    return [i for i, x in enumerate(fused) if x >= least]
+
+
+def _without_named(blocks: list, named: set, threshold: float) -> list:
+    """``blocks`` outside the ``named`` elements, except for those that hold the main text."""
+    chosen = [blocks[i] for i in _above_threshold(blocks, threshold)]
+    total = sum(len(text) for _, text in chosen)
+    while sum(len(text) for around, text in chosen if named.isdisjoint(around)) < LEAST_MAIN * total:
+        # The outermost named element around most of the main text is a wrapper.
+        held: dict[tuple[str, int], int] = {}
+        for around, text in chosen:
+            if outermost := next((e for e in around if e in named), None):
+                held[outermost] = held.get(outermost, 0) + len(text)
+        named = named - {max(held, key=held.__getitem__)}
+    return [(around, text) for around, text in blocks if named.isdisjoint(around)]
+
+
+def content_blocks(html: str, threshold: float = 0.5) -> list[str]:
+    """The blocks of the page's main text, in page order."""
+    parser = _Blocks()
+    parser.feed(html)
+    parser.close()
+    parser.end_block()
+    if not parser.blocks:
+        return []
+    blocks = _without_named(parser.blocks, parser.named, threshold)
+    chosen = _above_threshold(blocks, threshold)
+    # The content element: an article around most of the chosen text, or else the
+    # innermost element around all of it and the page's title.
+    titles = [i for i, (around, _) in enumerate(blocks) if any(tag == "h1" for tag, _ in around)]
     total = sum(len(blocks[i][1]) for i in chosen)
     held: dict[tuple[str, int], int] = {}
     for i in chosen:
@@ -147,10 +174,12 @@ def content_blocks(html: str, threshold: float = 0.5) -> list[str]:
             held[element] = held.get(element, 0) + len(blocks[i][1])
     root = None
     for element in blocks[max(chosen, key=lambda i: len(blocks[i][1]))][0]:
-        if element[0] not in INLINE and element[0] != "p" and 2 * held.get(element, 0) > total:
+        if element[0] in ("article", "main") and 2 * held[element] > total:
+            root = element
+            break
+        if (element[0] not in INLINE and element[0] != "p" and held[element] == total
+                and all(element in blocks[i][0] for i in titles)):
             root = element
-            if element[0] in ("article", "main") and held[element] == total:
-                break
     return [text for around, text in blocks if root is None or root in around]
 
 

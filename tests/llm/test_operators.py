@@ -166,6 +166,15 @@ def test_page_text_is_the_article(spark):
         (1, 63), (2, 0), (3, 0), (4, 1)]
 
 
+@pytest.mark.parametrize("wrapper", ["content", "content has-sidebar"])
+def test_page_text_without_an_article_element_is_whole(wrapper):
+    parts = [f"Part {i} of the text, which is long enough, and has some commas, too." for i in range(10)]
+    first, second = ("".join(f"<p>{x}</p>" for x in part) for part in (parts[:6], parts[6:]))
+    page = (f"<body><div class='menu'><a>Home</a></div><div class='{wrapper}'><h1>Title</h1><div>{first}</div>"
+            f"<div>{second}</div><div class='sidebar'><p>Read more, if you like.</p></div></div></body>")
+    assert content_blocks(page) == ["Title", *parts]
+
+
 def test_licenses_are_found_inside_text(spark):
     names = list(TEMPLATES)
     texts = [prose(i, 30) + "\n" + TEMPLATES[k] + "\n" + prose(50 + i, 30) for i, k in enumerate(names)] + ODD
