@@ -6,10 +6,13 @@ whole texts of its tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.llm.benchmark_leaks import find_leaks
+from sojourn.llm.byte_pairs import BytePairs, decode_tokens, encode_texts
 from sojourn.llm.language_mixture import identify_languages, learn_languages
 from sojourn.llm.license_scan import scan_licenses
 from sojourn.llm.line_chunks import remove_repeated_passages
@@ -19,6 +22,7 @@ from sojourn.llm.page_text import extract_main_text
 from sojourn.llm.quality_rules import fit_ranges, judge, measure
 from sojourn.llm.scratch import saved
 from sojourn.llm.source_mix import mix_sources
+from sojourn.llm.whitening import fit_whitening, whiten, whole_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +78,27 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents in training order, every source at its target weight."""
     return mix_sources(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 16 largest principal components, scaled to variance 1.
+
+    ``deviation`` is null where it doesn't fit into a long; ``exact_deviation`` always holds it.
+    """
+    vectors = whole_vectors(table(spark, data_dir, "embeddings")).select("vec_id", "x")
+    found = whiten(vectors, fit_whitening(vectors))
+    return found.withColumns({"deviation": F.col("deviation").try_cast("long"), "exact_deviation": F.col("deviation")})
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Number and digest of each document's tokens, and the digest of the text they decode to.
+
+    The tokenizer file is ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names, unless given.
+    """
+    tokenizer = BytePairs(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    tokens = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
+    return tokens.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
