@@ -1,40 +1,108 @@
-"""Preparation jobs that write model-ready tables, and keyed or incremental updates.
+"""Preparation jobs that write the model tables, and updates of what they wrote.
 
-Writes go to the versioned store (``sojourn.sources.store``): a table changes
-only when its new version is completely written, so a stopped run leaves the
-previous tables in place and a rerun replaces them without doubling anything.
+All of them share one set of stored tables (``sojourn.sources.study_tables``): the
+tables of a job change together once all are written, so a stopped run leaves the
+previous ones in place and a rerun completes them without doubling anything.
 """
 
 from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sojourn.functions.outcomes import fate_sum
+from sojourn.operators.broods import brood_table
 from sojourn.operators.cleaning import (
     audit_failures,
     audit_terminal_events,
     drop_fully_censored,
     summarize_columns,
 )
+from sojourn.operators.intervals import CHICK, NEST, all_intervals
 from sojourn.operators.merge import merge_new_records
 from sojourn.plans.inputs import StudyInputs
 from sojourn.plans.sqlbase import STUDY_CTES
 from sojourn.sources.schemas import BROOD_SCHEMA, INTERVAL_SCHEMA, RAW_VISIT_SCHEMA
-from sojourn.sources.store import TableStore
+from sojourn.sources.store import TableStore, work_root
+from sojourn.sources.study_tables import StudyTables
+from sojourn.spec import ENTITY
+
+# Both stages are stored in one table, told apart by its first column.
+INTERVALS, INTERVALS_CLEAN, BROODS = "intervals", "intervals_clean", "broods"
+STAGED_SCHEMA = T.StructType([T.StructField("stage", T.StringType()), *INTERVAL_SCHEMA.fields])
+SCHEMAS = {INTERVALS: STAGED_SCHEMA, INTERVALS_CLEAN: STAGED_SCHEMA, BROODS: BROOD_SCHEMA}
+# The five outputs: the table that holds each and its stage.
+OUTPUTS = {
+    "nest_intervals": (INTERVALS, NEST),
+    "chick_intervals": (INTERVALS, CHICK),
+    "nest_intervals_clean": (INTERVALS_CLEAN, NEST),
+    "chick_intervals_clean": (INTERVALS_CLEAN, CHICK),
+    "broods": (BROODS, None),
+}
+DEFAULT_CUT = datetime(2020, 1, 1, tzinfo=timezone.utc)
+
+
+def stored_output(tables: StudyTables, output: str) -> DataFrame:
+    """One of the five model tables as it is stored now."""
+    table, stage = OUTPUTS[output]
+    rows = tables.read(table, SCHEMAS[table])
+    return rows if stage is None else rows.where(F.col("stage") == stage).drop("stage")
+
+
+def clean_both(intervals: DataFrame) -> DataFrame:
+    """Intervals of both stages without the entities that are fully censored in their stage."""
+    return reduce(DataFrame.unionByName, [
+        drop_fully_censored(intervals.where(F.col("stage") == stage)) for stage in (NEST, CHICK)])
 
-NEST_TABLE, CHICK_TABLE = "nest_intervals", "chick_intervals"
-NEST_CLEAN, CHICK_CLEAN = "nest_intervals_clean", "chick_intervals_clean"
-BROODS = "broods"
 
+def write_intervals(inputs: StudyInputs, tables: StudyTables) -> None:
+    """Build both interval tables in one pass over the input and store them."""
+    edition = tables.new_edition()
+    tables.write(edition, INTERVALS, inputs.all_intervals())
+    tables.publish(edition, [INTERVALS])
 
-def write_interval_tables(inputs: StudyInputs, store: TableStore) -> None:
-    """Build both interval tables in one pass over the input and write them together."""
-    store.write_split(inputs.all_intervals(), "stage", {"nest": NEST_TABLE, "chick": CHICK_TABLE})
+
+def write_study_tables(inputs: StudyInputs, tables: StudyTables) -> None:
+    """Store all five model tables, from one reading of the log."""
+    edition = tables.new_edition()
+    cohort = tables.keep(edition, "cohort", inputs.cohort)
+    intervals = tables.write(edition, INTERVALS, all_intervals(cohort, inputs.treatments, inputs.climate, inputs.spec))
+    tables.write(edition, INTERVALS_CLEAN, clean_both(intervals))
+    tables.write(edition, BROODS, brood_table(cohort, inputs.treatments, inputs.spec))
+    tables.publish(edition, SCHEMAS)
+
+
+def update_study_tables(inputs: StudyInputs, arrived: DataFrame, tables: StudyTables) -> DataFrame:
+    """Bring the stored tables up to date with ``arrived``, rows that ``inputs.raw`` holds already.
+
+    Only nests with arrived cohort rows are built again, from all their rows. The
+    other stored rows of their buckets are carried over as they are, and all other
+    buckets stay untouched. Updating again with the same rows changes nothing.
+    Returns the codes of the nests built again.
+    """
+    edition = tables.new_edition()
+    touched = tables.keep(edition, "touched", inputs.with_raw(arrived).cohort.select(ENTITY).distinct())
+    # At most as many numbers as there are buckets.
+    buckets = [r[0] for r in touched.select(tables.bucket_of()).distinct().collect()]
+    if not buckets:
+        return touched
+    own = inputs.raw.join(touched, F.col("nest_id") == F.col(ENTITY), "left_semi")
+    cohort = tables.keep(edition, "cohort", inputs.with_raw(own).cohort)
+    intervals = tables.keep(edition, "intervals", all_intervals(
+        cohort, inputs.treatments, inputs.climate, inputs.spec))
+    built = {INTERVALS: intervals, INTERVALS_CLEAN: clean_both(intervals),
+             BROODS: brood_table(cohort, inputs.treatments, inputs.spec)}
+    built = {table: rows for table, rows in built.items() if tables.exists(table)}
+    for table, rows in built.items():
+        others = tables.read(table, SCHEMAS[table], buckets).join(touched, ENTITY, "left_anti")
+        tables.write(edition, table, others.unionByName(rows))
+    tables.publish(edition, built, buckets)
+    return touched
 
 
 def interval_stats(table: DataFrame, stage: str) -> DataFrame:
@@ -53,127 +121,110 @@ def multinomial_prep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per stage: intervals, entities, events and exposure days of the
     written table.
     """
-    store = TableStore.for_input(spark, data_dir, "prep")
-    write_interval_tables(StudyInputs.load(spark, data_dir), store)
-    nest = store.read(NEST_TABLE, INTERVAL_SCHEMA)
-    chick = store.read(CHICK_TABLE, INTERVAL_SCHEMA)
-    return interval_stats(nest, "nest").unionByName(interval_stats(chick, "chick"))
+    tables = StudyTables.for_input(spark, data_dir)
+    write_intervals(StudyInputs.load(spark, data_dir), tables)
+    return interval_stats(stored_output(tables, "nest_intervals"), NEST).unionByName(
+        interval_stats(stored_output(tables, "chick_intervals"), CHICK))
 
 
-def clean_and_audit(store: TableStore) -> DataFrame:
-    """Re-read both interval tables, write the clean tables and the nest audit; report counts.
+def clean_and_audit(tables: StudyTables) -> DataFrame:
+    """Clean the stored interval tables, write the clean tables and the nest audit; report counts.
 
     The audit is written for review and never stops the clean tables from
     being written.
     """
-    results = []
-    for stage, source, target in (("nest", NEST_TABLE, NEST_CLEAN), ("chick", CHICK_TABLE, CHICK_CLEAN)):
-        before = store.read(source, INTERVAL_SCHEMA)
-        store.write(drop_fully_censored(before), target)
-        after = store.read(target, INTERVAL_SCHEMA)
-        if stage == "nest":
-            store.write(audit_terminal_events(after), "nest_audit")
-            audit = store.read("nest_audit")
-            store.write(summarize_columns(audit, ["last_fate", "prev_fate_sum"]), "nest_audit_summary")
-            store.write(audit_failures(audit), "nest_audit_failures")
-        counts = []
-        for frame in (before, after):
-            row = frame.agg(F.count("*").alias("rows"),
-                            F.count_distinct("entity_id").alias("entities")).collect()[0]
-            counts.append((row["rows"], row["entities"]))
-        results.append((stage, counts[0][0], counts[1][0], counts[0][1] - counts[1][1]))
-    return store.spark.createDataFrame(results, CLEAN_STATS_SCHEMA)
-
-
-CLEAN_STATS_SCHEMA = T.StructType([
-    T.StructField("stage", T.StringType()),
-    T.StructField("rows_before", T.LongType()),
-    T.StructField("rows_after", T.LongType()),
-    T.StructField("entities_dropped", T.LongType()),
-])
+    edition = tables.new_edition()
+    before = tables.read(INTERVALS, STAGED_SCHEMA)
+    after = tables.write(edition, INTERVALS_CLEAN, clean_both(before))
+    audit = tables.write(edition, "nest_audit", audit_terminal_events(after.where(F.col("stage") == NEST)))
+    tables.write(edition, "nest_audit_summary", summarize_columns(audit, ["last_fate", "prev_fate_sum"]))
+    tables.write(edition, "nest_audit_failures", audit_failures(audit))
+    tables.publish(edition, [INTERVALS_CLEAN, "nest_audit", "nest_audit_summary", "nest_audit_failures"])
+
+    def counted(rows: DataFrame, suffix: str) -> DataFrame:
+        return rows.groupBy("stage").agg(F.count("*").alias(f"rows_{suffix}"),
+                                         F.count_distinct(ENTITY).alias(f"entities_{suffix}"))
+
+    stages = tables.spark.createDataFrame([(NEST,), (CHICK,)], "stage string")
+    return (stages.join(counted(before, "before"), "stage", "left").join(counted(after, "after"), "stage", "left")
+            .fillna(0).select("stage", "rows_before", "rows_after",
+                              (F.col("entities_before") - F.col("entities_after")).alias("entities_dropped")))
 
 
 def clean_and_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the interval preparation, then clean and audit what it wrote."""
-    store = TableStore.for_input(spark, data_dir, "prep")
-    write_interval_tables(StudyInputs.load(spark, data_dir), store)
-    return clean_and_audit(store)
+    """Clean and audit the stored interval tables; they are prepared first only if there are none."""
+    tables = StudyTables.for_input(spark, data_dir)
+    if not tables.exists(INTERVALS):
+        write_intervals(StudyInputs.load(spark, data_dir), tables)
+    return clean_and_audit(tables)
 
 
-OUTPUT_NAMES = (("nest_intervals", NEST_TABLE), ("chick_intervals", CHICK_TABLE),
-                ("nest_intervals_clean", NEST_CLEAN), ("chick_intervals_clean", CHICK_CLEAN),
-                ("broods", BROODS))
+def output_counts(tables: StudyTables, without: DataFrame | None = None) -> dict[str, int]:
+    """Rows of each stored output, leaving out the nests of ``without``."""
+    counts = {}
+    for table, schema in SCHEMAS.items():
+        rows = tables.read(table, schema)
+        if without is not None:
+            rows = rows.join(without, ENTITY, "left_anti")
+        stage = "stage" if "stage" in rows.columns else F.lit(None).cast("string").alias("stage")
+        counts |= {(table, r["stage"]): r["count"] for r in rows.select(stage).groupBy("stage").count().collect()}
+    return {output: counts.get(place, 0) for output, place in OUTPUTS.items()}
 
 
 def prep_outputs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five model-ready tables from one reading of the input; report their row counts."""
-    store = TableStore.for_input(spark, data_dir, "prep")
-    inputs = StudyInputs.load(spark, data_dir)
-    write_interval_tables(inputs, store)
-    for source, target in ((NEST_TABLE, NEST_CLEAN), (CHICK_TABLE, CHICK_CLEAN)):
-        store.write(drop_fully_censored(store.read(source, INTERVAL_SCHEMA)), target)
-    store.write(inputs.broods(), BROODS)
-    counts = None
-    for output, table in OUTPUT_NAMES:
-        schema = BROOD_SCHEMA if table == BROODS else INTERVAL_SCHEMA
-        one = store.read(table, schema).agg(F.lit(output).alias("output"), F.count("*").alias("rows"))
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    tables = StudyTables.for_input(spark, data_dir)
+    write_study_tables(StudyInputs.load(spark, data_dir), tables)
+    return spark.createDataFrame([*output_counts(tables).items()], "output string, rows bigint")
 
 
-def visit_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log into an empty visit table keyed by record id; copies never double a visit."""
-    store = TableStore.default(spark, f"upsert-{uuid.uuid4().hex[:12]}")
-    raw = StudyInputs.load(spark, data_dir).raw
-    merge_new_records(store, "visits", raw, RAW_VISIT_SCHEMA)
-    return store.read_parts("visits", RAW_VISIT_SCHEMA)
+def keyed_since(inputs: StudyInputs, cut: datetime) -> DataFrame:
+    return inputs.raw.where(F.col("entered_at") >= F.lit(cut))
 
 
-DEFAULT_CUT = datetime(2020, 1, 1, tzinfo=timezone.utc)
+def stored_before(spark: SparkSession, inputs: StudyInputs, cut: datetime) -> StudyTables:
+    """A new set of stored tables, made from the records keyed before ``cut``."""
+    tables = StudyTables(spark, f"{work_root(spark)}/season-{uuid.uuid4().hex[:12]}")
+    write_study_tables(inputs.with_raw(inputs.raw.where(F.col("entered_at") < F.lit(cut))), tables)
+    return tables
 
 
-REFRESH_BUCKETS = 256
+def season_update_run(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Store the model tables of the records keyed before ``cut``, then update them with the later ones.
 
+    One row per output: its rows before and after the update, and how many of them
+    belong to nests that got no new cohort rows and so stayed as they were.
+    """
+    inputs = StudyInputs.load(spark, data_dir)
+    tables = stored_before(spark, inputs, cut)
+    before = output_counts(tables)
+    touched = update_study_tables(inputs, keyed_since(inputs, cut), tables)
+    after, kept = output_counts(tables), output_counts(tables, without=touched)
+    return spark.createDataFrame([(k, before[k], after[k], kept[k]) for k in OUTPUTS],
+                                 "output string, rows_before bigint, rows_after bigint, rows_kept bigint")
 
-def refresh_intervals(inputs: StudyInputs, new_raw: DataFrame, store: TableStore,
-                      buckets: int = REFRESH_BUCKETS) -> None:
-    """Rebuild the entities of every bucket touched by ``new_raw``; keep the other buckets' rows.
 
-    ``inputs.raw`` must already hold the new rows. Entities are split into
-    ``buckets`` by a hash of their code and each entity's rows depend only on its
-    own visits, so rebuilding whole touched buckets gives the same tables as a
-    full rebuild. Buckets are selected by a filter (their list is at most
-    ``buckets`` numbers), so no join meets a hot entity in one task.
-    """
-    def bucket(column: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets))
-
-    touched = [r[0] for r in new_raw.select(bucket("nest_id")).distinct().collect()]
-    rows = inputs.raw.where(bucket("nest_id").isin(touched))
-    rebuilt = inputs.with_raw(rows).all_intervals()
-    parts = {}
-    for stage, table in (("nest", NEST_TABLE), ("chick", CHICK_TABLE)):
-        kept = store.read(table, INTERVAL_SCHEMA).where(~bucket("entity_id").isin(touched))
-        fresh = rebuilt.where(F.col("stage") == stage).drop("stage")
-        parts[stage] = kept.unionByName(fresh).withColumn("stage", F.lit(stage))
-    store.write_split(parts["nest"].unionByName(parts["chick"]), "stage",
-                      {"nest": NEST_TABLE, "chick": CHICK_TABLE})
-
-
-def incremental_interval_refresh(spark: SparkSession, data_dir: str,
-                                 cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Build interval tables from records keyed before ``cut``, then refresh with the later ones.
-
-    Returns the refreshed nest table; the refreshed chick table is written too.
-    """
-    store = TableStore.default(spark, f"refresh-{uuid.uuid4().hex[:12]}")
+def incremental_interval_refresh(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Build the tables from records keyed before ``cut``, update them with the later ones; return the nest table."""
     inputs = StudyInputs.load(spark, data_dir)
-    cut_ts = F.lit(cut).cast(T.TimestampType())
-    early = inputs.raw.where(F.col("entered_at") < cut_ts)
-    late = inputs.raw.where(F.col("entered_at") >= cut_ts)
-    write_interval_tables(inputs.with_raw(early), store)
-    refresh_intervals(inputs, late, store)
-    return store.read(NEST_TABLE, INTERVAL_SCHEMA)
+    tables = stored_before(spark, inputs, cut)
+    update_study_tables(inputs, keyed_since(inputs, cut), tables)
+    return stored_output(tables, "nest_intervals")
+
+
+def update_job(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Update what ``prep_outputs_run`` stored for this folder with records keyed since ``cut``; report row counts."""
+    inputs, tables = StudyInputs.load(spark, data_dir), StudyTables.for_input(spark, data_dir)
+    update_study_tables(inputs, keyed_since(inputs, cut), tables)
+    return spark.createDataFrame([*output_counts(tables).items()], "output string, rows bigint")
+
+
+def visit_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log into an empty visit table keyed by record id; copies never double a visit."""
+    store = TableStore.default(spark, f"upsert-{uuid.uuid4().hex[:12]}")
+    raw = StudyInputs.load(spark, data_dir).raw
+    merge_new_records(store, "visits", raw, RAW_VISIT_SCHEMA)
+    return store.read_parts("visits", RAW_VISIT_SCHEMA)
 
 
 MULTINOMIAL_PREP_JOB_SQL = STUDY_CTES + """
@@ -202,3 +253,24 @@ UNION ALL SELECT 'broods', CAST(count(*) AS BIGINT) FROM broods
 """
 VISIT_LOG_UPSERT_SQL = "SELECT DISTINCT * FROM nest_visits"
 INCREMENTAL_INTERVAL_REFRESH_SQL = STUDY_CTES + "SELECT * FROM nest_intervals"
+
+_COUNTED = """
+SELECT 'nest_intervals' AS output, entity_id FROM nest_intervals
+UNION ALL SELECT 'chick_intervals', entity_id FROM chick_intervals
+UNION ALL SELECT 'nest_intervals_clean', entity_id FROM clean_nest_intervals
+UNION ALL SELECT 'chick_intervals_clean', entity_id FROM clean_chick_intervals
+UNION ALL SELECT 'broods', entity_id FROM broods
+"""
+_EARLY = "FROM (SELECT * FROM nest_visits WHERE entered_at < TIMESTAMPTZ '2020-01-01 00:00:00+00') nest_visits\n"
+SEASON_UPDATE_RUN_SQL = f"""
+WITH early AS ({STUDY_CTES.replace("FROM nest_visits" + chr(10), _EARLY)} {_COUNTED}),
+whole AS ({STUDY_CTES} {_COUNTED}),
+touched AS ({STUDY_CTES} SELECT DISTINCT entity_id FROM cohort
+            WHERE entered_at >= TIMESTAMPTZ '2020-01-01 00:00:00+00')
+SELECT output, (SELECT count(*) FROM early WHERE early.output = o.output) AS rows_before,
+       (SELECT count(*) FROM whole WHERE whole.output = o.output) AS rows_after,
+       (SELECT count(*) FROM whole WHERE whole.output = o.output
+        AND entity_id NOT IN (SELECT entity_id FROM touched)) AS rows_kept
+FROM (VALUES ('nest_intervals'), ('chick_intervals'), ('nest_intervals_clean'), ('chick_intervals_clean'),
+             ('broods')) o(output)
+"""
