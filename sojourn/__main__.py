@@ -6,7 +6,8 @@ On a cluster, submit this file with the package zipped on ``--py-files``.
 
 Jobs: ``prep`` writes the five model-ready tables, ``intervals`` the two interval
 tables, ``clean-audit`` the clean tables and the nest audit, ``update`` brings all
-stored tables up to date with records keyed since ``--cut``. Each prints the row
+stored tables up to date with records keyed since ``--cut``, ``csv`` prepares CSV
+exports into CSV tables, ``repair`` writes a corrected copy of the inputs. Each prints the row
 counts it reports.
 """
 
@@ -17,7 +18,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from sojourn.plans import jobs
+from sojourn.plans import jobs, repair
 from sojourn.session import apply_recommended
 from sojourn.sources.store import WORK_DIR_CONF
 
@@ -25,6 +26,8 @@ JOBS = {
     "prep": jobs.prep_outputs_run,
     "intervals": jobs.multinomial_prep_job,
     "clean-audit": jobs.clean_and_audit_job,
+    "csv": jobs.csv_study_job,
+    "repair": repair.repaired_visit_log,
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sojourn.operators.cohort import COHORT_COLUMNS, prepare_cohort
 from sojourn.operators.intervals import all_intervals, chick_intervals, nest_intervals, staged_visits
 from sojourn.operators.broods import brood_table
+from sojourn.sources.store import work_root
 from sojourn.sources.panels import read_climate, read_treatments
-from sojourn.sources.visits import read_visit_csv, read_visit_log, typed_visits
+from sojourn.sources.visits import import_visit_csv, read_visit_log, typed_visits
 from sojourn.spec import DEFAULT_SPEC, StudySpec
 
 VISITS, TREATMENTS, CLIMATE = "nest_visits", "site_treatments", "site_climate"
@@ -43,10 +45,14 @@ class StudyInputs:
     @classmethod
     def load_csv(cls, spark: SparkSession, data_dir: str,
                  spec: StudySpec = DEFAULT_SPEC) -> "StudyInputs":
-        """Inputs from CSV exports ``<name>.csv`` in ``data_dir``, read by header."""
+        """Inputs from CSV exports ``<name>.csv`` in ``data_dir``, read by header.
+
+        The log is imported into the shared work folder once, so that its records keep their numbers.
+        """
         folder = data_dir.rstrip("/")
+        imported = f"{work_root(spark)}/import-{uuid.uuid4().hex[:12]}"
         return cls(
-            raw=read_visit_csv(spark, f"{folder}/{VISITS}.csv"),
+            raw=import_visit_csv(spark, f"{folder}/{VISITS}.csv", imported),
             treatments=read_treatments(spark, f"{folder}/{TREATMENTS}.csv", "csv"),
             climate=read_climate(spark, f"{folder}/{CLIMATE}.csv", "csv"),
             spec=spec,

@@ -23,13 +23,16 @@ from sojourn.operators.cleaning import (
     drop_fully_censored,
     summarize_columns,
 )
+from sojourn.operators.cohort import COHORT_COLUMNS
 from sojourn.operators.intervals import CHICK, NEST, all_intervals
 from sojourn.operators.merge import merge_new_records
 from sojourn.plans.inputs import StudyInputs
 from sojourn.plans.sqlbase import STUDY_CTES
+from sojourn.sources.csv_files import read_csv, write_csv
 from sojourn.sources.schemas import BROOD_SCHEMA, INTERVAL_SCHEMA, RAW_VISIT_SCHEMA
 from sojourn.sources.store import TableStore, work_root
 from sojourn.sources.study_tables import StudyTables
+from sojourn.sources.visits import ROW_ID
 from sojourn.spec import ENTITY
 
 # Both stages are stored in one table, told apart by its first column.
@@ -70,7 +73,7 @@ def write_intervals(inputs: StudyInputs, tables: StudyTables) -> None:
 def write_study_tables(inputs: StudyInputs, tables: StudyTables) -> None:
     """Store all five model tables, from one reading of the log."""
     edition = tables.new_edition()
-    cohort = tables.keep(edition, "cohort", inputs.cohort)
+    cohort = tables.keep(edition, "cohort", inputs.cohort.select(*COHORT_COLUMNS, ROW_ID))
     intervals = tables.write(edition, INTERVALS, all_intervals(cohort, inputs.treatments, inputs.climate, inputs.spec))
     tables.write(edition, INTERVALS_CLEAN, clean_both(intervals))
     tables.write(edition, BROODS, brood_table(cohort, inputs.treatments, inputs.spec))
@@ -92,7 +95,7 @@ def update_study_tables(inputs: StudyInputs, arrived: DataFrame, tables: StudyTa
     if not buckets:
         return touched
     own = inputs.raw.join(touched, F.col("nest_id") == F.col(ENTITY), "left_semi")
-    cohort = tables.keep(edition, "cohort", inputs.with_raw(own).cohort)
+    cohort = tables.keep(edition, "cohort", inputs.with_raw(own).cohort.select(*COHORT_COLUMNS, ROW_ID))
     intervals = tables.keep(edition, "intervals", all_intervals(
         cohort, inputs.treatments, inputs.climate, inputs.spec))
     built = {INTERVALS: intervals, INTERVALS_CLEAN: clean_both(intervals),
@@ -219,6 +222,29 @@ def update_job(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT)
     return spark.createDataFrame([*output_counts(tables).items()], "output string, rows bigint")
 
 
+def csv_study_job(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole preparation from CSV exports to CSV tables; one row of totals for each output.
+
+    ``csv_dir`` holds ``nest_visits.csv``, ``site_treatments.csv`` and ``site_climate.csv``.
+    The tables go to ``<output>.csv`` in ``out_dir``, by default a new folder for each run
+    whose name sorts after all earlier ones. Totals are taken from the files as read back.
+    """
+    out_dir = (out_dir or f"{work_root(spark)}/csv/{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}").rstrip("/")
+    tables = StudyTables(spark, f"{out_dir}/_tables")
+    write_study_tables(StudyInputs.load_csv(spark, csv_dir), tables)
+    totals = []
+    for output, (table, _) in OUTPUTS.items():
+        write_csv(stored_output(tables, output), f"{out_dir}/{output}.csv")
+        schema = BROOD_SCHEMA if table == BROODS else INTERVAL_SCHEMA
+        rows = read_csv(spark, f"{out_dir}/{output}.csv", schema, headers={})
+        successes = F.count("*") if table == BROODS else F.sum("s")
+        totals.append(rows.agg(
+            F.lit(output).alias("output"), F.count("*").alias("rows"), F.count_distinct(ENTITY).alias("entities"),
+            F.coalesce(F.sum("exposure"), F.lit(0)).cast("bigint").alias("exposure_days"),
+            F.coalesce(successes, F.lit(0)).cast("bigint").alias("successes")))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def visit_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into an empty visit table keyed by record id; copies never double a visit."""
     store = TableStore.default(spark, f"upsert-{uuid.uuid4().hex[:12]}")
@@ -274,3 +300,14 @@ SELECT output, (SELECT count(*) FROM early WHERE early.output = o.output) AS row
 FROM (VALUES ('nest_intervals'), ('chick_intervals'), ('nest_intervals_clean'), ('chick_intervals_clean'),
              ('broods')) o(output)
 """
+CSV_STUDY_JOB_SQL = STUDY_CTES + """, outputs AS (
+    SELECT 'nest_intervals' AS output, entity_id, exposure, s FROM nest_intervals
+    UNION ALL SELECT 'chick_intervals', entity_id, exposure, s FROM chick_intervals
+    UNION ALL SELECT 'nest_intervals_clean', entity_id, exposure, s FROM clean_nest_intervals
+    UNION ALL SELECT 'chick_intervals_clean', entity_id, exposure, s FROM clean_chick_intervals
+    UNION ALL SELECT 'broods', entity_id, exposure, 1 FROM broods
+)
+SELECT output, count(*) AS rows, count(DISTINCT entity_id) AS entities, CAST(sum(exposure) AS BIGINT) AS exposure_days,
+       CAST(sum(s) AS BIGINT) AS successes
+FROM outputs GROUP BY output
+"""

@@ -7,7 +7,7 @@ from sojourn.sources.schemas import (
     INTERVAL_SCHEMA,
     BROOD_SCHEMA,
 )
-from sojourn.sources.visits import read_visit_log, read_visit_csv, typed_visits
+from sojourn.sources.visits import import_visit_csv, read_visit_log, typed_visits
 from sojourn.sources.panels import panel_from_rows, read_panel, read_treatments, read_climate
 from sojourn.sources.store import TableStore, work_root
 
@@ -18,7 +18,7 @@ __all__ = [
     "INTERVAL_SCHEMA",
     "BROOD_SCHEMA",
     "read_visit_log",
-    "read_visit_csv",
+    "import_visit_csv",
     "typed_visits",
     "read_panel",
     "panel_from_rows",

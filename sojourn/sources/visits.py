@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.dates import parse_visit_date
-from sojourn.sources.csv_files import read_csv
+from sojourn.sources.csv_files import line_numbers, read_csv
 from sojourn.sources.schemas import RAW_VISIT_SCHEMA
 
 
@@ -41,13 +41,24 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def read_visit_csv(spark: SparkSession, path: str, na_text: str = "NA") -> DataFrame:
-    """Read a CSV export of the visit log by its headers (see ``csv_files.read_csv``).
+# What a log must have; it may lack all other columns.
+LOG_COLUMNS = ("nest_id", "site", "species", "visit_date", "nest_status", "chick_status",
+               "young_count", "fledged_count")
 
-    CSV has no stable row index, so ``_row_id`` comes from row positions; for
-    large logs write the result to Parquet once and build from that copy.
+
+def import_visit_csv(spark: SparkSession, path: str, folder: str, na_text: str = "NA") -> DataFrame:
+    """Import a CSV log, found by headers (see ``csv_files.read_csv``), as ``nest_visits.parquet`` in ``folder``.
+
+    A log without ``visit_seq`` gets its records' numbers in file order, so that the
+    later record of a day stays the later one. The preparation jobs read the result.
     """
-    return with_row_id(read_csv(spark, path, RAW_VISIT_SCHEMA, na_text=na_text))
+    optional = set(RAW_VISIT_SCHEMA.fieldNames()) - set(LOG_COLUMNS)
+    read_csv(spark, path, RAW_VISIT_SCHEMA, na_text=na_text, optional=optional, places=True).write.parquet(
+        f"{folder}/_lines")
+    lines = line_numbers(spark.read.parquet(f"{folder}/_lines"))
+    numbered = lines.withColumn("visit_seq", F.coalesce("visit_seq", "line")).select(*RAW_VISIT_SCHEMA.fieldNames())
+    numbered.write.parquet(f"{folder}/nest_visits.parquet")
+    return read_visit_log(spark, f"{folder}/nest_visits.parquet")
 
 
 def typed_visits(raw: DataFrame) -> DataFrame:
@@ -70,5 +81,7 @@ def typed_visits(raw: DataFrame) -> DataFrame:
         "entered_at",
         F.col("visit_date").alias("raw_date"),
         "observer",
+        "gps_lat",
+        "gps_lon",
         ROW_ID,
     )

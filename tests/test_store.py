@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from sojourn.operators.merge import merge_new_records
 from sojourn.sources.schemas import RAW_VISIT_SCHEMA
 from sojourn.sources.store import TableStore
-from sojourn.sources.visits import read_visit_csv
+from sojourn.sources.visits import import_visit_csv
 from tests.fixtures import raw_rows
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
@@ -82,7 +82,7 @@ def test_csv_visit_log_reads_blank_as_text_and_na_as_missing(spark, tmp_path):
     header = ",".join(RAW_VISIT_SCHEMA.fieldNames())
     path.write_text(header + "\n"
                     + "1,I-1,S1,PIPL,2020/05/01,Active,,NA,NA,NA,NA,NA,AB,NA,2021-01-01 00:00:00\n")
-    row = read_visit_csv(spark, str(path)).collect()[0]
+    row = import_visit_csv(spark, str(path), str(tmp_path)).collect()[0]
     assert row["chick_status"] == "" and row["notes"] is None and row["visit_date"] == "2020/05/01"
 
 
