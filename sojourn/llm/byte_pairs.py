@@ -24,10 +24,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED = 500_000
+CACHED = 300_000
 CACHED_LENGTH = 64
 # Characters encoded, and tokens decoded, at once.
 PIECE = 10_000
+DOCS_AT_ONCE = 200
 # A space that another character follows.
 CUT = re.compile(r"(?= \S)")
 # How byte-level vocabularies split text if the file names no pattern of its own.
@@ -289,3 +290,22 @@ def decode_tokens(docs: DataFrame, tokenizer: BytePairs) -> DataFrame:
             yield pd.Series(["".join(tokenizer.decode(none if ids is None else ids)) for ids in rows], dtype=object)
 
     return docs.withColumn("decoded_text", F.pandas_udf(decode, "string")("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: BytePairs, key: str = "doc_id") -> DataFrame:
+    """key, token_ids and decoded_text of each row, as ``encode_texts`` and ``decode_tokens`` give them.
+
+    One pass does both, and hands on a few texts at a time, so a task never holds
+    the tokens of a whole batch.
+    """
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = tokenizer.encoder()
+        for batch in batches:
+            for k in range(0, len(batch), DOCS_AT_ONCE):
+                some = batch.iloc[k:k + DOCS_AT_ONCE]
+                ids = [np.array(encode(text or ""), np.int32) for text in some["text"]]
+                yield pd.DataFrame({key: some[key].to_numpy(), "token_ids": ids,
+                                    "decoded_text": ["".join(tokenizer.decode(one)) for one in ids]})
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, "text").mapInPandas(both, f"{key} {kind}, token_ids array<int>, decoded_text string")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.llm.benchmark_leaks import find_leaks
-from sojourn.llm.byte_pairs import BytePairs, decode_tokens, encode_texts
+from sojourn.llm.byte_pairs import BytePairs, encode_and_decode
 from sojourn.llm.language_mixture import identify_languages, learn_languages
 from sojourn.llm.license_scan import scan_licenses
 from sojourn.llm.line_chunks import remove_repeated_passages
@@ -96,8 +96,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     The tokenizer file is ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names, unless given.
     """
     tokenizer = BytePairs(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
+    tokens = encode_and_decode(table(spark, data_dir, "documents"), tokenizer)
     return tokens.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

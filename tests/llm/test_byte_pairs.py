@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sojourn.llm.byte_pairs import BytePairs, byte_symbols, decode_tokens, encode_texts, sufficient_lookahead
+from sojourn.llm.byte_pairs import (
+    BytePairs,
+    byte_symbols,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+    sufficient_lookahead,
+)
 
 # Made-up texts with control strings, odd white space, combining marks and very long words.
 TEXTS = [None, "", " \n\t ", "It's a test, isn't it?  Yes\x1c\x85 42", "<|endoftext|>a<|startoftext|> <|endoftext|",
@@ -26,7 +33,9 @@ def test_tokens_and_text_equal_the_library(spark, path):
     vocabulary = [t.replace("</w>", "") for t in theirs.get_vocab() if t.isascii()]
     texts = [*TEXTS, *["".join(draw.choices(vocabulary, k=k)) for k in (3, 40, 2000)]]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id int, text string, token_ids string")
-    for r in decode_tokens(encode_texts(docs, ours), ours).collect():
+    one_by_one = decode_tokens(encode_texts(docs, ours), ours).select("doc_id", "token_ids", "decoded_text")
+    assert sorted(one_by_one.collect()) == sorted(encode_and_decode(docs, ours).collect())
+    for r in one_by_one.collect():
         ids = theirs.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.token_ids == ids
         assert r.decoded_text == theirs.decode(ids, skip_special_tokens=False)
