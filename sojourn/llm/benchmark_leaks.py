@@ -9,7 +9,9 @@ confirmed by the exact word edit distance.
 
 Windows are embedded only where enough word triples occur in some item: each
 edit destroys at most three of an item's triples, so no passage within the edit
-limit is lost. The triples are kept as a bitmap of fixed size.
+limit is lost. Of neighbouring windows those with the most such triples count, all of
+them if they are level, as inside a longer known text. The triples are kept as a
+bitmap sized by their number; if it is full, more windows are embedded, not fewer.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ from sojourn.llm.word_hashes import MIX, WordHashes, joined, mixed
 
 WORD = re.compile(r"\w+")
 GRAM = 3
-BITMAP_BITS = 23
+# Bits of the bitmap for each triple, and the logarithms of its least and largest size (128 MB).
+BITS_PER_GRAM = 16
+LEAST_BITS, MOST_BITS = 20, 30
+SLICE_BITS = 19
 REPEATS = 24
 SAMPLED_STEPS = 2
 EDIT_SHARE = 0.2
@@ -47,8 +52,23 @@ def length_class(n: int) -> int:
     return size
 
 
-def gram_bits(words: np.ndarray) -> np.ndarray:
-    return (joined(words, GRAM) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+def is_known(words: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has each word triple of ``words``."""
+    bit = joined(words, GRAM) >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
+    return bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+
+
+def window_starts(hit: np.ndarray, sums: np.ndarray, size: int) -> np.ndarray:
+    """Starts of the windows of ``size`` words to embed; ``hit`` marks known triples, ``sums`` adds them up from 0."""
+    least = max(1, size - GRAM + 1 - GRAM * (1 + int(EDIT_SHARE * size)))
+    if sums[-1] < least:
+        return np.empty(0, np.int64)
+    at = np.arange(len(hit))
+    n = sums[np.minimum(at + size - GRAM + 1, len(hit))] - sums[:-1]
+    # A changed passage also starts at or shortly before a stretch of known triples.
+    begins = hit > np.append(0, hit[:-1])
+    peak = (n >= np.append(0, n[:-1])) & (n >= np.append(n[1:], 0))
+    return np.flatnonzero((n >= least) & (begins | peak))
 
 
 def walk_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -94,10 +114,16 @@ def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(words) >= GRAM:
                 size = length_class(len(words))
                 keys = walk_keys(words, np.zeros(1, np.int64), size)[0].view(np.int64)
-                rows.append((item, size, words.view(np.int64), np.unique(gram_bits(words)), keys))
+                rows.append((item, size, words.view(np.int64), np.unique(joined(words, GRAM)).view(np.int64), keys))
         yield pd.DataFrame(rows, columns=["item_id", "size", "item_words", "grams", "keys"])
 
 
+def _bitmap_slice(rows: pd.DataFrame) -> pd.DataFrame:
+    bits = np.zeros(1 << SLICE_BITS, bool)
+    bits[rows["bit"].to_numpy()] = True
+    return pd.DataFrame({"slice": rows["slice"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Items of ``items`` (item_id, text) found in ``docs`` (doc_id, text).
 
@@ -109,12 +135,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     known = saved(items.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInPandas(
         _item_rows, "item_id long, size int, item_words array<long>, grams array<long>, keys array<long>"))
-    # At most 2 ** BITMAP_BITS bits and a few dozen length classes, however many items there are.
-    bits = known.select(F.explode("grams").alias("g")).groupBy(F.floor(F.col("g") / 64).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(g % 64 as int))")).alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    bitmap[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    shared = spark.sparkContext.broadcast(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
+    grams = known.select(F.explode("grams").alias("g"))
+    wanted = BITS_PER_GRAM * grams.agg(F.approx_count_distinct("g")).first()[0]
+    log_bits = min(MOST_BITS, max(LEAST_BITS, wanted.bit_length()))
+    bit = F.shiftrightunsigned("g", 64 - log_bits)
+    slices = (grams.select(F.shiftright(bit, SLICE_BITS).alias("slice"), F.pmod(bit, F.lit(1 << SLICE_BITS)).alias("bit"))
+              .distinct().groupBy("slice").applyInPandas(_bitmap_slice, "slice long, bits binary"))
+    bitmap = np.zeros((1 << (log_bits - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
+    for row in slices.collect():
+        bitmap[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(bitmap.ravel())
     sizes = sorted(r["size"] for r in known.select("size").distinct().collect())
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,16 +153,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             found: dict[int, list] = {size: [] for size in sizes}
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = normal_words(text, hashes)
-                hit = known_grams[gram_bits(words)].astype(np.int64) if len(words) >= GRAM else np.empty(0)
+                hit = is_known(words, known_grams).astype(np.int64) if len(words) >= GRAM else np.empty(0)
                 if not hit.any():
                     continue
                 sums = np.append(0, np.cumsum(hit))
-                # A changed passage starts at or shortly before a stretch of known triples.
-                begins = np.flatnonzero(hit > np.append(0, hit[:-1]))
                 for size in sizes:
-                    ends = np.minimum(begins + size - GRAM + 1, len(hit))
-                    least = max(1, size - GRAM + 1 - GRAM * (1 + int(EDIT_SHARE * size)))
-                    for start in begins[sums[ends] - sums[begins] >= least]:
+                    for start in window_starts(hit, sums, size):
                         low, high = max(0, start - size // 4), start + int(size * 1.5) + 2
                         found[size].append((doc, start, words[start:start + size], words[low:high]))
             for size, rows in found.items():

@@ -9,7 +9,6 @@ its penalty. The language with the largest share is the document's.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Everything in ASCII but letters separates words.
 SPACES = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 
@@ -46,7 +44,8 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 2000) -> dict[
     """
     labelled = labelled.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    chosen = (labelled.join(sizes, "lang")
+    # One row for each language, so texts are chosen before any of them is shuffled.
+    chosen = (labelled.join(F.broadcast(sizes), "lang")
               .where(F.pmod(F.xxhash64("doc_id"), F.col("n")) < docs_per_language)
               .select("lang", "text"))
 
@@ -120,7 +119,7 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFra
         for texts in batches:
             rows = []
             for text in texts:
-                if text is None or not names or not LETTER.search(text):
+                if text is None or not names or not any(map(str.isalpha, text)):
                     rows.append((UNDETERMINED, 0.0, {}))
                     continue
                 found = shares(ngram_counts(text), table)

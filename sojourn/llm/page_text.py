@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style noscript template svg math iframe object canvas select "
-                   "textarea button form".split())
+                   "textarea button".split())
 BOILERPLATE = frozenset("nav footer aside menu dialog".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var".split())
@@ -55,6 +55,10 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.around: tuple[tuple[str, int], ...] = ()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...`` as browsers do: as a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -81,7 +85,10 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag in VOID:
             if tag in ("br", "hr"):
-                self.parts.append(" ") if tag == "br" else self.end_block()
+                if tag == "hr":
+                    self.end_block()
+                elif self.parts:
+                    self.parts.append(" ")
             return
         if tag == "body" and self.open_at({"head"}, set()):
             self.leave(self.open_at({"head"}, set()))
@@ -96,8 +103,9 @@ class _Blocks(HTMLParser):
         if not self.left_out and self.is_boilerplate(tag, dict(attrs)):
             self.left_out = len(self.stack)
         names = f"{dict(attrs).get('class') or ''} {dict(attrs).get('id') or ''}"
-        if (tag not in ("html", "body", "article", "main", "header")
-                and any(part.lower() in NAMES for part in NAME_PARTS.findall(names))):
+        # Some pages stand in one form as a whole, so a form is only a hint, too.
+        if tag == "form" or (tag not in ("html", "body", "article", "main", "header")
+                             and any(part.lower() in NAMES for part in NAME_PARTS.findall(names))):
             self.named.add(self.stack[-1])
 
     def is_boilerplate(self, tag: str, attrs: dict) -> bool:
@@ -164,22 +172,19 @@ def content_blocks(html: str, threshold: float = 0.5) -> list[str]:
         return []
     blocks = _without_named(parser.blocks, parser.named, threshold)
     chosen = _above_threshold(blocks, threshold)
-    # The content element: an article around most of the chosen text, or else the
-    # innermost element around all of it and the page's title.
+    # The content element: an article around most of the chosen text, or else such a
+    # main element, or else the innermost element around all of it and the page's title.
     titles = [i for i, (around, _) in enumerate(blocks) if any(tag == "h1" for tag, _ in around)]
     total = sum(len(blocks[i][1]) for i in chosen)
     held: dict[tuple[str, int], int] = {}
     for i in chosen:
         for element in blocks[i][0]:
             held[element] = held.get(element, 0) + len(blocks[i][1])
-    root = None
-    for element in blocks[max(chosen, key=lambda i: len(blocks[i][1]))][0]:
-        if element[0] in ("article", "main") and 2 * held[element] > total:
-            root = element
-            break
-        if (element[0] not in INLINE and element[0] != "p" and held[element] == total
-                and all(element in blocks[i][0] for i in titles)):
-            root = element
+    path = blocks[max(chosen, key=lambda i: len(blocks[i][1]))][0]
+    whole = [e for e in path if e[0] not in INLINE and e[0] != "p" and held[e] == total
+             and all(e in blocks[i][0] for i in titles)]
+    most = {tag: e for e in reversed(path) if (tag := e[0]) in ("article", "main") and 2 * held[e] > total}
+    root = most.get("article") or most.get("main") or (whole[-1] if whole else None)
     return [text for around, text in blocks if root is None or root in around]
 
 

@@ -4,7 +4,8 @@ The documents of a source form blocks. Block j of a source with weight w may
 start at slot floor(j / w) and is due at slot ceil((j + 1) / w); of the blocks
 that may start, each slot takes the one due first. Every source then stays
 within one block of its weight at every point. With weights in whole shares of a
-period the schedule repeats, so one period places all blocks at once.
+period the schedule repeats, so one period places all blocks at once. The period is
+long, so that a share differs from its weight by less than one slot in 100,000.
 """
 
 from __future__ import annotations
@@ -19,13 +20,17 @@ from sojourn.llm.scratch import saved
 
 
 def whole_shares(weights: dict, period: int) -> dict:
-    """``weights`` as whole shares of ``period`` slots, at least one each (largest remainders)."""
-    total = sum(weights.values())
-    exact = {k: w / total * (period - len(weights)) for k, w in weights.items()}
-    out = {k: 1 + int(x) for k, x in exact.items()}
+    """``weights`` as whole shares of ``period`` slots (largest remainders), at least one each."""
+    total = sum(map(Fraction, weights.values()))
+    exact = {k: Fraction(w) * period / total for k, w in weights.items()}
+    out = {k: max(1, int(x)) for k, x in exact.items()}
+    by_need = sorted(exact, key=lambda k: (out[k] - exact[k], str(k)))
     left = period - sum(out.values())
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], str(k)))[:left]:
+    for k in by_need[:max(left, 0)]:
         out[k] += 1
+    while left < 0:   # tiny weights were raised to one slot, which the largest shares give up
+        out[max(out, key=out.__getitem__)] -= 1
+        left += 1
     return out
 
 
@@ -42,12 +47,12 @@ def pfair_slots(counts: dict) -> list:
         _, name, k, j = heapq.heappop(due)
         order.append(k)
         if j + 1 < counts[k]:
-            heapq.heappush(release, (int(Fraction((j + 1) * period, counts[k])), name, k, j + 1))
+            heapq.heappush(release, ((j + 1) * period // counts[k], name, k, j + 1))
     return order
 
 
 def mix_sources(docs: DataFrame, weights: dict | None = None, block_docs: int = 64,
-                period: int = 1000, temperature: float = 0.5) -> DataFrame:
+                period: int = 100_000, temperature: float = 0.5) -> DataFrame:
     """``docs`` with mix_position, the order in which training should read them.
 
     ``weights`` maps sources to target weights. Sources it leaves out, and all

@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sojourn.llm.benchmark_leaks import find_leaks
+from sojourn.llm import benchmark_leaks
+from sojourn.llm.benchmark_leaks import find_leaks, item_distance, normal_words
 from sojourn.llm.chat_windows import chat_windows, read_back
 from sojourn.llm.language_mixture import identify_languages, learn_languages
 from sojourn.llm.license_scan import TEMPLATES, scan_licenses
@@ -18,6 +20,7 @@ from sojourn.llm.near_duplicates import near_duplicates
 from sojourn.llm.page_text import content_blocks, extract_main_text
 from sojourn.llm.quality_rules import fit_ranges, judge, measure
 from sojourn.llm.source_mix import mix_sources, pfair_slots, whole_shares
+from sojourn.llm.word_hashes import WordHashes
 
 # An extra column has the name of a result column of several operators.
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -95,6 +98,23 @@ def test_leaks_are_found_when_edited(spark):
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("full", [False, True])
+def test_leaks_inside_longer_items_and_with_a_full_filter(spark, monkeypatch, full):
+    if full:   # as if the benchmark had far more triples than the filter has bits
+        monkeypatch.setattr(benchmark_leaks, "is_known", lambda words, _: np.ones(max(0, len(words) - 2), np.uint8))
+    long = [prose(i, 100).split() for i in range(30)]
+    items = [" ".join(words) for words in long] + [" ".join(words[30:70]) for words in long]
+    texts = [prose(500 + i, 40) + " " + changed(" ".join(words), i, 30) + " " + prose(700 + i, 40)
+             for i, words in enumerate(long)]
+    found = {(r.doc_id, r.item_id) for r in find_leaks(frame(spark, texts), spark.createDataFrame(
+        list(enumerate(items)), "item_id long, text string")).collect()}
+    # All positions of all texts, compared without an index.
+    hashes = WordHashes()
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+                if item_distance(words := normal_words(item, hashes), normal_words(text, hashes)) <= len(words) / 5}
+    assert found <= expected and len(found) >= 0.9 * len(expected) and len(expected) == 60
+
+
 def test_languages_of_held_out_and_mixed_text(spark):
     def text(letters, seed):
         draw = random.Random(seed)
@@ -102,7 +122,7 @@ def test_languages_of_held_out_and_mixed_text(spark):
 
     rows = [(i, text("aeiostrn" if i % 2 else "kwzyjuml", i), "aa" if i % 2 else "bb") for i in range(60)]
     model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    tests = spark.createDataFrame([(0, text("aeiostrn", 901)), (1, text("kwzyjuml", 902)), (2, None), (3, "12 !"),
+    tests = spark.createDataFrame([(0, text("aeiostrn", 901)), (1, text("kwzyjuml", 902)), (2, None), (3, "12 ! ½ ²"),
                                    (4, text("aeiostrn", 3) + " " + text("kwzyjuml", 4))], "doc_id long, text string")
     got = {r.doc_id: r for r in identify_languages(tests, model).collect()}
     assert [got[i].lang_pred for i in range(4)] == ["aa", "bb", "und", "und"]
@@ -175,6 +195,20 @@ def test_page_text_without_an_article_element_is_whole(wrapper):
     assert content_blocks(page) == ["Title", *parts]
 
 
+LINES = "".join(f"<p>Line {i} of the article, which is long, and has commas, too.</p>" for i in range(6))
+BESIDE = "<ul><li>Latest: one thing, and more.</li><li>Latest: another thing, as well.</li></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><![foo[x]]><article>{LINES}</article></body>",
+    f"<body><form action='/'><div>{LINES}</div><input name='q'></form></body>",
+    f"<body><main><article>{LINES}</article><div>{BESIDE}</div></main></body>",
+    f"<body><div><div class='sidebar'>{BESIDE}</div><p><br>{LINES.removeprefix('<p>')}</div></body>",
+    f"<body><article>{LINES}</article><form><p>Search here, please.</p></form></body>"])
+def test_page_text_on_unusual_pages(page):
+    assert content_blocks(page) == [f"Line {i} of the article, which is long, and has commas, too." for i in range(6)]
+
+
 def test_licenses_are_found_inside_text(spark):
     names = list(TEMPLATES)
     texts = [prose(i, 30) + "\n" + TEMPLATES[k] + "\n" + prose(50 + i, 30) for i, k in enumerate(names)] + ODD
@@ -234,13 +268,12 @@ def test_chats_are_read_back_from_their_windows(spark):
     assert later and all(r.formatted.startswith("<|im_start|>system\nBe brief.") for r in later)
 
 
-def test_schedule_stays_within_one_block_of_the_weights():
-    shares = whole_shares({"a": 5, "b": 3, "c": 1.7, None: 0.01}, 500)
-    seen = Counter()
-    for t, source in enumerate(pfair_slots(shares), 1):
+@pytest.mark.parametrize("weights", [{"a": 9, "b": 1}, {"a": 5, "b": 3, "c": 1.7, None: 0.3}, {"a": 1, "b": 0.001}])
+def test_schedule_stays_within_one_block_of_the_weights(weights):
+    total, seen = sum(weights.values()), Counter()
+    for t, source in enumerate(pfair_slots(whole_shares(weights, 100_000))[:10_000], 1):
         seen[source] += 1
-        assert all(abs(seen[k] - t * n / 500) < 1 for k, n in shares.items())
-    assert seen == shares
+        assert all(abs(seen[k] - t * w / total) < 1 for k, w in weights.items())
 
 
 def test_mixing_keeps_every_document(spark):
