@@ -7,7 +7,7 @@ make the keys of a locality-sensitive index; repeating walk and sample raises th
 chance that a changed passage meets its item to the target recall. Matches are
 confirmed by the exact word edit distance.
 
-Windows are embedded only where enough word triples occur in some item: each
+Windows are embedded only where enough word triples occur in some item of that length: each
 edit destroys at most three of an item's triples, so no passage within the edit
 limit is lost. Of neighbouring windows those with the most such triples count, all of
 them if they are level, as inside a longer known text. The triples are kept as a
@@ -52,15 +52,21 @@ def length_class(n: int) -> int:
     return size
 
 
-def is_known(words: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    """Whether the bitmap has each word triple of ``words``."""
-    bit = joined(words, GRAM) >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
+def sized(grams: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of word triples as parts of items of one length class."""
+    return mixed(grams + np.uint64(size) * MIX)
+
+
+def is_known(grams: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has each of ``grams``."""
+    bit = grams >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
     return bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
 
 
-def window_starts(hit: np.ndarray, sums: np.ndarray, size: int) -> np.ndarray:
-    """Starts of the windows of ``size`` words to embed; ``hit`` marks known triples, ``sums`` adds them up from 0."""
+def window_starts(hit: np.ndarray, size: int) -> np.ndarray:
+    """Starts of the windows of ``size`` words to embed; ``hit`` marks known triples."""
     least = max(1, size - GRAM + 1 - GRAM * (1 + int(EDIT_SHARE * size)))
+    sums = np.append(0, np.cumsum(hit, dtype=np.int64))
     if sums[-1] < least:
         return np.empty(0, np.int64)
     at = np.arange(len(hit))
@@ -114,7 +120,7 @@ def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(words) >= GRAM:
                 size = length_class(len(words))
                 keys = walk_keys(words, np.zeros(1, np.int64), size)[0].view(np.int64)
-                rows.append((item, size, words.view(np.int64), np.unique(joined(words, GRAM)).view(np.int64), keys))
+                rows.append((item, size, words.view(np.int64), np.unique(np.r_[grams := joined(words, GRAM), sized(grams, size)]).view(np.int64), keys))
         yield pd.DataFrame(rows, columns=["item_id", "size", "item_words", "grams", "keys"])
 
 
@@ -153,13 +159,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             found: dict[int, list] = {size: [] for size in sizes}
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = normal_words(text, hashes)
-                hit = is_known(words, known_grams).astype(np.int64) if len(words) >= GRAM else np.empty(0)
-                if not hit.any():
+                grams = joined(words, GRAM)
+                if not is_known(grams, known_grams).any():
                     continue
-                sums = np.append(0, np.cumsum(hit))
                 for size in sizes:
-                    for start in window_starts(hit, sums, size):
-                        low, high = max(0, start - size // 4), start + int(size * 1.5) + 2
+                    for start in window_starts(is_known(sized(grams, size), known_grams), size):
+                        low, high = max(0, start - size // 4), start + int(size * 1.75) + 2
                         found[size].append((doc, start, words[start:start + size], words[low:high]))
             for size, rows in found.items():
                 if rows:
@@ -168,6 +173,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                         flat[i, :len(row[2])] = row[2]
                     keys = walk_keys(flat.ravel(), np.arange(len(rows)) * size, size)
                     yield pd.DataFrame({"doc_id": [r[0] for r in rows], "first_word": [r[1] for r in rows],
+                                        "place": [r[1] // max(1, size // 4) for r in rows],
                                         "around": [r[3].view(np.int64) for r in rows],
                                         "keys": list(keys.view(np.int64))})
 
@@ -176,11 +182,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         return pd.Series([item_distance(a, b) for a, b in zip(item, around, strict=True)], dtype="int32")
 
     placed = docs.select("doc_id", "text").mapInPandas(
-        windows, "doc_id long, first_word long, around array<long>, keys array<long>")
-    met = (placed.select("doc_id", "first_word", "around", F.explode("keys").alias("key"))
+        windows, "doc_id long, first_word long, place long, around array<long>, keys array<long>")
+    # Windows that start within a quarter of their length share the words around them, so one is compared.
+    met = (placed.select("doc_id", "first_word", "place", "around", F.explode("keys").alias("key"))
            .join(known.select("item_id", "item_words", F.explode("keys").alias("key")), "key")
-           .groupBy("doc_id", "item_id", "first_word")
-           .agg(F.first("around").alias("around"), F.first("item_words").alias("item_words")))
+           .groupBy("doc_id", "item_id", "place")
+           .agg(F.min("first_word").alias("first_word"), F.min_by("around", "first_word").alias("around"), F.first("item_words").alias("item_words")))
     return (met.withColumn("edits", edits("item_words", "around"))
             .withColumn("item_length", F.size("item_words"))
             .where(F.col("edits") <= EDIT_SHARE * F.col("item_length"))

@@ -101,7 +101,7 @@ def test_leaks_are_found_when_edited(spark):
 @pytest.mark.parametrize("full", [False, True])
 def test_leaks_inside_longer_items_and_with_a_full_filter(spark, monkeypatch, full):
     if full:   # as if the benchmark had far more triples than the filter has bits
-        monkeypatch.setattr(benchmark_leaks, "is_known", lambda words, _: np.ones(max(0, len(words) - 2), np.uint8))
+        monkeypatch.setattr(benchmark_leaks, "is_known", lambda grams, _: np.ones(len(grams), np.uint8))
     long = [prose(i, 100).split() for i in range(30)]
     items = [" ".join(words) for words in long] + [" ".join(words[30:70]) for words in long]
     texts = [prose(500 + i, 40) + " " + changed(" ".join(words), i, 30) + " " + prose(700 + i, 40)
