@@ -63,9 +63,14 @@ def is_known(grams: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
 
 
+def least_known(size: int) -> int:
+    """Fewest known triples in a window of ``size`` words within the edit limit."""
+    return max(1, size - GRAM + 1 - GRAM * (1 + int(EDIT_SHARE * size)))
+
+
 def window_starts(hit: np.ndarray, size: int) -> np.ndarray:
     """Starts of the windows of ``size`` words to embed; ``hit`` marks known triples."""
-    least = max(1, size - GRAM + 1 - GRAM * (1 + int(EDIT_SHARE * size)))
+    least = least_known(size)
     sums = np.append(0, np.cumsum(hit, dtype=np.int64))
     if sums[-1] < least:
         return np.empty(0, np.int64)
@@ -160,10 +165,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = normal_words(text, hashes)
                 grams = joined(words, GRAM)
-                if not is_known(grams, known_grams).any():
-                    continue
+                some = np.flatnonzero(is_known(grams, known_grams))
                 for size in sizes:
-                    for start in window_starts(is_known(sized(grams, size), known_grams), size):
+                    if len(some) < least_known(size):
+                        continue
+                    hit = np.zeros(len(grams), np.uint8)
+                    hit[some] = is_known(sized(grams[some], size), known_grams)
+                    for start in window_starts(hit, size):
                         low, high = max(0, start - size // 4), start + int(size * 1.75) + 2
                         found[size].append((doc, start, words[start:start + size], words[low:high]))
             for size, rows in found.items():
@@ -186,6 +194,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     # Windows that start within a quarter of their length share the words around them, so one is compared.
     met = (placed.select("doc_id", "first_word", "place", "around", F.explode("keys").alias("key"))
            .join(known.select("item_id", "item_words", F.explode("keys").alias("key")), "key")
+           # Each word of the item that is nowhere around takes an edit at least.
+           .where(F.size(F.array_except("item_words", "around")) <= EDIT_SHARE * F.size("item_words"))
            .groupBy("doc_id", "item_id", "place")
            .agg(F.min("first_word").alias("first_word"), F.min_by("around", "first_word").alias("around"), F.first("item_words").alias("item_words")))
     return (met.withColumn("edits", edits("item_words", "around"))
