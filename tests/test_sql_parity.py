@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from sojourn.plans import broods, cleaning, core, diagnostics, jobs, rates, stages
+from sojourn.plans import broods, cleaning, core, diagnostics, jobs, nests, rates, repair, stages
 from tests.compare import assert_same_rows
 
 PAIRS = [
@@ -70,6 +70,10 @@ PAIRS = [
     (jobs.prep_outputs_run, jobs.PREP_OUTPUTS_RUN_SQL),
     (jobs.visit_log_upsert, jobs.VISIT_LOG_UPSERT_SQL),
     (jobs.incremental_interval_refresh, jobs.INCREMENTAL_INTERVAL_REFRESH_SQL),
+    (repair.repaired_visit_log, repair.REPAIRED_VISIT_LOG_SQL),
+    (nests.productivity_by_site_year, nests.PRODUCTIVITY_BY_SITE_YEAR_SQL),
+    (nests.double_coded_nests, nests.DOUBLE_CODED_NESTS_SQL),
+    (nests.lights_event_study, nests.LIGHTS_EVENT_STUDY_SQL),
 ]
 
 
@@ -83,7 +87,8 @@ ODD_PAIRS = [p for p in PAIRS if p[0] in (
     core.brood_success_table, cleaning.nest_terminal_audit, diagnostics.unrecognized_status_values,
     diagnostics.near_miss_site_names, diagnostics.nest_id_variants, diagnostics.entity_span_summary,
     stages.stage_exposure_running, stages.flag_placement_check, rates.daily_failure_rate_by_cause,
-    broods.brood_exposure_histogram, jobs.visit_log_upsert)]
+    broods.brood_exposure_histogram, jobs.visit_log_upsert,
+    repair.repaired_visit_log, nests.productivity_by_site_year, nests.double_coded_nests)]
 
 
 @pytest.mark.parametrize("query,sql", ODD_PAIRS, ids=[q.__name__ for q, _ in ODD_PAIRS])
