@@ -11,10 +11,10 @@ The index is read without listing all pairs of a bucket. Members are first
 compared with one document for each bucket, its center. It is chosen for the company
 it has in its buckets, so in a group of near copies it is the text closest to the
 original. Only members in different components are left to compare. In
-small buckets they are listed. In large ones a pair must share a shingle that is
-not common around the center, or be so short that common ones suffice, and is
-looked up by that (see ``beyond_common``). Links are confirmed on full shingle
-sets.
+small buckets they are listed. In large ones each text is described by how it
+differs from what is common around the center, and pairs are looked up by the
+differences they share (see ``_looked_up``). Links are confirmed on full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from sojourn.llm.components import components
 from sojourn.llm.scratch import saved
-from sojourn.llm.word_hashes import MIX, WordHashes, mixed, shingle_set
+from sojourn.llm.word_hashes import WordHashes, shingle_set
 
 CHUNKS, SYMBOLS, SYMBOL_BITS = 16, 4, 16
 MOST_DIFFERENT = CHUNKS * 2 - 1
@@ -109,49 +109,66 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  .where(similar("of_a", "of_b")).select("a", "b"))
 
 
-def beyond_common(x: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """What a set similar to ``x`` must have, given any set of ``common`` shingles.
-
-    Two similar sets share at least ``percent`` % of either. If a part of that is
-    not common, its least shingle is among the first of both sets' uncommon ones.
-    If all of it is common, the other set has one of a few sizes, as ``x`` has too
-    few common shingles for a larger one. Returns those shingles, those sizes, and
-    the size of ``x`` if all it shares can be common.
-    """
-    outside = np.setdiff1d(x, common, assume_unique=True)
-    inside, least = len(x) - len(outside), -(-percent * len(x) // 100)
-    first = outside[:len(outside) - max(1, least - inside) + 1]
-    sizes = np.arange(least, inside * (100 + percent) // percent - len(x) + 1)
-    return first, sizes, np.array([len(x)] if inside >= least else [], np.int64)
+def differences(x: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """What only one of two sets has: first what ``x`` adds, then what it lacks, in the order of ``common``."""
+    return np.concatenate([np.setdiff1d(x, common, assume_unique=True), common[~np.isin(common, x)]])
 
 
 def _looked_up(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``members`` (id, center, component, main) that could still be similar."""
-    @F.pandas_udf("shingles array<long>, asked array<long>, given array<long>")
-    def keys(center: pd.Series, x: pd.Series, common: pd.Series) -> pd.DataFrame:
-        rows = []
-        for c, one, other in zip(center, x, common, strict=True):
-            salt = mixed(np.array([c], np.int64).view(np.uint64) * MIX)
-            first, *sizes = beyond_common(one.view(np.uint64), other.view(np.uint64), percent)
-            rows.append([mixed(first ^ salt).view(np.int64),
-                         *[mixed(n.astype(np.uint64) * MIX + salt).view(np.int64) for n in sizes]])
-        return pd.DataFrame(rows, columns=["shingles", "asked", "given"])
+    """Pairs (a, b) of ``members`` (id, center, component, main) that link all components that can be linked.
+
+    With D(x) for the differences of x from the common shingles around a center,
+    two sets differ in |D(x)| + |D(y)| - 2 |D(x) & D(y)| shingles. They are similar
+    if that is at most (100 - percent) / (100 + percent) of their summed sizes, or
+
+        excess(x) + excess(y) <= 2 (100 + percent) |D(x) & D(y)|
+        where excess(x) = (100 + percent) |D(x)| - (100 - percent) |x|.
+
+    If the left side is at most 0, both texts are also similar to the text of least
+    excess, so one pair with that text does for each. All other pairs share
+    differences, and the more the larger their excess. Both have one of these among
+    their first differences, rare ones first, and are looked up by it.
+    """
+    @F.pandas_udf("array<long>")
+    def differing(x: pd.Series, common: pd.Series) -> pd.Series:
+        return pd.Series([differences(a, b) for a, b in zip(x, common, strict=True)])
 
+    whole, rest = 100 + percent, 100 - percent
     placed = members.join(sets, "id")
     sizes = members.groupBy("center").agg(F.count("*").alias("members"))
     # At most COMMON_SHARE times the mean size of the members' sets for each center.
     common = (placed.select("center", F.explode("shingles").alias("s")).groupBy("center", "s")
               .agg(F.count("*").alias("n")).join(sizes, "center")
               .where((F.col("n") >= LEAST_COMMON) & (F.col("n") * COMMON_SHARE >= F.col("members")))
-              .groupBy("center").agg(F.sort_array(F.collect_list("s")).alias("common")))
-    keyed = saved(placed.join(common, "center", "left").select(
-        "id", "component", "main",
-        keys("center", "shingles", F.coalesce("common", F.array().cast("array<long>"))).alias("k")))
-    asks = keyed.where("component != main").select(
-        F.col("id").alias("a"), F.col("component").alias("ca"), F.explode(F.concat("k.shingles", "k.asked")).alias("k"))
-    gives = keyed.select(
-        F.col("id").alias("b"), F.col("component").alias("cb"), F.explode(F.concat("k.shingles", "k.given")).alias("k"))
-    return asks.join(gives, "k").where("ca != cb").select("a", "b")
+              .groupBy("center")
+              .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "s"))).alias("common")))
+    placed = saved(placed.join(common, "center", "left")
+                   .withColumn("own", differing("shingles", F.coalesce("common.s", F.array().cast("array<long>"))))
+                   .select("id", "center", "component", (F.col("component") != F.col("main")).alias("odd"), "own",
+                           (whole * F.size("own") - rest * F.size("shingles")).alias("excess")))
+    least = placed.groupBy("center").agg(
+        F.min(F.struct("excess", "id", "component")).alias("best"),
+        F.min(F.when(F.col("odd"), F.col("excess"))).alias("least_odd"))
+    placed = placed.join(least, "center")
+    central = (placed.where("component != best.component and excess + best.excess <= 0")
+               .select(F.col("id").alias("a"), F.col("best.id").alias("b")))
+
+    def first(side: DataFrame, other: str, name: str) -> DataFrame:
+        """One row for each difference that may be the first of those shared with a set of excess ``other``."""
+        shared = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col(other)) / (2 * whole)))
+        some = F.slice("own", F.lit(1), F.greatest(F.size("own") - shared + 1, F.lit(0)).cast("int"))
+        return (side.select("center", F.col("id").alias(name), F.col("component").alias("c" + name),
+                            F.col("excess").alias("e" + name), F.size("own").alias("size"),
+                            F.posexplode(some).alias("i", "s"))
+                .withColumn("left_" + name, F.col("size") - F.col("i")).drop("size", "i"))
+
+    asks = first(placed.where("odd"), "best.excess", "a")
+    gives = first(placed.where("least_odd is not null"), "least_odd", "b")
+    enough = F.col("ea") + F.col("eb") <= 2 * whole * F.least("left_a", "left_b")
+    alike = (asks.withColumnsRenamed({"center": "center_a", "s": "s_a"})
+             .join(gives, (F.col("center_a") == F.col("center")) & (F.col("s_a") == F.col("s"))
+                   & (F.col("ca") != F.col("cb")) & enough).select("a", "b"))
+    return central.unionByName(alike)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -179,7 +196,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     centers = votes.groupBy("key").agg(F.max(F.struct("votes", "usual")).alias("most"))
     index = saved(index.join(centers.select("key", F.col("most.usual").alias("center")), "key"))
     sets = saved(docs.select("doc_id", "text")
-                 .join(index.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                 .join(index.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
                  .mapInPandas(_sets, "id long, shingles array<long>"))
 
     def close(pairs: DataFrame) -> DataFrame:

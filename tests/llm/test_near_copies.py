@@ -3,27 +3,43 @@
 import random
 
 import numpy as np
-import pytest
-
-from sojourn.llm.near_duplicates import beyond_common, near_duplicates
-
-
-@pytest.mark.parametrize("seed", range(5))
-def test_similar_sets_always_meet_in_a_lookup(seed):
-    draw = np.random.default_rng(seed)
-    met = 0
-    for _ in range(2000):
-        base = draw.choice(400, draw.integers(5, 60), replace=False)
-        x, y = (np.union1d(base[draw.random(len(base)) > 0.08], draw.choice(400, draw.integers(0, 6)))
-                for _ in range(2))
-        common = np.union1d(base[draw.random(len(base)) > draw.random()], draw.choice(400, 20))
-        if min(len(x), len(y)) == 0 or 100 * len(np.intersect1d(x, y)) < 75 * len(np.union1d(x, y)):
-            continue
-        met += 1
-        first_x, asked, _ = beyond_common(x, common, 75)
-        first_y, _, given = beyond_common(y, common, 75)
-        assert len(np.intersect1d(first_x, first_y)) or len(np.intersect1d(asked, given))
-    assert met > 100
+
+from sojourn.llm.near_duplicates import _looked_up, near_duplicates
+
+
+def test_lookups_link_all_similar_sets(spark):
+    draw = np.random.default_rng(3)
+    sets, members, expected = [], [], {}
+    for center in range(30):
+        # Made-up sets: parts of one set with a few values added, from nearly whole to half of it.
+        base = draw.choice(10**6, draw.integers(5, 80), replace=False)
+        group = [np.union1d(base[draw.random(len(base)) > draw.random() / 2], draw.choice(50, draw.integers(0, 8)))
+                 for _ in range(40)]
+        ids = range(100 * center, 100 * center + len(group))
+        links = [(i, j) for i, x in zip(ids, group, strict=True) for j, y in zip(ids, group, strict=True)
+                 if i < j and 100 * len(np.intersect1d(x, y)) >= 75 * len(np.union1d(x, y))]
+        expected |= groups(ids, links)
+        sets += [(i, [int(v) for v in x]) for i, x in zip(ids, group, strict=True)]
+        members += [(i, center, i, -1) for i in ids]
+    pairs = _looked_up(spark.createDataFrame(members, "id long, center long, component long, main long"),
+                       spark.createDataFrame(sets, "id long, shingles array<long>"), 75).distinct().collect()
+    values = {i: set(x) for i, x in sets}
+    links = [(a, b) for a, b in pairs if 100 * len(values[a] & values[b]) >= 75 * len(values[a] | values[b])]
+    assert groups(values, links) == expected
+    assert 30 < len(set(expected.values())) < len(sets)
+
+
+def groups(ids, links) -> dict[int, int]:
+    """The least id that each of ``ids`` is linked with over any number of ``links``."""
+    found = {i: i for i in ids}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if found[a] != found[b]:
+                found[a] = found[b] = min(found[a], found[b])
+                changed = True
+    return found
 
 
 def test_large_group_of_near_copies_equals_brute_force(spark):
