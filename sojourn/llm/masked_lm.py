@@ -28,6 +28,7 @@ SIDE = 2                    # neighbours seen on each side
 WIDTH = 16
 DIGITS = 64                 # a word is two digits of this base: first its class, then its place there
 RARE = 256                  # places shared by all words outside the vocabulary
+PIECE = 1 << 15             # words handled together
 VOCABULARY = DIGITS * DIGITS - RARE - 1
 EDGE = DIGITS * DIGITS - 1  # stands for a neighbour beyond the text's ends
 SHAPES = {"words": (DIGITS * DIGITS, WIDTH), "sides": (2 * SIDE, WIDTH), "first": (WIDTH, DIGITS),
@@ -64,56 +65,78 @@ class Encoder(dict):
         return np.fromiter((self[w] for w in found), np.int64, len(found))
 
 
-def _around(ids: np.ndarray) -> np.ndarray:
-    padded = np.concatenate([np.full(SIDE, EDGE), ids, np.full(SIDE, EDGE)])
-    return np.stack([padded[k:k + len(ids)] for k in range(2 * SIDE + 1) if k != SIDE], axis=1)
+def _around(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all ``texts`` in a row, and the neighbours each has in its own text."""
+    gap = np.full(SIDE, EDGE)
+    row = np.concatenate([gap, *[part for ids in texts for part in (ids, gap)]])
+    at = np.flatnonzero(row != EDGE)
+    return row[at], np.stack([row[at + k] for k in range(-SIDE, SIDE + 1) if k], axis=1)
+
+
+def pieces(batches: Iterator[pd.DataFrame], encoder: Encoder) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """The rows of ``batches`` a few at a time, with their encoded texts: at least PIECE words, but for the last."""
+    for batch in batches:
+        texts, start, size = [], 0, 0
+        for end, text in enumerate(batch["text"], 1):
+            texts.append(encoder.encode(text))
+            size += len(texts[-1])
+            if size >= PIECE or end == len(batch):
+                yield batch.iloc[start:end], texts
+                texts, start, size = [], end, 0
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    np.exp(x - x.max(axis=1, keepdims=True), out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    np.exp(x - x.max(axis=0), out=x)
+    x /= x.sum(axis=0)
     return x
 
 
 def _forward(net: dict, ids: np.ndarray, near: np.ndarray):
-    hidden = np.zeros((len(ids), WIDTH), np.float32)
-    for k in range(2 * SIDE):
-        hidden += net["words"][near[:, k]] * net["sides"][k]
-    np.tanh(hidden, out=hidden)
+    """The neighbours' vectors, and in one column a word: hidden values, both digits, and either's probabilities."""
+    seen = net["words"].take(near, axis=0).reshape(len(ids), -1)
+    hidden = np.tanh((np.tile(np.eye(WIDTH, dtype=np.float32), 2 * SIDE) * net["sides"].ravel()) @ seen.T)
     a, b = ids // DIGITS, ids % DIGITS
-    return (hidden, a, b, _softmax(hidden @ net["first"] + net["first_bias"]),
-            _softmax(hidden @ net["second"] + net["second_bias"][a]))
+    return (seen, hidden, a, b, _softmax(net["first"].T @ hidden + net["first_bias"][:, None]),
+            _softmax(net["second"].T @ hidden + net["second_bias"].T[:, a]))
 
 
-def word_scores(net: dict, ids: np.ndarray) -> np.ndarray:
-    """Log-probability of each word given its neighbours."""
-    out, near = np.empty(len(ids)), _around(ids)
-    for i in range(0, len(ids), 8192):
-        _, a, b, p, q = _forward(net, ids[i:i + 8192], near[i:i + 8192])
+def word_scores(net: dict, texts: list[np.ndarray]) -> np.ndarray:
+    """Log-probability of each word of ``texts`` given its neighbours."""
+    ids, near = _around(texts)
+    out = np.empty(len(ids))
+    for i in range(0, len(ids), 1024):
+        _, _, a, b, p, q = _forward(net, ids[i:i + 1024], near[i:i + 1024])
         at = np.arange(len(a))
-        out[i:i + 8192] = np.log(p[at, a] + 1e-30) + np.log(q[at, b] + 1e-30)
+        out[i:i + 1024] = np.log(p[a, at] + 1e-30) + np.log(q[b, at] + 1e-30)
     return out
 
 
-def learn(net: dict, ids: np.ndarray, rate: float, batch: int = 256) -> None:
-    """One pass of gradient descent over the words of a text, in place."""
-    near = _around(ids)
+def _subtract(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Take ``values`` from the ``rows`` of ``table``; rows may repeat."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")      # short integers sort fastest
+    ordered = rows[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    table[ordered[first]] -= np.add.reduceat(values[order], first, axis=0)
+
+
+def learn(net: dict, texts: list[np.ndarray], rate: float, batch: int = 1024) -> None:
+    """One pass of gradient descent over the words of ``texts``, in place."""
+    ids, near = _around(texts)
     for i in range(0, len(ids), batch):
         part = near[i:i + batch]
-        hidden, a, b, p, q = _forward(net, ids[i:i + batch], part)
+        seen, hidden, a, b, p, q = _forward(net, ids[i:i + batch], part)
         at = np.arange(len(a))
-        p[at, a] -= 1
-        q[at, b] -= 1
-        back = (p @ net["first"].T + q @ net["second"].T) * (1 - hidden ** 2)
-        step = rate / len(a) ** 0.5
-        net["first"] -= step * hidden.T @ p
-        net["first_bias"] -= step * p.sum(axis=0)
-        net["second"] -= step * hidden.T @ q
-        np.add.at(net["second_bias"], a, -step * q)
-        for k in range(2 * SIDE):
-            seen = net["words"][part[:, k]]
-            np.add.at(net["words"], part[:, k], -step * back * net["sides"][k])
-            net["sides"][k] -= step * (back * seen).sum(axis=0)
+        p[a, at] -= 1
+        q[b, at] -= 1
+        back = ((net["first"] @ p + net["second"] @ q) * (1 - hidden ** 2)).T
+        step = np.float32(rate / len(a) ** 0.5)
+        net["first"] -= step * hidden @ p.T
+        net["first_bias"] -= step * p.sum(axis=1)
+        net["second"] -= step * hidden @ q.T
+        net["second_bias"] -= step * (a == np.arange(DIGITS)[:, None]).astype(np.float32) @ q.T
+        back = np.tile(step * back, 2 * SIDE)
+        _subtract(net["words"], part.ravel(), (back * net["sides"].ravel()).reshape(-1, WIDTH))
+        net["sides"] -= np.einsum("nw,nw->w", back, seen).reshape(-1, WIDTH)
 
 
 class Vocabulary(NamedTuple):
@@ -162,12 +185,10 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = 2, share: int = 1,
         start = spark.sparkContext.broadcast(values)
 
         def fit(batches: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
-            net, encode, seen = unpacked(start.value.copy()), Encoder(encoder.value).encode, 0
-            for batch in batches:
-                for text in batch["text"]:
-                    ids = encode(text)
-                    learn(net, ids, rate)
-                    seen += len(ids)
+            net, seen = unpacked(start.value.copy()), 0
+            for _, texts in pieces(batches, Encoder(encoder.value)):
+                learn(net, texts, rate)
+                seen += sum(map(len, texts))
             if seen:
                 yield pd.DataFrame({"seen": [float(seen)], "net": [packed(net).tobytes()]})
 
@@ -200,22 +221,20 @@ def score_documents(docs: DataFrame, words: Vocabulary, values: np.ndarray) -> D
         numbers, totals, packed_values = model.value
         encoder, net = Encoder(numbers), unpacked(packed_values)
         of_place = np.log1p([totals.get(VOCABULARY + i, 0) for i in range(RARE)])
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                ids = encoder.encode(text)
-                places = ids[ids >= VOCABULARY] - VOCABULARY
-                rare = Counter(w for w in (text or "").lower().split() if w not in numbers) if len(places) else {}
-                rows.append((len(ids), float(word_scores(net, ids).sum() - of_place[places].sum()),
-                             [{"word": w, "times": n} for w, n in rare.items()]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [r[0] for r in rows],
-                                "score": [r[1] for r in rows], "rare": [r[2] for r in rows]})
+        for batch, texts in pieces(batches, encoder):
+            ids, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+            scores = word_scores(net, texts)
+            scores[ids >= VOCABULARY] -= of_place[ids[ids >= VOCABULARY] - VOCABULARY]
+            sums = np.diff(np.concatenate([[0.0], np.cumsum(scores)])[np.concatenate([[0], np.cumsum(sizes)])])
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "n_tokens": sizes, "score": sums,
+                "rare": [[w for w in (text or "").lower().split() if w not in numbers] for text in batch["text"]]})
 
     scored = saved(docs.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_tokens long, score double, rare array<struct<word string, times long>>")
+        score, "doc_id long, n_tokens long, score double, rare array<string>")
         .withColumn("row", F.monotonically_increasing_id()))
-    counts = (scored.select("row", F.inline("rare")).join(words.rare.where("n > 1"), "word")
-              .groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("counts")))
+    counts = (scored.select("row", F.explode("rare").alias("word")).join(words.rare.where("n > 1"), "word")
+              .groupBy("row").agg(F.sum(F.log("n")).alias("counts")))
     return (scored.join(counts, "row", "left")
             .withColumn("log_likelihood", F.col("score") + F.coalesce("counts", F.lit(0.0)))
             .select("doc_id", "n_tokens", "log_likelihood",
