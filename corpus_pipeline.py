@@ -21,9 +21,9 @@ from sojourn.llm.source_mix import mix_sources
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    measured = saved(measure(docs))
-    verdict = saved(judge(measured, fit_ranges(measured)).where("kept").select("doc_id"))
-    return docs.join(verdict, "doc_id", "left_semi").select(*docs.columns)
+    # Each document travels with its measures, so that no join has to bring its text back.
+    measured = saved(measure(docs, carry=True))
+    return judge(measured, fit_ranges(measured)).where("kept").select("document.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     kept = saved(near_duplicates(docs).where("kept").select("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by content-defined runs of lines.
+"""Removal of passages that repeat across documents, by runs of whole lines.
 
 A passage is a run of lines that is long enough. From every line on, the shortest
 such run is taken, and up to every line as well. These runs depend on nothing but
@@ -9,6 +9,9 @@ its last. The first document with a run keeps it; the others lose its lines.
 Near copies of a whole document also repeat its passages. A document whose set of
 five-word shingles is at least 75 % alike to that of the passage's first document
 keeps the passage, since near-duplicate detection removes one of the two.
+
+Runs are compared by SHA-256 digests, taken while the texts are read first. What is
+joined to texts grows with the documents, so those joins never broadcast.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def _run_text(lines: Column, run: Column) -> Column:
 
 
 def _shortest_runs(lines: Column, min_chars: int) -> Column:
-    """(first, last, hash) of the shortest runs of ``min_chars`` characters from and up to each line.
+    """(first, last, digest) of the shortest runs of ``min_chars`` characters from and up to each line.
 
     Empty lines are passed over. Line feeds between lines count as characters.
     """
@@ -57,7 +60,7 @@ def _shortest_runs(lines: Column, min_chars: int) -> Column:
         F.transform(e, lambda _, i: from_line(at, e, i)))))
     return F.transform(runs, lambda r: F.struct(
         r["first"].alias("first"), r["last"].alias("last"),
-        F.xxhash64(_run_text(lines, r)).alias("hash")))
+        F.unhex(F.sha2(_run_text(lines, r), 256)).alias("digest")))
 
 
 def shingle_set(text: Column) -> Column:
@@ -75,7 +78,7 @@ def shingle_set(text: Column) -> Column:
 def _near_copies(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (doc_id, owner) of documents whose full shingle sets are alike."""
     involved = pairs.select(F.explode(F.array("doc_id", "owner")).alias("doc_id")).distinct()
-    sets = saved(docs.join(involved, "doc_id", "left_semi")
+    sets = saved(docs.join(involved.hint("merge"), "doc_id", "left_semi")
                  .select("doc_id", shingle_set(F.col("text")).alias("shingles")))
     sizes = sets.select("doc_id", F.size("shingles").alias("n"))
     # Sets of too different size cannot be alike.
@@ -99,22 +102,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 160) -> DataFrame:
     """
     runs = saved(docs.select("doc_id", F.inline(let(
         _lines_of(F.col("text")), lambda lines: _shortest_runs(lines, min_chars)))))
-    common = (runs.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a < b").select("hash"))
-    # Texts are read again only for documents with repeated hashes, to compare by a safe digest.
-    suspects = (runs.join(common, "hash", "left_semi").groupBy("doc_id")
-                .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-
-    def with_digest(lines: Column) -> Column:
-        return F.transform("runs", lambda r: F.struct(
-            r["first"].alias("first"), r["last"].alias("last"),
-            F.unhex(F.sha2(_run_text(lines, r), 256)).alias("digest")))
-
-    found = saved(docs.select("doc_id", "text").join(suspects, "doc_id")
-                  .select("doc_id", F.inline(let(_lines_of(F.col("text")), with_digest))))
-    owners = (found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
-              .where("owner < latest").drop("latest"))
-    repeated = saved(found.join(owners, "digest").where("doc_id != owner")
+    # Written first, so that Spark can split the join where one passage is very common.
+    owners = saved(runs.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
+                   .where("owner < latest").drop("latest"))
+    repeated = saved(runs.join(owners, "digest").where("doc_id != owner")
                      .groupBy("doc_id", "owner").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
     copied = (repeated.join(_near_copies(docs, repeated.select("doc_id", "owner")),
                             ["doc_id", "owner"], "left_anti")
@@ -133,7 +124,7 @@ def remove_repeated_passages(docs: DataFrame, min_chars: int = 160) -> DataFrame
     taken = saved(repeated_lines(docs, min_chars)).select("doc_id", F.col("lines").alias("_gone"))
     left = F.array_join(F.filter(F.split("text", "\n"),
                                  lambda x, i: ~F.array_contains(F.col("_gone"), i)), "\n")
-    out = (docs.join(taken, "doc_id", "left")
+    out = (docs.join(taken.hint("merge"), "doc_id", "left")
            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
            .withColumn("n_removed_lines", F.coalesce(F.size("_gone"), F.lit(0))))
     if "n_chars" in docs.columns:

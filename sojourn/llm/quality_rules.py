@@ -69,11 +69,12 @@ def repeated_window_words(word_list: Column, size: int = REPEAT_WINDOW) -> Colum
                .otherwise(covered(w)))
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, carry: bool = False) -> DataFrame:
     """doc_id, lang and source of ``docs`` with the counts and rates of each text.
 
     Null or blank text has 0 for every count and null rates, and fails the base
-    rules. Other columns of ``docs`` are not carried along.
+    rules. Other columns of ``docs`` are not carried along, unless ``carry`` asks
+    for the whole row as the struct ``document``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"),
@@ -91,7 +92,8 @@ def measure(docs: DataFrame) -> DataFrame:
         return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
 
     # A generator computes the counts once; plain columns would repeat them per use.
-    return (docs.select("doc_id", "lang", "source", F.inline(F.array(counts)))
+    whole = [F.struct(*docs.columns).alias("document")] if carry else []
+    return (docs.select("doc_id", "lang", "source", *whole, F.inline(F.array(counts)))
             .withColumns({
                 "word_length": rate("word_chars", "n_words"),
                 "symbol_rate": rate("n_symbols", "word_chars"),
