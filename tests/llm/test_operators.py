@@ -210,10 +210,24 @@ def test_page_text_on_unusual_pages(page):
 
 
 def test_licenses_are_found_inside_text(spark):
-    names = list(TEMPLATES)
-    texts = [prose(i, 30) + "\n" + TEMPLATES[k] + "\n" + prose(50 + i, 30) for i, k in enumerate(names)] + ODD
+    notices = [(k, text) for k, texts in TEMPLATES.items() for text in texts]
+    texts = [prose(i, 30) + "\n" + text + "\n" + prose(50 + i, 30) for i, (_, text) in enumerate(notices)] + ODD
     got = {(r.doc_id, r.license) for r in scan_licenses(frame(spark, texts)).collect()}
-    assert {(i, k) for i, k in enumerate(names)} == got
+    assert {(i, k) for i, (k, _) in enumerate(notices)} == got
+
+
+def test_licenses_that_differ_in_a_name_or_version_are_told_apart(spark):
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    texts = {
+        notice.format("General Public License", 2): {"GPL-2.0"},
+        notice.format("Lesser General Public License", "2.1"): {"LGPL-2.1"},
+        notice.format("Affero General Public License", 3): {"AGPL-3.0"},
+        "The code is licensed under the MIT license, the data are licensed under CC BY-SA 4.0.": {"MIT", "CC-BY-SA-4.0"},
+        "It is subject to the terms of this shop, and free of charge.": set(),
+    }
+    found = scan_licenses(frame(spark, list(texts))).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
 
 
 def test_repeated_passages_stay_in_one_document(spark):
