@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.scratch import saved
+from sojourn.llm.scratch import merged, saved
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -29,8 +29,8 @@ def components(links: DataFrame) -> DataFrame:
     while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        small = large.join(large.groupBy("a").agg(F.min("b").alias("m")), "a")
+        large = merged(both.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = merged(large, large.groupBy("a").agg(F.min("b").alias("m")), "a")
         edges = saved(small.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                    F.col("m").alias("b")).distinct())
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.components import components
-from sojourn.llm.scratch import saved
+from sojourn.llm.scratch import merged, saved
 from sojourn.llm.word_hashes import WordHashes, shingle_set
 
 CHUNKS, SYMBOLS, SYMBOL_BITS = 16, 4, 16
@@ -105,7 +105,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series(out, dtype=bool)
 
     of = {c: sets.select(F.col("id").alias(c), F.col("shingles").alias("of_" + c)) for c in "ab"}
-    return saved(pairs.join(of["a"], "a").join(of["b"], "b")
+    return saved(merged(merged(pairs, of["a"], "a"), of["b"], "b")
                  .where(similar("of_a", "of_b")).select("a", "b"))
 
 
@@ -134,22 +134,22 @@ def _looked_up(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series([differences(a, b) for a, b in zip(x, common, strict=True)])
 
     whole, rest = 100 + percent, 100 - percent
-    placed = members.join(sets, "id")
+    placed = merged(members, sets, "id")
     sizes = members.groupBy("center").agg(F.count("*").alias("members"))
     # At most COMMON_SHARE times the mean size of the members' sets for each center.
-    common = (placed.select("center", F.explode("shingles").alias("s")).groupBy("center", "s")
-              .agg(F.count("*").alias("n")).join(sizes, "center")
+    common = (merged(placed.select("center", F.explode("shingles").alias("s")).groupBy("center", "s")
+                     .agg(F.count("*").alias("n")), sizes, "center")
               .where((F.col("n") >= LEAST_COMMON) & (F.col("n") * COMMON_SHARE >= F.col("members")))
               .groupBy("center")
               .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "s"))).alias("common")))
-    placed = saved(placed.join(common, "center", "left")
+    placed = saved(merged(placed, common, "center", "left")
                    .withColumn("own", differing("shingles", F.coalesce("common.s", F.array().cast("array<long>"))))
                    .select("id", "center", "component", (F.col("component") != F.col("main")).alias("odd"), "own",
                            (whole * F.size("own") - rest * F.size("shingles")).alias("excess")))
     least = placed.groupBy("center").agg(
         F.min(F.struct("excess", "id", "component")).alias("best"),
         F.min(F.when(F.col("odd"), F.col("excess"))).alias("least_odd"))
-    placed = placed.join(least, "center")
+    placed = merged(placed, least, "center")
     central = (placed.where("component != best.component and excess + best.excess <= 0")
                .select(F.col("id").alias("a"), F.col("best.id").alias("b")))
 
@@ -165,9 +165,9 @@ def _looked_up(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     asks = first(placed.where("odd"), "best.excess", "a")
     gives = first(placed.where("least_odd is not null"), "least_odd", "b")
     enough = F.col("ea") + F.col("eb") <= 2 * whole * F.least("left_a", "left_b")
-    alike = (asks.withColumnsRenamed({"center": "center_a", "s": "s_a"})
-             .join(gives, (F.col("center_a") == F.col("center")) & (F.col("s_a") == F.col("s"))
-                   & (F.col("ca") != F.col("cb")) & enough).select("a", "b"))
+    alike = merged(asks.withColumnsRenamed({"center": "center_a", "s": "s_a"}), gives,
+                   (F.col("center_a") == F.col("center")) & (F.col("s_a") == F.col("s"))
+                   & (F.col("ca") != F.col("cb")) & enough).select("a", "b")
     return central.unionByName(alike)
 
 
@@ -185,23 +185,23 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                     .agg(F.min("doc_id").alias("id"), F.first("sig").alias("sig")))
     signatures = classes.select("id", "sig")
     index = _index(signatures)
-    index = saved(index.join(index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+    index = saved(merged(index, index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
     company = index.groupBy("id").agg(F.sum("n").alias("company"))
-    centers = index.join(company, "id").groupBy("key").agg(
+    centers = merged(index, company, "id").groupBy("key").agg(
         F.max(F.struct("company", "id")).alias("most")).select("key", F.col("most.id").alias("center"))
     # Members that lost the same original shingle may share a bucket without the original:
     # each bucket takes the center that most of its members meet most often.
-    usual = index.join(centers, "key").groupBy("id").agg(F.mode("center", True).alias("usual"))
-    votes = index.join(usual, "id").groupBy("key", "usual").agg(F.count("*").alias("votes"))
+    usual = merged(index, centers, "key").groupBy("id").agg(F.mode("center", True).alias("usual"))
+    votes = merged(index, usual, "id").groupBy("key", "usual").agg(F.count("*").alias("votes"))
     centers = votes.groupBy("key").agg(F.max(F.struct("votes", "usual")).alias("most"))
-    index = saved(index.join(centers.select("key", F.col("most.usual").alias("center")), "key"))
-    sets = saved(docs.select("doc_id", "text")
-                 .join(index.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+    index = saved(merged(index, centers.select("key", F.col("most.usual").alias("center")), "key"))
+    sets = saved(merged(docs.select("doc_id", "text"), index.select(F.col("id").alias("doc_id")).distinct(),
+                        "doc_id", "left_semi")
                  .mapInPandas(_sets, "id long, shingles array<long>"))
 
     def close(pairs: DataFrame) -> DataFrame:
         of = {c: signatures.select(F.col("id").alias(c), F.col("sig").alias("sig_" + c)) for c in "ab"}
-        return (pairs.join(of["a"], "a").join(of["b"], "b")
+        return (merged(merged(pairs, of["a"], "a"), of["b"], "b")
                 .where(_different_symbols(F.col("sig_a"), F.col("sig_b")) <= MOST_DIFFERENT)
                 .select("a", "b"))
 
@@ -211,23 +211,23 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     # What is left: bucket members outside the component of the bucket's center.
     node = found.select(F.col("node").alias("id"), "component")
-    placed = (index.join(node, "id", "left").withColumn("component", F.coalesce("component", "id"))
-              .join(node.select(F.col("id").alias("center"), F.col("component").alias("main")), "center", "left")
+    placed = merged(index, node, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = (merged(placed, node.select(F.col("id").alias("center"), F.col("component").alias("main")), "center", "left")
               .withColumn("main", F.coalesce("main", "center")))
-    placed = saved(placed.join(placed.where("component != main").select("key").distinct(), "key", "left_semi"))
+    placed = saved(merged(placed, placed.where("component != main").select("key").distinct(), "key", "left_semi"))
     listed = placed.where(F.col("n") <= LISTED_BUCKET)
     odd = listed.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("ca"))
     other = listed.select("key", F.col("id").alias("b"), F.col("component").alias("cb"))
     members = (placed.where((F.col("n") > LISTED_BUCKET) & (F.col("id") != F.col("center")))
                .select("id", "center", "component", "main").distinct())
-    late = (odd.join(other, "key").where("ca != cb").select("a", "b")
+    late = (merged(odd, other, "key").where("ca != cb").select("a", "b")
             .unionByName(_looked_up(members, sets, percent))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    late = merged(late, stars, ["a", "b"], "left_anti")
     late = _confirmed(close(late), sets, percent)
     found = saved(components(
         late.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))))
-    return (features.join(classes.select("set_id", "id"), "set_id", "left")
-            .join(found.select(F.col("node").alias("id"), "component"), "id", "left")
+    return (merged(merged(features, classes.select("set_id", "id"), "set_id", "left"),
+                   found.select(F.col("node").alias("id"), "component"), "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

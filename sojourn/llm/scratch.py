@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from sojourn.sources.store import work_root
 
@@ -27,3 +27,12 @@ def saved(df: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def merged(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right``, which grows with the documents and so is never broadcast.
+
+    Spark judges a table by the size of its files. Signatures and identifiers
+    take many times that in memory, and a broadcast holds them all in the driver.
+    """
+    return left.join(right.hint("merge"), on, how)

@@ -63,3 +63,16 @@ def test_large_group_of_near_copies_equals_brute_force(spark):
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
     assert found == dict(enumerate(component))
     assert len(set(component)) > 1
+
+
+def test_no_table_that_grows_with_the_documents_is_broadcast(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "another text of a few words")],
+                                 "doc_id long, text string")
+    # With this limit any broadcast fails, as one of many documents does for lack of memory.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        rows = near_duplicates(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {1: 1, 2: 1, 3: 3}
