@@ -97,11 +97,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_root(spark) + "/_checkpoints")
 
 
-def _buckets_of(df: DataFrame, bucket_col: str) -> list[int]:
-    """Distinct bucket numbers in ``df``; at most the number of buckets, a small bound."""
-    return sorted(r[0] for r in df.select(bucket_col).distinct().collect())
-
-
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
@@ -137,6 +132,16 @@ class TableStore:
             writer = writer.option(key, value)
         writer.save(path)
 
+    def _save_buckets(self, df: DataFrame, path: str, fmt: str, bucket_col: str) -> list[int]:
+        """Write ``df`` by bucket; return the buckets that have rows.
+
+        The rows of a bucket are brought together first. Otherwise every task
+        writes a file for each bucket, and small batches end as thousands of files.
+        """
+        self._save(df.hint("rebalance", bucket_col), path, fmt, None, (bucket_col,))
+        written = self.spark.read.schema(df.schema).format(fmt).load(path)
+        return sorted(r[0] for r in written.select(bucket_col).distinct().collect())
+
     def write(self, df: DataFrame, table: str, fmt: str = "parquet",
               options: dict | None = None, batch: int | None = None) -> str:
         """Write ``df`` as a new version of ``table`` and make it current; return its path."""
@@ -184,12 +189,7 @@ class TableStore:
             self._save(df, path, fmt, None)
             self._commit([(table, version, path, fmt, "part", batch, None)])
             return path
-        df = df.persist()
-        try:
-            present = _buckets_of(df, bucket_col)
-            self._save(df, path, fmt, None, (bucket_col,))
-        finally:
-            df.unpersist()
+        present = self._save_buckets(df, path, fmt, bucket_col)
         self._commit([(table, version, f"{path}/{bucket_col}={b}", fmt, "part", batch, b)
                       for b in present] or [(table, version, "", fmt, "part", batch, None)])
         return path
@@ -203,12 +203,7 @@ class TableStore:
         """
         version = _new_version()
         path = f"{self.root}/{table}/{version}"
-        df = df.persist()   # computed once for the bucket list and once for the write
-        try:
-            present = set(_buckets_of(df, bucket_col))
-            self._save(df, path, fmt, None, (bucket_col,))
-        finally:
-            df.unpersist()
+        present = self._save_buckets(df, path, fmt, bucket_col)
         self._commit([(table, version, f"{path}/{bucket_col}={b}" if b in present else "", fmt,
                        "bucket", batch, b) for b in buckets])
 

@@ -22,6 +22,7 @@ LOG = "log"
 RAW_COLUMNS = RAW_VISIT_SCHEMA.fieldNames()
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def entity_bucket(column: str, buckets: int) -> F.Column:
@@ -36,9 +37,15 @@ def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpo
     A batch is used several times (touched keys, log append, rebuild); the
     cache avoids re-reading the source for each use. A lost cached block is
     recomputed from the source, which replays the same batch.
+
+    Spark turns adaptive execution off in a stream's session. The work on a
+    batch is that of ordinary queries, so it gets the caller's setting back;
+    without it, small batches run in as many tasks as the largest ones.
     """
+    adaptive = stream.sparkSession.conf.get(ADAPTIVE)
 
     def cached(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set(ADAPTIVE, adaptive)
         batch = batch.persist()
         try:
             process(batch, batch_id)

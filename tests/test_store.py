@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sojourn.operators.merge import merge_new_records
@@ -96,3 +97,13 @@ def test_panel_from_rows_checks_its_rows(spark):
         panel_from_rows(spark, [("S1", None, 0, 1, 0, 1)])
     with pytest.raises(ValueError):
         panel_from_rows(spark, [("S1", 2020, 0, 2, 0, 1)])
+
+
+def test_each_bucket_of_a_part_is_one_file_however_many_tasks_wrote_it(spark):
+    store = fresh_store(spark)
+    rows = spark.range(400).select(F.col("id").alias("k"), F.lit("v").alias("v"), (F.col("id") % 4).cast("int").alias("b"))
+    store.append(rows.repartition(16), "parts", bucket_col="b")
+    store.write_buckets(rows.repartition(16), "whole", "b", [0, 1, 2, 3])
+    for read in (store.read_parts("parts", SCHEMA), store.read_buckets("whole", SCHEMA)):
+        assert len(read.inputFiles()) == 4
+        assert sorted(r["k"] for r in read.collect()) == list(range(400))

@@ -16,7 +16,7 @@ from sojourn.streaming import (
     maintain_site_year_counts,
     pass_first_copies,
 )
-from sojourn.streaming.maintain import COUNT_SCHEMA
+from sojourn.streaming.maintain import ADAPTIVE, COUNT_SCHEMA, _start
 from tests.fixtures import GOLDEN_LOG, panel_frames, raw_rows
 
 # Arrival order: late records and the second copy of record 4 come in later files.
@@ -98,3 +98,13 @@ def test_dedupe_and_counts(spark, setup):
         v, seqs = expected.get((r["site"], r["year"]), (0, set()))
         expected[(r["site"], r["year"])] = (v + 1, seqs | {r["visit_seq"]})
     assert counts == {k: (v, len(s)) for k, (v, s) in expected.items()}
+
+
+def test_batches_are_processed_with_the_callers_adaptive_execution(spark, setup):
+    root, _, _, _ = setup
+    source = os.path.join(root, "in")
+    write_arrivals(spark, source, ARRIVALS[:1])
+    seen = []
+    run(_start(stream_of(spark, source), lambda batch, _: seen.append(batch.sparkSession.conf.get(ADAPTIVE)),
+               os.path.join(root, "ckpt"), True))
+    assert seen == [spark.conf.get(ADAPTIVE)] == ["true"]
