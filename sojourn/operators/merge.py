@@ -27,11 +27,15 @@ def merge_new_records(store: TableStore, table: str, incoming: DataFrame, schema
     if buckets is None:
         seen = store.read_parts(table, schema, before_batch=batch).select(key)
         fresh = records.join(seen, key, "left_anti")
-        store.append(fresh, table, batch=batch)
-        return fresh
+        return _written(store, store.append(fresh, table, batch=batch), schema)
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     touched = sorted(r[0] for r in records.select(bucket).distinct().collect())
     seen = store.read_parts(table, schema, before_batch=batch, buckets=touched).select(key)
     fresh = records.join(seen, key, "left_anti")
-    store.append(fresh.withColumn(KEY_BUCKET, bucket), table, batch=batch, bucket_col=KEY_BUCKET)
-    return fresh
+    return _written(store, store.append(fresh.withColumn(KEY_BUCKET, bucket), table, batch=batch,
+                                        bucket_col=KEY_BUCKET), schema)
+
+
+def _written(store: TableStore, path: str, schema) -> DataFrame:
+    """The rows of a part as they were written, so that using them does not repeat the merge."""
+    return store.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

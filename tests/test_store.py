@@ -107,3 +107,12 @@ def test_each_bucket_of_a_part_is_one_file_however_many_tasks_wrote_it(spark):
     for read in (store.read_parts("parts", SCHEMA), store.read_buckets("whole", SCHEMA)):
         assert len(read.inputFiles()) == 4
         assert sorted(r["k"] for r in read.collect()) == list(range(400))
+
+
+def test_new_records_are_read_back_instead_of_merged_again(spark):
+    frame = spark.createDataFrame(raw_rows([(1, "A", "S1", "PIPL", "2020-05-01", "Active", None, None, None)]),
+                                  RAW_VISIT_SCHEMA)
+    for buckets in (None, 4):
+        fresh = merge_new_records(fresh_store(spark), "v", frame, RAW_VISIT_SCHEMA, buckets=buckets)
+        assert len(fresh.inputFiles()) == 1
+        assert fresh.collect() == frame.collect()
