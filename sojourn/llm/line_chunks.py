@@ -21,7 +21,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.scratch import saved
+from sojourn.llm.scratch import merged, saved
 from sojourn.llm.text import let, words
 
 SHINGLE = 5
@@ -82,13 +82,13 @@ def _near_copies(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                  .select("doc_id", shingle_set(F.col("text")).alias("shingles")))
     sizes = sets.select("doc_id", F.size("shingles").alias("n"))
     # Sets of too different size cannot be alike.
-    close = (pairs.join(sizes, "doc_id")
-             .join(sizes.select(F.col("doc_id").alias("owner"), F.col("n").alias("m")), "owner")
+    close = (merged(merged(pairs, sizes, "doc_id"),
+                    sizes.select(F.col("doc_id").alias("owner"), F.col("n").alias("m")), "owner")
              .where(100 * F.least("n", "m") >= NEAR_COPY_PERCENT * F.greatest("n", "m"))
              .select("doc_id", "owner"))
     both = F.size(F.array_intersect("shingles", "owned"))
-    return (close.join(sets, "doc_id")
-            .join(sets.select(F.col("doc_id").alias("owner"), F.col("shingles").alias("owned")), "owner")
+    return (merged(merged(close, sets, "doc_id"),
+                   sets.select(F.col("doc_id").alias("owner"), F.col("shingles").alias("owned")), "owner")
             .where(100 * both >= NEAR_COPY_PERCENT * (F.size("shingles") + F.size("owned") - both))
             .select("doc_id", "owner"))
 
@@ -105,10 +105,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 160) -> DataFrame:
     # Written first, so that Spark can split the join where one passage is very common.
     owners = saved(runs.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"))
                    .where("owner < latest").drop("latest"))
-    repeated = saved(runs.join(owners, "digest").where("doc_id != owner")
+    repeated = saved(merged(runs, owners, "digest").where("doc_id != owner")
                      .groupBy("doc_id", "owner").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
-    copied = (repeated.join(_near_copies(docs, repeated.select("doc_id", "owner")),
-                            ["doc_id", "owner"], "left_anti")
+    copied = (merged(repeated, _near_copies(docs, repeated.select("doc_id", "owner")),
+                     ["doc_id", "owner"], "left_anti")
               .select("doc_id", F.inline("runs")))
     return (copied.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
