@@ -183,16 +183,23 @@ class TableStore:
         With ``bucket_col`` the part is written by bucket and each bucket folder
         is committed on its own, so readers can pick buckets.
         """
+        if bucket_col is not None:
+            return self.append_buckets(df, table, bucket_col, batch, fmt)[0]
+        version = _new_version()
+        path = f"{self.root}/{table}/part-{version}"
+        self._save(df, path, fmt, None)
+        self._commit([(table, version, path, fmt, "part", batch, None)])
+        return path
+
+    def append_buckets(self, df: DataFrame, table: str, bucket_col: str, batch: int | None = None,
+                       fmt: str = "parquet") -> tuple[str, list[int]]:
+        """``append`` by bucket; return the part's path and the buckets it has rows of."""
         version = _new_version()
         path = f"{self.root}/{table}/part-{version}"
-        if bucket_col is None:
-            self._save(df, path, fmt, None)
-            self._commit([(table, version, path, fmt, "part", batch, None)])
-            return path
         present = self._save_buckets(df, path, fmt, bucket_col)
         self._commit([(table, version, f"{path}/{bucket_col}={b}", fmt, "part", batch, b)
                       for b in present] or [(table, version, "", fmt, "part", batch, None)])
-        return path
+        return path, present
 
     def write_buckets(self, df: DataFrame, table: str, bucket_col: str, buckets: list[int],
                       batch: int | None = None, fmt: str = "parquet") -> None:

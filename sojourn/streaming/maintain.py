@@ -15,7 +15,7 @@ from sojourn.operators.intervals import all_intervals
 from sojourn.operators.merge import merge_new_records
 from sojourn.sources.schemas import BROOD_SCHEMA, INTERVAL_SCHEMA, RAW_VISIT_SCHEMA
 from sojourn.sources.store import TableStore
-from sojourn.sources.visits import read_visit_log, typed_visits
+from sojourn.sources.visits import LOG_COLUMNS, read_visit_log, typed_visits
 from sojourn.spec import DEFAULT_SPEC, StudySpec
 
 LOG = "log"
@@ -31,12 +31,12 @@ def entity_bucket(column: str, buckets: int) -> F.Column:
 
 
 def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool) -> StreamingQuery:
-    """Run ``process`` on each micro-batch, which is cached while the batch is processed.
+           available_now: bool, cache: bool = False) -> StreamingQuery:
+    """Run ``process`` on each micro-batch.
 
-    A batch is used several times (touched keys, log append, rebuild); the
-    cache avoids re-reading the source for each use. A lost cached block is
-    recomputed from the source, which replays the same batch.
+    With ``cache``, for jobs that use a batch several times, it is cached while
+    it is processed, so that the source is not read again for each use. A lost
+    cached block is recomputed from the source, which replays the same batch.
 
     Spark turns adaptive execution off in a stream's session. The work on a
     batch is that of ordinary queries, so it gets the caller's setting back;
@@ -44,32 +44,34 @@ def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpo
     """
     adaptive = stream.sparkSession.conf.get(ADAPTIVE)
 
-    def cached(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int) -> None:
         batch.sparkSession.conf.set(ADAPTIVE, adaptive)
+        if not cache:
+            process(batch, batch_id)
+            return
         batch = batch.persist()
         try:
             process(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.select(*RAW_COLUMNS).writeStream.foreachBatch(cached)
+    writer = stream.select(*RAW_COLUMNS).writeStream.foreachBatch(run)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
-    """Buckets the batch touches: at most ``buckets`` numbers."""
-    return sorted(r[0] for r in batch.select(entity_bucket("nest_id", buckets)).distinct().collect())
-
+def _log_through(store: TableStore, batch: DataFrame, batch_id: int,
+                 buckets: int) -> tuple[DataFrame, list[int]]:
+    """Append the batch to the bucketed raw log; return the whole log of the buckets it touches, and these.
 
-def _log_through(store: TableStore, batch: DataFrame, batch_id: int, buckets: int,
-                 touched: list[int]) -> DataFrame:
-    """Append the batch to the bucketed raw log; return the whole log of the touched buckets."""
-    store.append(batch.withColumn(BUCKET, entity_bucket("nest_id", buckets)), LOG,
-                 batch=batch_id, bucket_col=BUCKET)
-    paths = store.part_paths(LOG, before_batch=batch_id + 1, buckets=touched)
-    return read_visit_log(batch.sparkSession, paths)
+    The log keeps only the columns that the tables are built from. The batch is
+    read once, for the append; its buckets are those that were written.
+    """
+    rows = batch.select("visit_seq", *LOG_COLUMNS).withColumn(BUCKET, entity_bucket("nest_id", buckets))
+    _, touched = store.append_buckets(rows, LOG, BUCKET, batch=batch_id)
+    paths = store.part_paths(LOG, before_batch=batch_id + 1, buckets=touched) if touched else []
+    return read_visit_log(batch.sparkSession, paths), touched
 
 
 def _previous(store: TableStore, table: str, schema, batch_id: int) -> DataFrame:
@@ -102,10 +104,9 @@ def maintain_intervals(stream: DataFrame, treatments: DataFrame, climate: DataFr
     table = table or f"{stage}_intervals"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched_buckets = _touched_buckets(batch, buckets)
+        log, touched_buckets = _log_through(store, batch, batch_id, buckets)
         if not touched_buckets:
             return
-        log = _log_through(store, batch, batch_id, buckets, touched_buckets)
         cohort = prepare_cohort(typed_visits(log), treatments, spec)
         rebuilt = (all_intervals(cohort, treatments, climate, spec)
                    .where(F.col("stage") == stage).drop("stage"))
@@ -123,10 +124,9 @@ def maintain_broods(stream: DataFrame, treatments: DataFrame, store: TableStore,
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched_buckets = _touched_buckets(batch, buckets)
+        log, touched_buckets = _log_through(store, batch, batch_id, buckets)
         if not touched_buckets:
             return
-        log = _log_through(store, batch, batch_id, buckets, touched_buckets)
         rebuilt = brood_table(prepare_cohort(typed_visits(log), treatments, spec), treatments, spec)
         _replace_buckets(store, table, BROOD_SCHEMA, batch_id, buckets, touched_buckets, rebuilt)
 
@@ -145,7 +145,7 @@ def pass_first_copies(stream: DataFrame, store: TableStore, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         merge_new_records(store, table, batch, RAW_VISIT_SCHEMA, batch=batch_id, buckets=buckets)
 
-    return _start(stream, process, checkpoint, available_now)
+    return _start(stream, process, checkpoint, available_now, cache=True)
 
 
 COUNT_SCHEMA = T.StructType([
@@ -183,4 +183,4 @@ def maintain_site_year_counts(stream: DataFrame, treatments: DataFrame, store: T
             (F.coalesce("records", F.lit(0)) + F.coalesce("dr", F.lit(0))).cast("bigint").alias("records"))
         store.write(merged, table, batch=batch_id)
 
-    return _start(stream, process, checkpoint, available_now)
+    return _start(stream, process, checkpoint, available_now, cache=True)

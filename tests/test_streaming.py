@@ -10,13 +10,14 @@ import pytest
 from sojourn.plans.inputs import StudyInputs
 from sojourn.sources.schemas import BROOD_SCHEMA, INTERVAL_SCHEMA, RAW_VISIT_SCHEMA
 from sojourn.sources.store import TableStore
+from sojourn.sources.visits import LOG_COLUMNS
 from sojourn.streaming import (
     maintain_broods,
     maintain_intervals,
     maintain_site_year_counts,
     pass_first_copies,
 )
-from sojourn.streaming.maintain import ADAPTIVE, COUNT_SCHEMA, _start
+from sojourn.streaming.maintain import ADAPTIVE, BUCKET, COUNT_SCHEMA, LOG, _start
 from tests.fixtures import GOLDEN_LOG, panel_frames, raw_rows
 
 # Arrival order: late records and the second copy of record 4 come in later files.
@@ -108,3 +109,14 @@ def test_batches_are_processed_with_the_callers_adaptive_execution(spark, setup)
     run(_start(stream_of(spark, source), lambda batch, _: seen.append(batch.sparkSession.conf.get(ADAPTIVE)),
                os.path.join(root, "ckpt"), True))
     assert seen == [spark.conf.get(ADAPTIVE)] == ["true"]
+
+
+def test_the_log_keeps_only_what_the_tables_are_built_from(spark, setup):
+    root, treatments, _, batch_inputs = setup
+    source = os.path.join(root, "in")
+    write_arrivals(spark, source, ARRIVALS)
+    store = TableStore(spark, os.path.join(root, "store"))
+    run(maintain_broods(stream_of(spark, source), treatments, store, os.path.join(root, "ckpt")))
+    log = spark.read.parquet(*store.part_paths(LOG))
+    assert set(log.columns) - {BUCKET} == {"visit_seq", *LOG_COLUMNS}
+    assert log.count() == batch_inputs.raw.count()
