@@ -12,7 +12,7 @@ from sojourn.operators.intervals import all_intervals, chick_intervals, nest_int
 from sojourn.operators.broods import brood_table
 from sojourn.sources.store import work_root
 from sojourn.sources.panels import read_climate, read_treatments
-from sojourn.sources.visits import import_visit_csv, read_visit_log, typed_visits
+from sojourn.sources.visits import numbered_visit_csv, read_visit_log, typed_visits
 from sojourn.spec import DEFAULT_SPEC, StudySpec
 
 VISITS, TREATMENTS, CLIMATE = "nest_visits", "site_treatments", "site_climate"
@@ -52,7 +52,7 @@ class StudyInputs:
         folder = data_dir.rstrip("/")
         imported = f"{work_root(spark)}/import-{uuid.uuid4().hex[:12]}"
         return cls(
-            raw=import_visit_csv(spark, f"{folder}/{VISITS}.csv", imported),
+            raw=numbered_visit_csv(spark, f"{folder}/{VISITS}.csv", imported),
             treatments=read_treatments(spark, f"{folder}/{TREATMENTS}.csv", "csv"),
             climate=read_climate(spark, f"{folder}/{CLIMATE}.csv", "csv"),
             spec=spec,

@@ -71,9 +71,10 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
 
     ``headers`` maps column names to export headers. Missing values become
     ``na_text``. All values are quoted, so blank text, outer spaces and line breaks survive.
+    The files are compressed (``.csv.gz``), which R, pandas and Spark read like plain ones.
     """
     headers = headers or {}
     text = rows.select([F.col(c).cast("string").alias(headers.get(c, c)) for c in rows.columns])
     (text.write.option("header", True).option("nullValue", na_text).option("emptyValue", "")
      .option("escape", '"').option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+     .option("ignoreTrailingWhiteSpace", False).option("compression", "gzip").csv(path))

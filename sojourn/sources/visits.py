@@ -46,18 +46,28 @@ LOG_COLUMNS = ("nest_id", "site", "species", "visit_date", "nest_status", "chick
                "young_count", "fledged_count")
 
 
-def import_visit_csv(spark: SparkSession, path: str, folder: str, na_text: str = "NA") -> DataFrame:
-    """Import a CSV log, found by headers (see ``csv_files.read_csv``), as ``nest_visits.parquet`` in ``folder``.
+def numbered_visit_csv(spark: SparkSession, path: str, folder: str, na_text: str = "NA") -> DataFrame:
+    """A CSV log, found by headers (see ``csv_files.read_csv``), written once to ``folder`` and read from there.
 
-    A log without ``visit_seq`` gets its records' numbers in file order, so that the
-    later record of a day stays the later one. The preparation jobs read the result.
+    Records without ``visit_seq`` get their number in file order, so that the later
+    record of a day stays the later one. Adds ``_row_id`` as ``read_visit_log`` does.
     """
     optional = set(RAW_VISIT_SCHEMA.fieldNames()) - set(LOG_COLUMNS)
     read_csv(spark, path, RAW_VISIT_SCHEMA, na_text=na_text, optional=optional, places=True).write.parquet(
         f"{folder}/_lines")
-    lines = line_numbers(spark.read.parquet(f"{folder}/_lines"))
-    numbered = lines.withColumn("visit_seq", F.coalesce("visit_seq", "line")).select(*RAW_VISIT_SCHEMA.fieldNames())
-    numbered.write.parquet(f"{folder}/nest_visits.parquet")
+    lines = spark.read.parquet(f"{folder}/_lines").withColumn(
+        ROW_ID, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return (line_numbers(lines).withColumn("visit_seq", F.coalesce("visit_seq", "line"))
+            .select(*RAW_VISIT_SCHEMA.fieldNames(), ROW_ID))
+
+
+def import_visit_csv(spark: SparkSession, path: str, folder: str, na_text: str = "NA") -> DataFrame:
+    """Import a CSV log as ``nest_visits.parquet`` in ``folder``, with numbers as in ``numbered_visit_csv``.
+
+    The preparation jobs read the result.
+    """
+    numbered = numbered_visit_csv(spark, path, folder, na_text)
+    numbered.drop(ROW_ID).write.parquet(f"{folder}/nest_visits.parquet")
     return read_visit_log(spark, f"{folder}/nest_visits.parquet")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 from sojourn.plans.inputs import StudyInputs
 from sojourn.plans.repair import repair_inputs
 from sojourn.sources.csv_files import EXPORT_HEADERS, read_csv, write_csv
-from sojourn.sources.visits import import_visit_csv
+from sojourn.sources.visits import ROW_ID, import_visit_csv, numbered_visit_csv
 from tests.fixtures import panel_frames, visit_frame
 
 
@@ -62,3 +62,11 @@ def test_repair_is_final_and_its_result_can_be_prepared(spark, small_dir, tmp_pa
         "a/nest_visits", "b/nest_visits", "b/unreadable_visits"))
     assert once.exceptAll(twice).isEmpty() and twice.count() == once.count() and aside.isEmpty()
     assert StudyInputs.load(spark, f"{tmp_path}/a").cohort.count() > 0
+
+
+def test_csv_tables_are_compressed_and_the_log_is_stored_once(spark, tmp_path):
+    write_csv(visit_frame(spark), f"{tmp_path}/nest_visits.csv", {c: h for h, c in EXPORT_HEADERS.items()})
+    assert list((tmp_path / "nest_visits.csv").glob("part-*.csv.gz"))
+    log = numbered_visit_csv(spark, f"{tmp_path}/nest_visits.csv", f"{tmp_path}/log")
+    assert [p.name for p in (tmp_path / "log").iterdir()] == ["_lines"]
+    assert sorted(map(repr, log.drop(ROW_ID).collect())) == sorted(map(repr, visit_frame(spark).collect()))
