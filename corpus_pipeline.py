@@ -22,7 +22,8 @@ from sojourn.llm.source_mix import mix_sources
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
     # Each document travels with its measures, so that no join has to bring its text back.
-    measured = saved(measure(docs, carry=True))
+    # This copy of all texts stays on disk, so it is compressed more strongly than Spark does by default.
+    measured = saved(measure(docs, carry=True), compression="zstd")
     return judge(measured, fit_ranges(measured)).where("kept").select("document.*")
 
 

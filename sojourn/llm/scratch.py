@@ -11,19 +11,20 @@ from sojourn.sources.store import work_root
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, compression: str | None = None) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps then start from files that survive lost executors, and Spark
     plans joins from the table's real size. What was shuffled for the table is
-    removed from the executors' disks as soon as it is written.
+    removed from the executors' disks as soon as it is written. ``compression`` is
+    the codec of its files, by default that of the session.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/scratch/{uuid.uuid4().hex}"
     before = spark.conf.get(RELEASE_SHUFFLES, "false")
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
