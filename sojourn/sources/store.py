@@ -15,6 +15,10 @@ batch ``b`` started from.
 Both kinds can be split into buckets of a key (``bucket_col``). A bucketed
 table is the latest version of each bucket, so a writer that touches a few
 buckets commits only those and readers of a few buckets read only those.
+
+A table can also change key by key (``replace_keys``): a batch adds all rows of
+the keys it changes, with a list of those that had rows before. Readers leave out
+what later batches replaced, so a batch never copies the rows of other keys.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from pyspark.sql import types as T
 
 WORK_DIR_CONF = "spark.sojourn.workDir"
 
+PART_BATCH = "part_batch"     # in tables that change key by key: the batch that wrote a row
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
     T.StructField("version", T.StringType()),
@@ -231,12 +237,45 @@ class TableStore:
 
     def read_buckets(self, table: str, schema, before_batch: int | None = None,
                      buckets: list[int] | None = None) -> DataFrame:
-        """Rows of the current version of each (selected) bucket; empty with ``schema`` if none."""
+        """Rows of the current version of each (selected) bucket; empty with ``schema`` if none.
+
+        A table that changes key by key, by its first column, has no buckets and is read whole.
+        """
         paths = self.bucket_paths(table, before_batch, buckets)
         if not paths:
+            if before_batch is None and buckets is None:
+                return self.read_keys(table, schema, schema.fieldNames()[0])
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written for later steps of the same job, and read back."""
+        path = f"{self.root}/_steps/{name}-{_new_version()}"
+        self._save(df, path, "parquet", None)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def replace_keys(self, df: DataFrame, table: str, replaced: DataFrame, batch: int) -> None:
+        """Add ``df``, all rows of the keys that ``batch`` changes; ``replaced`` lists those that had rows before.
+
+        ``replaced`` has one column, named like the key in ``df``. Both are
+        committed together, and a replayed batch changes nothing.
+        """
+        version, marked = _new_version(), F.lit(batch).cast("bigint").alias(PART_BATCH)
+        records = []
+        for name, rows in ((table, df), (f"{table}_replaced", replaced)):
+            path = f"{self.root}/{name}/part-{version}"
+            self._save(rows.select("*", marked), path, "parquet", None)
+            records.append((name, version, path, "parquet", "part", batch, None))
+        self._commit(records)
+
+    def read_keys(self, table: str, schema: T.StructType, key: str) -> DataFrame:
+        """Current rows of a table that changes key by key; empty with ``schema`` if there is none."""
+        marked = T.StructField(PART_BATCH, T.LongType())
+        rows = self.read_parts(table, T.StructType([*schema.fields, marked]))
+        gone = self.read_parts(f"{table}_replaced", T.StructType([schema[key], marked]))
+        later = (rows[key] == gone[key]) & (rows[PART_BATCH] < gone[PART_BATCH])
+        return rows.join(gone, later, "left_anti").select(*schema.fieldNames())
+
     def _commit(self, records: list[tuple]) -> None:
         record = self.spark.createDataFrame(records, _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")

@@ -6,11 +6,10 @@ micro-batch with ``foreachBatch`` against the versioned store:
 
 * the raw batch is appended to a log as a part tagged with the batch id, so a
   replayed batch (after a restart from the checkpoint) adds nothing twice;
-* the log and the maintained tables are split into buckets by a hash of the
-  entity code; the buckets the batch touches are rebuilt from their log and
-  replaced whole, because an entity's rows depend on its own visits alone;
-* the maintained table is committed as a new version tagged with the batch id,
-  built from the version the batch started from, so a replay reproduces it.
+* the nests of the batch are built again from all their log rows, because a
+  nest's rows depend on its own visits alone; other nests are not touched;
+* the maintained table gets these rows as a part tagged with the batch id, with
+  a list of the nests whose earlier rows they replace; a replay changes nothing.
 
 Nothing is dropped for lateness: there is no watermark, because a late record
 must still change its entity's rows.

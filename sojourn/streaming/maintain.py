@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sojourn.operators.broods import brood_table
 from sojourn.operators.cohort import prepare_cohort
-from sojourn.operators.intervals import all_intervals
+from sojourn.operators.intervals import stage_intervals
 from sojourn.operators.merge import merge_new_records
-from sojourn.sources.schemas import BROOD_SCHEMA, INTERVAL_SCHEMA, RAW_VISIT_SCHEMA
+from sojourn.sources.schemas import RAW_VISIT_SCHEMA
 from sojourn.sources.store import TableStore
-from sojourn.sources.visits import LOG_COLUMNS, read_visit_log, typed_visits
-from sojourn.spec import DEFAULT_SPEC, StudySpec
+from sojourn.sources.visits import LOG_COLUMNS, ROW_ID, read_visit_log, typed_visits
+from sojourn.spec import DEFAULT_SPEC, ENTITY, StudySpec
 
 LOG = "log"
 RAW_COLUMNS = RAW_VISIT_SCHEMA.fieldNames()
@@ -25,11 +25,6 @@ DEFAULT_BUCKETS = 64
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
-def entity_bucket(column: str, buckets: int) -> F.Column:
-    """Bucket of an entity code; the log and the maintained tables use the same one."""
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
-
-
 def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool, cache: bool = False) -> StreamingQuery:
     """Run ``process`` on each micro-batch.
@@ -61,17 +56,30 @@ def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _log_through(store: TableStore, batch: DataFrame, batch_id: int,
-                 buckets: int) -> tuple[DataFrame, list[int]]:
-    """Append the batch to the bucketed raw log; return the whole log of the buckets it touches, and these.
+def entity_bucket(column: str, buckets: int) -> F.Column:
+    """Bucket of an entity code in the log."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def _log_of_nests(store: TableStore, batch: DataFrame, batch_id: int,
+                  buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Append the batch to the raw log; return all log rows of its nests, and the nests that had rows before.
 
-    The log keeps only the columns that the tables are built from. The batch is
-    read once, for the append; its buckets are those that were written.
+    The log keeps only the columns that the tables are built from, in buckets,
+    so a small batch looks for its nests in few of them. Earlier rows of these
+    nests are looked up once and kept, since a table reads its log several times.
     """
+    spark = batch.sparkSession
     rows = batch.select("visit_seq", *LOG_COLUMNS).withColumn(BUCKET, entity_bucket("nest_id", buckets))
     _, touched = store.append_buckets(rows, LOG, BUCKET, batch=batch_id)
-    paths = store.part_paths(LOG, before_batch=batch_id + 1, buckets=touched) if touched else []
-    return read_visit_log(batch.sparkSession, paths), touched
+    before = store.part_paths(LOG, before_batch=batch_id, buckets=touched)
+    through = store.part_paths(LOG, before_batch=batch_id + 1, buckets=touched)
+    arrived = read_visit_log(spark, sorted({*through} - {*before}))
+    # Joined with all arrived rows, not with distinct nests: Spark can split such a join where one nest is large.
+    earlier = store.keep(read_visit_log(spark, before).select("visit_seq", *LOG_COLUMNS, ROW_ID)
+                         .join(arrived.select("nest_id"), "nest_id", "left_semi"), "earlier")
+    return (arrived.unionByName(earlier, allowMissingColumns=True),
+            earlier.select(F.col("nest_id").alias(ENTITY)).distinct())
 
 
 def _previous(store: TableStore, table: str, schema, batch_id: int) -> DataFrame:
@@ -81,36 +89,20 @@ def _previous(store: TableStore, table: str, schema, batch_id: int) -> DataFrame
     return store.read(table, schema, before_batch=batch_id)
 
 
-def _replace_buckets(store: TableStore, table: str, schema, batch_id: int, buckets: int,
-                     touched_buckets: list[int], rebuilt: DataFrame) -> None:
-    """Commit ``rebuilt`` (every entity of the touched buckets) as their new version.
-
-    Rebuilding whole buckets needs no join against the touched entities, so a
-    hot entity never has to meet a lookup table in one task.
-    """
-    store.write_buckets(rebuilt.select(*schema.fieldNames())
-                        .withColumn(BUCKET, entity_bucket("entity_id", buckets)),
-                        table, BUCKET, touched_buckets, batch=batch_id)
-
-
 def maintain_intervals(stream: DataFrame, treatments: DataFrame, climate: DataFrame,
                        store: TableStore, checkpoint: str, stage: str,
                        spec: StudySpec = DEFAULT_SPEC, available_now: bool = True,
                        table: str | None = None, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep one stage's interval table current in ``store`` as records stream in.
 
-    The table is bucketed by entity; read it with ``store.read_buckets``.
+    Each batch builds the nests it has records of; read the table with ``store.read_keys``.
     """
     table = table or f"{stage}_intervals"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log, touched_buckets = _log_through(store, batch, batch_id, buckets)
-        if not touched_buckets:
-            return
+        log, known = _log_of_nests(store, batch, batch_id, buckets)
         cohort = prepare_cohort(typed_visits(log), treatments, spec)
-        rebuilt = (all_intervals(cohort, treatments, climate, spec)
-                   .where(F.col("stage") == stage).drop("stage"))
-        _replace_buckets(store, table, INTERVAL_SCHEMA, batch_id, buckets, touched_buckets, rebuilt)
+        store.replace_keys(stage_intervals(cohort, treatments, climate, stage, spec), table, known, batch_id)
 
     return _start(stream, process, checkpoint, available_now)
 
@@ -120,15 +112,13 @@ def maintain_broods(stream: DataFrame, treatments: DataFrame, store: TableStore,
                     table: str = "broods", buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep the brood table current; broods enter or leave as their status and exposure change.
 
-    The table is bucketed by entity; read it with ``store.read_buckets``.
+    Each batch builds the broods of the nests it has records of; read the table with ``store.read_keys``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log, touched_buckets = _log_through(store, batch, batch_id, buckets)
-        if not touched_buckets:
-            return
-        rebuilt = brood_table(prepare_cohort(typed_visits(log), treatments, spec), treatments, spec)
-        _replace_buckets(store, table, BROOD_SCHEMA, batch_id, buckets, touched_buckets, rebuilt)
+        log, known = _log_of_nests(store, batch, batch_id, buckets)
+        cohort = prepare_cohort(typed_visits(log), treatments, spec)
+        store.replace_keys(brood_table(cohort, treatments, spec), table, known, batch_id)
 
     return _start(stream, process, checkpoint, available_now)
 

@@ -116,3 +116,19 @@ def test_new_records_are_read_back_instead_of_merged_again(spark):
         fresh = merge_new_records(fresh_store(spark), "v", frame, RAW_VISIT_SCHEMA, buckets=buckets)
         assert len(fresh.inputFiles()) == 1
         assert fresh.collect() == frame.collect()
+
+
+def test_replaced_keys_lose_their_earlier_rows_once(spark):
+    store = fresh_store(spark)
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+
+    def change(batch, rows, known):
+        store.replace_keys(spark.createDataFrame(rows, schema), "keyed",
+                           spark.createDataFrame([(k,) for k in known], "k string"), batch)
+
+    assert store.read_keys("keyed", schema, "k").isEmpty()
+    change(0, [("a", 1), ("a", 1), ("b", 1)], [])
+    change(1, [("a", 2), ("c", 2)], ["a"])
+    change(1, [("a", 2), ("c", 2)], ["a"])      # the batch is replayed
+    change(2, [], ["c"])                        # all rows of a key can go
+    assert sorted(map(tuple, store.read_keys("keyed", schema, "k").collect())) == [("a", 2), ("b", 1)]

@@ -120,3 +120,18 @@ def test_the_log_keeps_only_what_the_tables_are_built_from(spark, setup):
     log = spark.read.parquet(*store.part_paths(LOG))
     assert set(log.columns) - {BUCKET} == {"visit_seq", *LOG_COLUMNS}
     assert log.count() == batch_inputs.raw.count()
+
+
+def test_a_batch_builds_only_the_nests_it_has_records_of(spark, setup):
+    root, treatments, climate, batch_inputs = setup
+    source = os.path.join(root, "in")
+    write_arrivals(spark, source, ARRIVALS)
+    store = TableStore(spark, os.path.join(root, "store"))
+    run(maintain_intervals(stream_of(spark, source), treatments, climate, store, os.path.join(root, "ckpt"), "nest"))
+    parts = store.part_paths("nest_intervals")
+    built = [{r.entity_id for r in spark.read.parquet(p).collect()} for p in parts]
+    assert len(built) == len(ARRIVALS) and all(built)
+    # Files of one stream may arrive in any order.
+    arrived = [{r[1] for r in rows} for rows in ARRIVALS]
+    assert all(any(nests <= codes for codes in arrived) for nests in built)
+    assert rows_of(store.read_keys("nest_intervals", INTERVAL_SCHEMA, "entity_id")) == rows_of(batch_inputs.nest_intervals())
