@@ -148,6 +148,8 @@ def all_intervals(cohort: DataFrame, treatments: DataFrame, climate: DataFrame,
 def stage_intervals(cohort: DataFrame, treatments: DataFrame, climate: DataFrame,
                     stage: str, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """The interval table of one stage (``nest`` or ``chick``)."""
+    if stage == CHICK:   # needs no nest rows, while a nest's outcome depends on whether it has chick rows
+        cohort = assign_stage(with_row_id(cohort), spec).where(F.col("stage") == CHICK)
     timed = staged_visits(cohort, spec).where(F.col("stage") == stage)
     flag = nest_flag(spec) if stage == NEST else chick_flag(spec)
     return encode_intervals(timed, flag, treatments, climate, spec)
