@@ -18,10 +18,16 @@ from sojourn.functions.ordering import visit_order_key
 from sojourn.functions.outcomes import fate_sum
 
 ENTITY = "entity_id"
+HAS_EVENT = "has_event"      # on every row: whether its entity has a terminal event in the row's stage
 
 
 def drop_fully_censored(intervals: DataFrame, entity: str = ENTITY) -> DataFrame:
-    """Keep every row of each entity that has a terminal event; drop the other entities whole."""
+    """Keep every row of each entity that has a terminal event; drop the other entities whole.
+
+    Rows that carry ``has_event`` from the interval builder need no look at the entity's other rows.
+    """
+    if HAS_EVENT in intervals.columns:
+        return intervals.where(HAS_EVENT)
     days = (intervals.groupBy(entity, "visit_date")
             .agg(F.max((fate_sum() == 1).cast("int")).alias("_event")))
     kept_days = (days.withColumn("_keep", F.max("_event").over(Window.partitionBy(entity)))

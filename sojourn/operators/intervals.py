@@ -20,10 +20,13 @@ takes the gap from the previous visit and exactly one can carry the flag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.outcomes import failure_flag, one_hot_flags, over_threshold
+from sojourn.operators.cleaning import HAS_EVENT
 from sojourn.operators.panels import attach_panel
 from sojourn.sources.schemas import INTERVAL_COLUMNS
 from sojourn.sources.visits import ROW_ID, with_row_id
@@ -43,7 +46,7 @@ def assign_stage(df: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def stage_timeline(rows: DataFrame, entity: str = "entity_id", stage: str = "stage",
-                   date: str = "visit_date", seq: str = "visit_seq") -> DataFrame:
+                   date: str = "visit_date", seq: str = "visit_seq", final: Column | None = None) -> DataFrame:
     """Add per-row position facts within each (entity, stage) history.
 
     Adds ``exposure`` (days since the previous row, 0 for the first),
@@ -52,18 +55,20 @@ def stage_timeline(rows: DataFrame, entity: str = "entity_id", stage: str = "sta
     ``ever_chick`` (the entity has a chick row in any stage). ``rows`` must
     carry a ``_row_id`` unique per row. Each day keeps the id of one row with
     its smallest and one with its largest record number: those two rows take
-    the gap from the previous day and the last-row mark.
+    the gap from the previous day and the last-row mark. With ``final``, a
+    condition on a row, adds ``ends_so``: whether the stage's last row meets it.
     """
+    final = F.lit(False) if final is None else F.coalesce(final, F.lit(False))
     # All buffers are fixed-width longs, so this stays a hash aggregation.
     # When the day holds copies of a single record, min_by and max_by could
     # both return the same copy; the smallest and largest row ids pick two.
     days = rows.groupBy(entity, stage, date).agg(
         F.min(seq).alias("_min_seq"), F.max(seq).alias("_max_seq"),
         F.min_by(ROW_ID, seq).alias("_min_by_seq"), F.max_by(ROW_ID, seq).alias("_max_by_seq"),
-        F.min(ROW_ID).alias("_min_id"), F.max(ROW_ID).alias("_max_id"))
+        F.min(ROW_ID).alias("_min_id"), F.max(ROW_ID).alias("_max_id"), F.max_by(final, seq).alias("_final"))
     one_record = F.col("_min_seq") == F.col("_max_seq")
     days = days.select(
-        entity, stage, date,
+        entity, stage, date, "_final",
         F.when(one_record, F.col("_min_id")).otherwise(F.col("_min_by_seq")).alias("_first_row"),
         F.when(one_record, F.col("_max_id")).otherwise(F.col("_max_by_seq")).alias("_last_row"))
     whole_entity = Window.partitionBy(entity)
@@ -76,6 +81,7 @@ def stage_timeline(rows: DataFrame, entity: str = "entity_id", stage: str = "sta
                 "_last_day": F.lead(date).over(ordered).isNull(),
                 "_stage_first": F.min(date).over(in_stage),
                 "_stage_last": F.max(date).over(in_stage),
+                "ends_so": F.max_by("_final", date).over(in_stage),
             }))
     joined = rows.join(days, [entity, stage, date], "inner")
     this = F.col(ROW_ID)
@@ -86,13 +92,22 @@ def stage_timeline(rows: DataFrame, entity: str = "entity_id", stage: str = "sta
         F.datediff(F.col(date), F.col("_stage_first")).cast("bigint").alias("cumulative_exposure"),
         (F.col("_last_day") & (this == F.col("_last_row"))).alias("is_last"),
         F.datediff(F.col("_stage_last"), F.col("_stage_first")).alias("stage_days"),
-        F.col("ever_chick"),
+        F.col("ever_chick"), F.col("ends_so"),
     )
 
 
 def staged_visits(cohort: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
-    """Cohort rows with ``stage``, a row id and the position facts of ``stage_timeline``."""
-    return stage_timeline(with_row_id(assign_stage(cohort, spec)), entity=ENTITY)
+    """Cohort rows with ``stage``, a row id and the position facts of ``stage_timeline``.
+
+    ``has_event`` tells on every row whether the entity's last row in the stage carries a terminal flag.
+    """
+    failed = failure_flag(F.when(F.col("stage") == NEST, F.col("nest_status")).otherwise(F.col("chick_status")),
+                          spec.failure_flags).isNotNull()
+    fledged = (F.col("stage") == CHICK) & (F.col("chick_status") == spec.success_status)
+    timed = stage_timeline(with_row_id(assign_stage(cohort, spec)), entity=ENTITY,
+                           final=failed | F.coalesce(fledged, F.lit(False)))
+    hatched = (F.col("stage") == NEST) & F.col("ever_chick")
+    return timed.withColumn(HAS_EVENT, F.col("ends_so") | hatched).drop("ends_so")
 
 
 def nest_flag(spec: StudySpec = DEFAULT_SPEC) -> F.Column:
@@ -138,11 +153,16 @@ def stage_flag(spec: StudySpec = DEFAULT_SPEC) -> F.Column:
 
 
 def all_intervals(cohort: DataFrame, treatments: DataFrame, climate: DataFrame,
-                  spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
-    """Both interval tables in one pass, with a leading ``stage`` column."""
+                  spec: StudySpec = DEFAULT_SPEC, keep: tuple[str, ...] = (),
+                  place: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Both interval tables in one pass, with a leading ``stage`` column and, behind it, those of ``keep``.
+
+    ``place`` can move rows between tasks for a writer, while they lack the panel columns and are narrow.
+    """
     timed = staged_visits(cohort, spec).withColumn("_flag", stage_flag(spec))
-    encoded = encode_intervals(timed, F.col("_flag"), treatments, climate, spec, keep=("stage",))
-    return encoded.select("stage", *INTERVAL_COLUMNS)
+    timed = timed if place is None else place(timed)
+    encoded = encode_intervals(timed, F.col("_flag"), treatments, climate, spec, keep=("stage", *keep))
+    return encoded.select("stage", *keep, *INTERVAL_COLUMNS)
 
 
 def stage_intervals(cohort: DataFrame, treatments: DataFrame, climate: DataFrame,

@@ -8,6 +8,7 @@ previous ones in place and a rerun completes them without doubling anything.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from sojourn.functions.outcomes import fate_sum
 from sojourn.operators.broods import brood_table
 from sojourn.operators.cleaning import (
+    HAS_EVENT,
     audit_failures,
     audit_terminal_events,
     drop_fully_censored,
@@ -70,22 +72,30 @@ def write_intervals(inputs: StudyInputs, tables: StudyTables) -> None:
     tables.publish(edition, [INTERVALS])
 
 
+def write_tables(inputs: StudyInputs, cohort: DataFrame, tables: StudyTables, edition: int, names: Iterable[str]) -> None:
+    """Write the tables ``names`` of ``cohort`` as part of an edition."""
+    if INTERVALS in names or INTERVALS_CLEAN in names:
+        intervals = tables.write(edition, INTERVALS, all_intervals(
+            cohort, inputs.treatments, inputs.climate, inputs.spec, keep=(HAS_EVENT,), place=tables.place), placed=True)
+        if INTERVALS_CLEAN in names:
+            tables.write(edition, INTERVALS_CLEAN, clean_both(intervals).drop(HAS_EVENT), placed=True)
+    if BROODS in names:
+        tables.write(edition, BROODS, brood_table(cohort, inputs.treatments, inputs.spec))
+
+
 def write_study_tables(inputs: StudyInputs, tables: StudyTables) -> None:
     """Store all five model tables, from one reading of the log."""
     edition = tables.new_edition()
     cohort = tables.keep(edition, "cohort", inputs.cohort.select(*COHORT_COLUMNS, ROW_ID))
-    intervals = tables.write(edition, INTERVALS, all_intervals(cohort, inputs.treatments, inputs.climate, inputs.spec))
-    tables.write(edition, INTERVALS_CLEAN, clean_both(intervals))
-    tables.write(edition, BROODS, brood_table(cohort, inputs.treatments, inputs.spec))
+    write_tables(inputs, cohort, tables, edition, SCHEMAS)
     tables.publish(edition, SCHEMAS)
 
 
 def update_study_tables(inputs: StudyInputs, arrived: DataFrame, tables: StudyTables) -> DataFrame:
     """Bring the stored tables up to date with ``arrived``, rows that ``inputs.raw`` holds already.
 
-    Only nests with arrived cohort rows are built again, from all their rows. The
-    other stored rows of their buckets are carried over as they are, and all other
-    buckets stay untouched. Updating again with the same rows changes nothing.
+    Only nests with arrived cohort rows are built again, from all their rows. All
+    other stored rows stay where they are. Updating again with the same rows changes nothing.
     Returns the codes of the nests built again.
     """
     edition = tables.new_edition()
@@ -96,15 +106,9 @@ def update_study_tables(inputs: StudyInputs, arrived: DataFrame, tables: StudyTa
         return touched
     own = inputs.raw.join(touched, F.col("nest_id") == F.col(ENTITY), "left_semi")
     cohort = tables.keep(edition, "cohort", inputs.with_raw(own).cohort.select(*COHORT_COLUMNS, ROW_ID))
-    intervals = tables.keep(edition, "intervals", all_intervals(
-        cohort, inputs.treatments, inputs.climate, inputs.spec))
-    built = {INTERVALS: intervals, INTERVALS_CLEAN: clean_both(intervals),
-             BROODS: brood_table(cohort, inputs.treatments, inputs.spec)}
-    built = {table: rows for table, rows in built.items() if tables.exists(table)}
-    for table, rows in built.items():
-        others = tables.read(table, SCHEMAS[table], buckets).join(touched, ENTITY, "left_anti")
-        tables.write(edition, table, others.unionByName(rows))
-    tables.publish(edition, built, buckets)
+    stored = [table for table in SCHEMAS if tables.exists(table)]
+    write_tables(inputs, cohort, tables, edition, stored)
+    tables.publish(edition, stored, buckets, "touched")
     return touched
 
 

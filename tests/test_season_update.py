@@ -89,3 +89,12 @@ def test_command_line_updates_what_prep_stored(spark, small_dir, tmp_path, capsy
     first = capsys.readouterr().out
     main(["update", small_dir, "--work-dir", str(tmp_path), "--cut", "2022-01-01T00:00:00"])
     assert capsys.readouterr().out == first
+
+
+def test_update_writes_only_the_nests_built_again(spark, study):
+    _, whole, late, tables = study
+    touched = {r.entity_id for r in jobs.update_study_tables(whole, late, tables).collect()}
+    for table in jobs.SCHEMAS:
+        files = spark.read.parquet(f"{tables.root}/{table}")
+        last = files.where(files.edition == files.agg({"edition": "max"}).first()[0])
+        assert {r.entity_id for r in last.collect()} <= touched
