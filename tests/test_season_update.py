@@ -3,6 +3,8 @@
 import pytest
 
 from sojourn.__main__ import main
+from sojourn.operators.cleaning import HAS_EVENT
+from sojourn.operators.intervals import all_intervals
 from sojourn.plans import jobs
 from sojourn.plans.inputs import StudyInputs
 from sojourn.sources.schemas import RAW_VISIT_SCHEMA
@@ -98,3 +100,10 @@ def test_update_writes_only_the_nests_built_again(spark, study):
         files = spark.read.parquet(f"{tables.root}/{table}")
         last = files.where(files.edition == files.agg({"edition": "max"}).first()[0])
         assert {r.entity_id for r in last.collect()} <= touched
+
+
+def test_cleaning_by_the_carried_mark_equals_a_look_at_all_rows(spark):
+    inputs = StudyInputs(visit_frame(spark), *panel_frames(spark))
+    marked = all_intervals(inputs.cohort, inputs.treatments, inputs.climate, keep=(HAS_EVENT,))
+    assert sorted(map(repr, jobs.clean_both(marked).drop(HAS_EVENT).collect())) == \
+        sorted(map(repr, jobs.clean_both(marked.drop(HAS_EVENT)).collect()))
