@@ -16,7 +16,7 @@ from sojourn.llm.byte_pairs import BytePairs, encode_and_decode
 from sojourn.llm.language_mixture import identify_languages, learn_languages
 from sojourn.llm.license_scan import scan_licenses
 from sojourn.llm.line_chunks import remove_repeated_passages
-from sojourn.llm.masked_lm import score_documents, train, vocabulary
+from sojourn.llm.masked_lm import encoded, score_encoded, train_encoded, vocabulary
 from sojourn.llm.near_duplicates import near_duplicates
 from sojourn.llm.page_text import extract_main_text
 from sojourn.llm.quality_rules import fit_ranges, judge, measure
@@ -56,8 +56,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of each document under a network trained on the corpus."""
     docs = table(spark, data_dir, "documents")
-    numbers = vocabulary(docs)
-    return score_documents(docs, numbers, train(docs, numbers))
+    words = vocabulary(docs)
+    texts = encoded(docs, words)
+    return score_encoded(texts, words, train_encoded(texts))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,17 @@ from sojourn.llm.chat_windows import chat_windows, read_back
 from sojourn.llm.language_mixture import identify_languages, learn_languages
 from sojourn.llm.license_scan import TEMPLATES, scan_licenses
 from sojourn.llm.line_chunks import remove_repeated_passages
-from sojourn.llm.masked_lm import packed, score_documents, starting_network, train, vocabulary
+from sojourn.llm.masked_lm import (
+    encoded,
+    packed,
+    score_documents,
+    score_encoded,
+    starting_network,
+    train,
+    train_encoded,
+    unpacked_ids,
+    vocabulary,
+)
 from sojourn.llm.near_duplicates import near_duplicates
 from sojourn.llm.page_text import content_blocks, extract_main_text
 from sojourn.llm.quality_rules import fit_ranges, judge, measure
@@ -148,6 +158,16 @@ def test_fluent_text_scores_above_shuffled_text(spark):
     assert (got[2].n_tokens, got[2].log_likelihood, got[2].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_texts_encoded_once_serve_training_and_scoring(spark):
+    docs = frame(spark, [prose(i, 60) + " Same words here" for i in range(6)] + ["", None]).coalesce(1)
+    words = vocabulary(docs)
+    texts = encoded(docs, words)
+    assert {r.doc_id: len(unpacked_ids(r.ids)) for r in texts.collect()} == {**dict.fromkeys(range(6), 63), 6: 0, 7: 0}
+    net = train_encoded(texts)
+    assert np.allclose(net, train(docs, words), atol=1e-4)
+    assert sorted(score_encoded(texts, words, net).collect()) == sorted(score_documents(docs, words, net).collect())
+
+
 def test_prose_scores_above_random_strings(spark):
     draw = random.Random(2)
 
