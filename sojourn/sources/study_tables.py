@@ -28,6 +28,8 @@ PLACE = T.StructType([T.StructField("edition", T.LongType()), T.StructField("buc
 LISTING = T.StructType([T.StructField("table", T.StringType()), *PLACE.fields, T.StructField("nests", T.StringType())])
 NESTS = T.StructType([T.StructField(ENTITY, T.StringType())])
 
+CODEC = "zstd"      # the tables stay on disk, so they are compressed more strongly than Spark does by default
+
 
 class StudyTables:
     """Named tables in one folder. ``buckets`` must stay the same for the folder's life."""
@@ -54,7 +56,7 @@ class StudyTables:
     def keep(self, edition: int, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` written for later steps of the same job, and read back."""
         path = self._step(name, edition)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=CODEC)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     @staticmethod
@@ -74,7 +76,7 @@ class StudyTables:
         bucket = self.bucket_of() if ENTITY in rows.columns else F.lit(0)
         path = f"{self.root}/{table}/edition={edition}"
         bucketed = rows.withColumn("bucket", bucket)
-        (bucketed if placed else self._together(bucketed)).write.partitionBy("bucket").parquet(path)
+        (bucketed if placed else self._together(bucketed)).write.partitionBy("bucket").parquet(path, compression=CODEC)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def publish(self, edition: int, tables: Iterable[str], buckets: Iterable[int] | None = None,

@@ -107,3 +107,11 @@ def test_cleaning_by_the_carried_mark_equals_a_look_at_all_rows(spark):
     marked = all_intervals(inputs.cohort, inputs.treatments, inputs.climate, keep=(HAS_EVENT,))
     assert sorted(map(repr, jobs.clean_both(marked).drop(HAS_EVENT).collect())) == \
         sorted(map(repr, jobs.clean_both(marked.drop(HAS_EVENT)).collect()))
+
+
+def test_stored_tables_and_steps_are_compressed_strongly(spark, tmp_path):
+    tables = StudyTables(spark, f"{tmp_path}/tables", buckets=3)
+    rows = spark.createDataFrame([("N1", 1), ("N2", 2)], "entity_id string, n int")
+    for stored_rows in (tables.keep(1, "step", rows), tables.write(1, "rows", rows)):
+        assert stored_rows.count() == 2
+        assert all(name.endswith(".zstd.parquet") for name in stored_rows.inputFiles())
